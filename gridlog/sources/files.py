@@ -36,7 +36,7 @@ def _reader(spark: SparkSession):
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line of every file: ``source_file``, ``value`` (exact text, empty lines kept)."""
-    df = _reader(spark).text(folder)
+    df = _reader(spark).option("lineSep", "\n").text(folder)
     return df.select(relative_source(spark, folder).alias("source_file"), "value")
 
 
@@ -48,7 +48,7 @@ def read_lines_numbered(spark: SparkSession, folder: str) -> DataFrame:
     offset is the number of lines in the same file's earlier splits, taken
     from a small per-split summary.
     """
-    raw = _reader(spark).text(folder).select(
+    raw = _reader(spark).option("lineSep", "\n").text(folder).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -93,8 +93,8 @@ def read_csv_header(spark: SparkSession, folder: str, multi_line: bool = True) -
     return out.select("source_file", *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in df.columns])
 
 
-def read_json_folder(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
-    """JSON-lines files; the schema is inferred from the data unless given."""
+def read_json_folder(spark: SparkSession, folder: str, schema=None) -> DataFrame:
+    """JSON-lines files; the schema (DDL text or StructType) is inferred from the data unless given."""
     r = _reader(spark)
     if schema is not None:
         r = r.schema(schema)
