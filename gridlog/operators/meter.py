@@ -213,10 +213,14 @@ def gap_fill(flat: DataFrame) -> DataFrame:
     spans = on_minute.groupBy("meter_id").agg(F.min("time").alias("t0"), F.max("time").alias("t1"))
     minutes = spans.select("meter_id", F.explode(F.sequence("t0", "t1", F.lit(60).cast("bigint"))).alias("time"))
     series = minutes.join(on_minute.withColumn("present", F.lit(True)), ["meter_id", "time"], "left")
-    w = Window.partitionBy("meter_id").orderBy("time")
+    # Both neighbours come from running frames (one ascending, one descending in time): a frame
+    # reaching to the partition's end would be re-evaluated per row.
+    running = (Window.unboundedPreceding, Window.currentRow)
+    forward = Window.partitionBy("meter_id").orderBy("time").rowsBetween(*running)
+    backward = Window.partitionBy("meter_id").orderBy(F.col("time").desc()).rowsBetween(*running)
     known = F.when(F.col("ap").isNotNull(), F.struct(F.col("time").alias("t"), F.col("ap").alias("v")))
-    before = F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    after = F.first(known, ignorenulls=True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    before = F.last(known, ignorenulls=True).over(forward)
+    after = F.last(known, ignorenulls=True).over(backward)
     filled = series.select("meter_id", "time", "ap", "present", before.alias("b"), after.alias("a"))
     interp = F.col("b.v") + (F.col("a.v") - F.col("b.v")) * (F.col("time") - F.col("b.t")) / (F.col("a.t") - F.col("b.t"))
     value = F.when(F.col("ap").isNotNull(), F.col("ap")).otherwise(interp)
