@@ -2,10 +2,11 @@
 
 A few proxy or crawler hosts can hold a large share of all requests, so no
 step here orders a host's raw rows in one window partition. Rows are first
-combined per (host, second) with a partial aggregate; the per-host window
-then runs over distinct seconds, whose number is bounded by the time span of
-the log rather than by its volume. Per-visit counts and distinct URLs are
-plain grouped aggregates, which Spark combines map-side before shuffling.
+combined per (host, second, url) with a partial aggregate; the per-host
+window then runs over distinct seconds, whose number is bounded by the time
+span of the log rather than by its volume. Per-visit counts and distinct
+URLs are plain grouped aggregates, which Spark combines map-side before
+shuffling.
 """
 
 from __future__ import annotations
@@ -35,13 +36,16 @@ def host_sessions(req: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     time are left out. Output: host, session_start, session_end, requests,
     distinct_urls (non-NULL URLs).
     """
-    timed = req.where(F.col("epoch").isNotNull()).select("host", "epoch", "url")
-    per_second = timed.groupBy("host", "epoch").agg(F.count(F.lit(1)).alias("n"))
+    cells = (
+        req.where(F.col("epoch").isNotNull())
+        .groupBy("host", "epoch", "url").agg(F.count(F.lit(1)).alias("c"))
+    )
+    per_second = cells.groupBy("host", "epoch").agg(F.sum("c").alias("n"))
     marked = _mark_sessions(per_second, gap)
     sessions = marked.groupBy("host", "session_start").agg(
         F.max("epoch").alias("session_end"), F.sum("n").alias("requests"))
     urls = (
-        timed.where(F.col("url").isNotNull()).select("host", "epoch", "url").distinct()
+        cells.where(F.col("url").isNotNull())
         .join(marked.select("host", "epoch", "session_start"), ["host", "epoch"])
         .groupBy("host", "session_start")
         .agg(F.count_distinct("url").alias("distinct_urls"))

@@ -74,12 +74,37 @@ def reject_reason(log: DataFrame) -> Column:
     )
 
 
-def split_typable(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows that type cleanly, rejected rows with their raw values and a ``reason``)."""
-    with_reason = log.withColumn("reason", reject_reason(log))
-    good = with_reason.where(F.col("reason").isNull()).drop("reason")
-    bad = with_reason.where(F.col("reason").isNotNull())
-    return good, bad
+def write_typed_and_rejected(spark, log: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Types the log once and stores typed rows and rejected rows as one table split by ``outcome``.
+
+    Returns (typed table, rejected rows with ``reason``) as read back, each a
+    partition-pruned read of ``out``; raises if they do not add up to the input.
+    """
+    reason = reject_reason(log)
+    epoch = int_text("time", "bigint")
+    ok = reason.isNull()
+    table = log.select(
+        "source_file", "host", "logname", "time", "method", "url",
+        F.when(~ok, F.col("response")).alias("raw_response"),
+        F.when(~ok, F.col("bytes")).alias("raw_bytes"),
+        F.when(ok, int_text("response", "int")).alias("response"),
+        F.when(ok, int_text("bytes", "int")).alias("bytes"),
+        F.when(ok, utc_datetime_text(epoch)).alias("unixtime"),
+        F.when(ok, epoch_to_timestamp(epoch)).alias("timestamp"),
+        reason.alias("reason"),
+        F.when(ok, F.lit("typed")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+    table.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    stored = spark.read.schema(table.schema).parquet(out)
+    typed = stored.where(F.col("outcome") == "typed").select(
+        "source_file", "host", "logname", "time", "method", "url", "response", "bytes", "unixtime", "timestamp")
+    rejected = stored.where(F.col("outcome") == "rejected").select(
+        "source_file", "host", "logname", "time", "method", "url",
+        F.col("raw_response").alias("response"), F.col("raw_bytes").alias("bytes"), "reason")
+    total = log.count()
+    if typed.count() + rejected.count() != total:
+        raise AssertionError(f"typed and rejected rows do not add up to the {total} input rows")
+    return typed, rejected
 
 
 # ---------------------------------------------------------- counts/top-k ---

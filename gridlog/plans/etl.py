@@ -16,7 +16,7 @@ from gridlog.operators import validation as checks
 from gridlog.operators import weblog as ops
 from gridlog.session import read_table, work_path
 from gridlog.sources import files
-from gridlog.sources.meter_json import classify_meter_lines, split_meter_lines
+from gridlog.sources.meter_json import write_classified_lines
 from gridlog.streaming.jobs import READING_SCHEMA
 
 
@@ -26,21 +26,23 @@ def weblog_job(spark: SparkSession, log_folder: str, out: str, fraction: float =
 
     1. Read every tab-separated log file under ``log_folder`` (header names, all text).
     2. Keep the keyed ``fraction`` sample (seed ``seed``).
-    3. Type status, size and time; report successful requests per UTC hour of
+    3. Archive the untyped sample as Parquet (replacing earlier output) and
+       check the copy read back; the later steps read the columnar copy
+       instead of parsing the text files again.
+    4. Type status, size and time; report successful requests per UTC hour of
        day and per URL (most first) to ``out/success_by_hour`` and ``out/success_by_url``.
-    4. Archive the untyped sample as Parquet (replacing earlier output) and
-       check the copy read back.
     5. Export the ``k`` most requested URLs of the sample, any status, to a new
        folder ``out/top_urls`` (failing if it exists) and return them as read back.
     """
     log = files.read_tsv_raw(spark, log_folder)
     sample = sampling.sample_log(log, fraction, seed)
-    req = ops.requests(sample)
+    files.write_parquet(sample, f"{out}/sample", mode="overwrite")
+    archived = files.read_parquet(spark, f"{out}/sample")
+    checks.assert_same_rows(sample, archived, "sample archive")
+    req = ops.requests(archived)
     files.write_parquet(ops.success_by_hour(req), f"{out}/success_by_hour")
     files.write_parquet(ops.success_by_url(req), f"{out}/success_by_url")
-    files.write_parquet(sample, f"{out}/sample", mode="overwrite")
-    checks.assert_same_rows(sample, files.read_parquet(spark, f"{out}/sample"), "sample archive")
-    top = ops.top_k(sample.select("url"), "url", k)
+    top = ops.top_k(archived.select("url"), "url", k)
     files.write_parquet_once(top.coalesce(1), f"{out}/top_urls")
     return files.read_parquet(spark, f"{out}/top_urls")
 
@@ -69,24 +71,13 @@ def meter_job(spark: SparkSession, json_folder: str, export_uri: str, jdbc_url:
 def ingest_meter_json(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Reads a folder of JSON-lines reading files into nested rows, quarantining bad lines.
 
-    Writes ``out/readings`` (good lines with file and line number) and
-    ``out/quarantine`` (bad lines with their text); checks that good, bad and
-    blank lines add up to the input lines, and returns the readings.
+    Every line is classified and parsed once; readings (with file and line
+    number) and quarantined lines (with their text) are stored as the two
+    partitions of one table under ``out``, checked to add up with the blank
+    lines to the input, and the readings are returned.
     """
-    lines = files.read_lines_numbered(spark, folder)
-    good, bad = split_meter_lines(lines)
-    files.write_parquet(good, f"{out}/readings")
-    files.write_parquet(bad, f"{out}/quarantine")
-    readings = files.read_parquet(spark, f"{out}/readings")
-    quarantined = files.read_parquet(spark, f"{out}/quarantine")
-    blank = classify_meter_lines(lines).where(F.col("kind") == "blank").select("source_file", "line_no")
-    checks.assert_same_rows(
-        lines.select("source_file", "line_no"),
-        readings.select("source_file", "line_no").unionByName(quarantined.select("source_file", "line_no"))
-        .unionByName(blank),
-        "good, quarantined and blank lines",
-    )
-    return readings
+    good, _ = write_classified_lines(spark, files.read_lines_numbered(spark, folder), out)
+    return good
 
 
 ARCHIVE_KEY = ("host", "logname", "time", "method", "url", "response", "bytes")

@@ -464,7 +464,7 @@ def readings_upsert(spark: SparkSession, data_dir: str, target: str | None = Non
     Lines are merged batch by batch into a versioned table under the work
     folder; each merge keeps, per (meter_id, time), the line with the
     greatest (source_file, line_no), so batch order and repeats do not
-    matter. Here the newest file is merged first, then all earlier files
+    matter. Lines are parsed once into a staging table; the newest file is merged first, then all earlier files
     (which must not override it), then the newest file again (which must
     change nothing); the curated table after the last merge is returned.
     """
@@ -472,7 +472,8 @@ def readings_upsert(spark: SparkSession, data_dir: str, target: str | None = Non
 
     target = target or work_path(spark, "meter-upsert")
     good, _ = split_meter_lines(read_table(spark, data_dir, "meter_lines"))
-    rows = upsert_rows(good)
+    files.write_parquet(upsert_rows(good), f"{target}/parsed")
+    rows = files.read_parquet(spark, f"{target}/parsed")
     newest = rows.agg(F.max("source_file")).scalar()
     latest_file = rows.where(F.col("source_file") == newest)
     others = rows.where(F.col("source_file") < newest)

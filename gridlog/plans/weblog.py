@@ -148,13 +148,12 @@ FROM (SELECT *, {_INT.format(c='time', t='BIGINT')} AS e FROM access_log)
 def quarantine_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rows whose time, status or size cannot be typed, with the reason; good rows go to the typed table.
 
-    Both tables are written; the quarantine table is returned as read back.
+    One pass over the log stores both tables as the two partitions of one
+    write; the quarantine table is returned as read back.
     """
     out = out or work_path(spark, "log-quarantine")
-    good, bad = ops.split_typable(_log(spark, data_dir))
-    files.write_parquet(ops.typed_log(good), f"{out}/typed")
-    files.write_parquet(bad, f"{out}/rejected")
-    return files.read_parquet(spark, f"{out}/rejected")
+    _, rejected = ops.write_typed_and_rejected(spark, _log(spark, data_dir), out)
+    return rejected
 
 
 QUARANTINE_ROWS_SQL = f"""
@@ -522,21 +521,14 @@ FROM log_manifest m FULL OUTER JOIN a ON m.source_file = a.source_file
 def access_log_parse(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parses raw common-log-format lines into the request table, quarantining lines that do not parse.
 
-    Writes both tables and checks that together they hold every input line.
+    One pass: every line is parsed once and stored with its outcome, so the
+    request table and the quarantine table are two partitions of one write.
     """
+    from gridlog.sources.access_lines import write_parsed_lines
+
     out = out or work_path(spark, "access-parse")
-    lines = read_table(spark, data_dir, "access_lines")
-    good, bad = split_access_lines(lines)
-    files.write_parquet(good, f"{out}/requests")
-    files.write_parquet(bad, f"{out}/quarantine")
-    parsed = files.read_parquet(spark, f"{out}/requests")
-    quarantined = files.read_parquet(spark, f"{out}/quarantine")
-    checks.assert_same_rows(
-        lines.select("source_file", "line_no"),
-        parsed.select("source_file", "line_no").unionByName(quarantined.select("source_file", "line_no")),
-        "parsed plus quarantined lines",
-    )
-    return parsed
+    requests_table, _ = write_parsed_lines(spark, read_table(spark, data_dir, "access_lines"), out)
+    return requests_table
 
 
 def lines_vs_tsv_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,27 @@ def split_access_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.where("p.good").select("source_file", "line_no", *[F.col(f"p.{c}").alias(c) for c in PARSED_COLUMNS])
     bad = parsed.where(~F.col("p.good")).select("source_file", "line_no", "line")
     return good, bad
+
+
+def write_parsed_lines(spark, lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parses lines once and stores requests and quarantined lines as one table split by ``outcome``.
+
+    Returns (requests, quarantine) as read back; each is a partition-pruned
+    read of ``out``. Raises if they do not add up to the input lines.
+    """
+    parsed = lines.select("source_file", "line_no", "line", parse_access_line("line").alias("p"))
+    good = F.col("p.good")
+    table = parsed.select(
+        "source_file", "line_no",
+        F.when(~good, F.col("line")).alias("line"),
+        *[F.col(f"p.{c}").alias(c) for c in PARSED_COLUMNS],
+        F.when(good, F.lit("requests")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+    table.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    stored = spark.read.schema(table.schema).parquet(out)
+    requests = stored.where(F.col("outcome") == "requests").select("source_file", "line_no", *PARSED_COLUMNS)
+    quarantine = stored.where(F.col("outcome") == "quarantine").select("source_file", "line_no", "line")
+    total = lines.count()
+    if requests.count() + quarantine.count() != total:
+        raise AssertionError(f"parsed and quarantined lines do not add up to the {total} input lines")
+    return requests, quarantine

@@ -3,8 +3,9 @@
 Field extraction runs JVM-side with ``from_json`` against a schema whose
 leaves are read as text, so keys may come in any order and a number quoted
 as a string still reads as that number. Spark's JSON reader tolerates text
-after the first object (``{"a":1} junk``), so whether a line is exactly one
-complete JSON object is decided by a small Arrow-batched Python check.
+after the first object (``{"a":1} junk``), so validity is decided by a
+stricter JVM test, with a small Arrow-batched Python check for the rare
+lines that test cannot settle.
 """
 
 from __future__ import annotations
@@ -92,12 +93,41 @@ def reading_fields(line: str | Column) -> Column:
     )
 
 
+def jvm_json_object(line: str | Column) -> Column:
+    """JVM-side test that a line is one JSON object: wrapped in brackets it is an array of one value.
+
+    Spark's parser stops after the first value, so text after the object
+    (``{..} junk``, ``{..}{..}``, ``{..}}``) makes the wrapped array invalid
+    or longer than one. It is more lenient than strict JSON in three ways
+    (raw control characters, single-quoted strings, and stray brackets that
+    close the wrapper early), so lines showing any of those are re-checked.
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    t = F.trim(c)
+    one = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(one & t.startswith("{") & t.endswith("}"), F.lit(False))
+
+
+def _needs_strict_check(line: Column) -> Column:
+    return line.rlike("[\\x00-\\x1f'\\[\\]]")
+
+
 def classify_meter_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``kind``: 'blank', 'good' (one complete JSON object) or 'bad'."""
-    return lines.withColumn(
-        "kind",
-        F.when(is_blank("line"), F.lit("blank")).when(is_json_object("line"), F.lit("good")).otherwise(F.lit("bad")),
-    )
+    """Adds ``kind``: 'blank', 'good' (exactly one complete JSON object) or 'bad'.
+
+    Nearly every line is decided JVM-side; only lines the JVM test accepts
+    but that contain a control character, a single quote or a bracket go
+    through the strict Python check, in a separate branch so that Python
+    sees just those lines.
+    """
+    line = F.col("line")
+    marked = lines.withColumn("_blank", is_blank("line")).withColumn("_jvm", jvm_json_object("line"))
+    doubtful = ~F.col("_blank") & F.col("_jvm") & _needs_strict_check(line)
+    settled = marked.where(~doubtful).withColumn(
+        "kind", F.when(F.col("_blank"), F.lit("blank")).when(F.col("_jvm"), F.lit("good")).otherwise(F.lit("bad")))
+    checked = marked.where(doubtful).withColumn(
+        "kind", F.when(is_json_object("line"), F.lit("good")).otherwise(F.lit("bad")))
+    return settled.unionByName(checked).drop("_blank", "_jvm")
 
 
 def split_meter_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -113,3 +143,30 @@ def split_meter_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     bad = kinds.where(F.col("kind") == "bad").select("source_file", "line_no", "line")
     return good, bad
+
+
+def write_classified_lines(spark, lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Classifies and parses lines once, storing readings and quarantined lines as one table split by ``kind``.
+
+    Returns (readings with source_file and line_no, quarantined lines) as
+    read back; blank lines are counted but not stored. Raises if good, bad
+    and blank lines do not add up to the input.
+    """
+    kinds = classify_meter_lines(lines).where(F.col("kind") != "blank")
+    r = reading_fields("line")
+    table = kinds.select(
+        "source_file", "line_no",
+        F.when(F.col("kind") == "bad", F.col("line")).alias("line"),
+        F.when(F.col("kind") == "good", r).alias("r"),
+        "kind",
+    )
+    table.write.mode("overwrite").partitionBy("kind").parquet(out)
+    stored = spark.read.schema(table.schema).parquet(out)
+    good = stored.where(F.col("kind") == "good").select(
+        "source_file", "line_no", *[F.col(f"r.{c}").alias(c) for c in READING_COLUMNS])
+    bad = stored.where(F.col("kind") == "bad").select("source_file", "line_no", "line")
+    blank = lines.where(is_blank("line")).count()
+    total = lines.count()
+    if good.count() + bad.count() + blank != total:
+        raise AssertionError(f"good, bad and blank lines do not add up to the {total} input lines")
+    return good, bad

@@ -130,6 +130,10 @@ METER_LINES = [
     ("   ", "blank"),
     ("", "blank"),
     ('{"meter_id": 7, "time": 300}}', "bad"),
+    ('{"meter_id": 7, "time": 360, "note": "a\tb"}', "bad"),
+    ("{'meter_id': 7, 'time': 420}", "bad"),
+    ('{"meter_id": 7, "time": 480}] junk [{}', "bad"),
+    ('{"meter_id": 7, "time": 540, "tags": [1, 2]}', "good"),
 ]
 
 
@@ -138,8 +142,8 @@ def test_meter_lines_good_bad_and_blank(spark):
                                   "source_file string, line_no bigint, line string")
     good, bad = split_meter_lines(lines)
     rows = {r["line_no"]: r for r in good.collect()}
-    assert set(rows) == {1, 2}
-    assert {r["line_no"] for r in bad.collect()} == {3, 4, 5, 8}
+    assert set(rows) == {1, 2, 12}
+    assert {r["line_no"] for r in bad.collect()} == {3, 4, 5, 8, 9, 10, 11}
     first = rows[1]
     assert first["Voltage"] == 241.3 and first["global"]["intensity"] == 6.0
     assert first["global"]["reactive_power"] is None and first["submetering"]["submeter_2"] is None
