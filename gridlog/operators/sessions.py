@@ -2,11 +2,11 @@
 
 A few proxy or crawler hosts can hold a large share of all requests, so no
 step here orders a host's raw rows in one window partition. Rows are first
-combined per (host, second, url) with a partial aggregate; the per-host
-window then runs over distinct seconds, whose number is bounded by the time
-span of the log rather than by its volume. Per-visit counts and distinct
-URLs are plain grouped aggregates, which Spark combines map-side before
-shuffling.
+combined per (host, second) with a partial aggregate (their count and the
+set of URLs requested in that second); the per-host window then runs over
+distinct seconds, whose number is bounded by the time span of the log
+rather than by its volume. Per-visit counts and distinct URLs are plain
+grouped aggregates, which Spark combines map-side before shuffling.
 """
 
 from __future__ import annotations
@@ -36,28 +36,28 @@ def host_sessions(req: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     time are left out. Output: host, session_start, session_end, requests,
     distinct_urls (non-NULL URLs).
     """
-    cells = (
+    per_second = (
         req.where(F.col("epoch").isNotNull())
-        .groupBy("host", "epoch", "url").agg(F.count(F.lit(1)).alias("c"))
+        .groupBy("host", "epoch")
+        .agg(F.count(F.lit(1)).alias("n"), F.collect_set("url").alias("urls"))
     )
-    per_second = cells.groupBy("host", "epoch").agg(F.sum("c").alias("n"))
     marked = _mark_sessions(per_second, gap)
-    sessions = marked.groupBy("host", "session_start").agg(
-        F.max("epoch").alias("session_end"), F.sum("n").alias("requests"))
-    urls = (
-        cells.where(F.col("url").isNotNull())
-        .join(marked.select("host", "epoch", "session_start"), ["host", "epoch"])
-        .groupBy("host", "session_start")
-        .agg(F.count_distinct("url").alias("distinct_urls"))
-    )
+    # One row per (second, url); a second whose URLs are all NULL keeps one row with a NULL url,
+    # and only the first row of each second carries its request count.
+    exploded = marked.select("host", "epoch", "session_start", "n",
+                             F.posexplode_outer("urls").alias("pos", "url"))
+    first_of_second = F.col("pos").isNull() | (F.col("pos") == 0)
     return (
-        sessions.join(urls, ["host", "session_start"], "left")
+        exploded.groupBy("host", "session_start")
+        .agg(F.max("epoch").alias("session_end"),
+             F.sum(F.when(first_of_second, F.col("n"))).alias("requests"),
+             F.count_distinct("url").alias("distinct_urls"))
         .select(
             "host",
             epoch_to_timestamp("session_start").alias("session_start"),
             epoch_to_timestamp("session_end").alias("session_end"),
             F.col("requests").cast("bigint").alias("requests"),
-            F.coalesce("distinct_urls", F.lit(0)).cast("bigint").alias("distinct_urls"),
+            F.col("distinct_urls").cast("bigint").alias("distinct_urls"),
         )
     )
 

@@ -17,9 +17,22 @@ from pyspark.sql import SparkSession
 TABLES = ("access_log", "access_lines", "meter_readings", "meter_lines", "log_manifest")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str):
-    """Reads one input table stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, rebalance: bool = True):
+    """Reads one input table stored as ``<data_dir>/<name>.parquet``.
+
+    Parquet scans split only at row-group boundaries, so a table stored as a
+    few large row groups reaches fewer tasks than there are cores. When the
+    scan has fewer partitions than the session's default parallelism, rows
+    are spread round-robin over that many partitions first. A table of many
+    files (the normal case at scale) already has more partitions and is read
+    as it is, with no extra shuffle. ``rebalance=False`` keeps the stored order.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if rebalance:
+        want = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < want:
+            df = df.repartition(want)
+    return df
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
