@@ -52,19 +52,20 @@ def one_reading_per_minute(readings: DataFrame) -> DataFrame:
     Differing rows are settled by the greatest (active_power, intensity,
     reactive_power, Voltage, submeter_1, submeter_2, submeter_3), each
     descending with NULL lowest; the whole ``global`` and ``submetering``
-    structs break remaining ties, so the choice is deterministic. One
-    aggregate: the max of a struct ranks exactly that way, and exact repeats
-    collapse.
+    structs break remaining ties, so the choice is deterministic and exact
+    repeats collapse. Planned as one shuffle on (meter_id, time) and one sort
+    after it: repeats are rare, so a map-side combine would sort every row to
+    save almost nothing, which is what a max over a struct would do.
     """
-    rank = F.struct(
-        *[F.col(p).alias(f"k{i}") for i, p in enumerate(SETTLE_ORDER)],
-        F.col("global").alias("g"), F.col("submetering").alias("s"), F.col("Voltage").alias("v"),
-    )
+    order = [F.col(p).desc_nulls_last() for p in SETTLE_ORDER]
+    order += [F.col("global").desc_nulls_last(), F.col("submetering").desc_nulls_last()]
+    w = Window.partitionBy("meter_id", "time").orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        readings.groupBy("meter_id", "time")
-        .agg(F.max(rank).alias("best"), F.count(F.lit(1)).alias("copies"))
-        .select("meter_id", F.col("best.v").alias("Voltage"), F.col("best.g").alias("global"),
-                F.col("best.s").alias("submetering"), "time", "copies")
+        readings.select("meter_id", "Voltage", "global", "submetering", "time",
+                        F.row_number().over(w).alias("_rank"), F.count(F.lit(1)).over(whole).alias("copies"))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
     )
 
 

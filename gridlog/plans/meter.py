@@ -227,6 +227,18 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.one_reading_per_minute(_readings(spark, data_dir))
 
 
+DEDUPE_READINGS_SQL = """
+SELECT meter_id, Voltage, "global", submetering, time, copies FROM (
+  SELECT *, count(*) OVER (PARTITION BY meter_id, time) AS copies,
+         row_number() OVER (PARTITION BY meter_id, time ORDER BY
+           "global".active_power DESC NULLS LAST, "global".intensity DESC NULLS LAST,
+           "global".reactive_power DESC NULLS LAST, Voltage DESC NULLS LAST, submetering.submeter_1 DESC NULLS LAST,
+           submetering.submeter_2 DESC NULLS LAST, submetering.submeter_3 DESC NULLS LAST,
+           "global" DESC NULLS LAST, submetering DESC NULLS LAST) AS rn
+  FROM meter_readings) WHERE rn = 1
+"""
+
+
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily household, sub-meter and unmetered energy per meter, in Wh."""
     return ops.daily_energy(_settled(spark, data_dir))

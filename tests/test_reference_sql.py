@@ -50,6 +50,7 @@ CASES = [
     (meter.profile_columns, meter.PROFILE_COLUMNS_SQL),
     (meter.missing_readings, meter.MISSING_READINGS_SQL),
     (meter.conflicting_readings, meter.CONFLICTING_READINGS_SQL),
+    (meter.dedupe_readings, meter.DEDUPE_READINGS_SQL),
     (meter.daily_energy, meter.DAILY_ENERGY_SQL),
     (meter.hourly_profile, meter.HOURLY_PROFILE_SQL),
     (meter.monthly_summary, meter.MONTHLY_SUMMARY_SQL),
