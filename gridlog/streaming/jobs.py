@@ -143,8 +143,29 @@ def hourly_success_windows(spark: SparkSession, landing: str, sink: str, checkpo
     return read_latest(spark, sink, ["window_start"], schema)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB (on local disk, checkpointed) unless a provider was chosen.
+
+    The default provider holds all state in executor memory; dedupe state
+    grows with every distinct key ever seen, so it must be able to spill.
+    Takes effect for queries whose checkpoint is new.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def dedupe_log_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
-    """Forwards each distinct request once; re-sent rows are dropped against checkpointed state."""
+    """Forwards each distinct request once; re-sent rows are dropped against checkpointed state.
+
+    No watermark is set because a re-sent row may arrive any time later; the
+    state therefore keeps every distinct request and lives in RocksDB.
+    """
+    use_disk_backed_state(spark)
     rows = log_file_stream(spark, landing)
     distinct = rows.dropDuplicates(list(LOG_TEXT_COLUMNS))
     run_available(distinct.writeStream.format("parquet").option("path", sink)
