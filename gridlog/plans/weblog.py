@@ -339,6 +339,11 @@ def bot_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.classify_hosts(sessions.host_behaviour(_req(spark, data_dir)))
 
 
+def bernoulli_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 3) -> DataFrame:
+    """Spark's seeded 10% row sample of the log (draws depend on how the input is partitioned)."""
+    return sampling.bernoulli_sample(read_table(spark, data_dir, "access_log", rebalance=False), fraction, seed)
+
+
 # ------------------------------------------------------------ url reports ---
 
 def not_found_urls(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

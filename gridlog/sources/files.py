@@ -70,9 +70,17 @@ def _with_source(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
     return df.select(relative_source(spark, folder).alias("source_file"), *df.columns)
 
 
-def read_positional(spark: SparkSession, folder: str, sep: str = "\t", quote: str = "") -> DataFrame:
-    """Delimited files without a header: columns ``_c0, _c1, ...``; every line is a row, header lines too."""
-    df = _reader(spark).csv(folder, sep=sep, quote=quote, header=False)
+def read_positional(spark: SparkSession, folder: str, sep: str = "\t", quote: str = "",
+                    escape: str | None = None) -> DataFrame:
+    """Delimited files without a header: columns ``_c0, _c1, ...``; every line is a row, header lines too.
+
+    ``quote=""`` turns quote handling off; with ``quote='"'`` and
+    ``escape='"'`` a doubled quote inside a quoted field reads as one quote.
+    """
+    options = {"sep": sep, "quote": quote, "header": False}
+    if escape is not None:
+        options["escape"] = escape
+    df = _reader(spark).options(**options).csv(folder)
     return _with_source(spark, folder, df)
 
 

@@ -104,3 +104,11 @@ def test_line_numbers_survive_many_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted((r[0], r[1]) for r in got) == [(i + 1, l) for i, l in enumerate(lines)]
+
+
+def test_bernoulli_sample_is_a_subset_near_its_fraction(spark):
+    df = spark.range(0, 20000).selectExpr("cast(id as string) as time", "'h' as host", "'/u' as url")
+    got = sampling.bernoulli_sample(df, 0.1, 3)
+    n = got.count()
+    assert 1500 < n < 2500
+    assert got.exceptAll(df).count() == 0
