@@ -1,19 +1,50 @@
 """Keyed merges into curated tables: upserts where the latest delivery wins, and insert-only archives.
 
-Parquet folders cannot be updated in place, so each merge writes a new
-version of the table (current rows combined with the batch by one grouped
-aggregate) and returns it as read back. The aggregate is order-free: the
-winner per key is decided by data (file name and line number, or the
-smallest file name), never by the order batches arrive in, so merging the
-same batch twice or batches out of order gives the same table.
+Tables are Parquet folders partitioned by UTC day of the row's time, and a
+key's day is a function of the key, so a key never spans partitions. A
+merge rewrites only the days the batch touches: it reads those partitions
+(a semi-join on the batch's days, which Spark turns into partition pruning),
+combines them with the batch by one grouped aggregate into a scratch
+folder, and swaps them in with a dynamic partition overwrite. The aggregate
+is order-free: the winner per key is decided by data (file name and line
+number, or the smallest file name), never by the order batches arrive in,
+so merging the same batch twice or batches out of order gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlog.sources import files
+from gridlog.functions import int_text, utc_date
+from gridlog.session import path_exists
+
+PARTITION = "day"
+
+
+def day_partition(epoch: Column) -> Column:
+    """Partition value: the UTC date of an epoch second as text, 'none' when there is no time."""
+    return F.coalesce(F.date_format(utc_date(epoch), "yyyy-MM-dd"), F.lit("none"))
+
+
+def merge_partitions(spark: SparkSession, table: str, batch: DataFrame,
+                     combine: Callable[[DataFrame], DataFrame], scratch: str) -> DataFrame:
+    """Merges ``batch`` (carrying the ``day`` column) into ``table``, rewriting only touched days.
+
+    Returns the whole table as read back, without the partition column.
+    """
+    combined = batch
+    if path_exists(spark, table):
+        touched = batch.select(PARTITION).distinct()
+        current = spark.read.schema(batch.schema).parquet(table).join(touched, PARTITION, "left_semi")
+        combined = current.unionByName(batch)
+    merged = combine(combined)
+    merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(scratch)
+    (spark.read.schema(merged.schema).parquet(scratch)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table))
+    return spark.read.schema(merged.schema).parquet(table).drop(PARTITION)
 
 # Curated meter columns, in order.
 UPSERT_COLUMNS = ("meter_id", "time", "voltage", "global_active_power", "global_intensity",
@@ -43,20 +74,23 @@ def latest_per_key(rows: DataFrame, keys=("meter_id", "time")) -> DataFrame:
     return rows.groupBy(*keys).agg(best.alias("b")).select(*keys, *[F.col(f"b.{c}").alias(c) for c in values])
 
 
-def merge_latest(spark: SparkSession, current: DataFrame | None, batch: DataFrame, out: str) -> DataFrame:
-    """Writes ``current`` merged with ``batch`` (latest delivery wins) as a new version at ``out``."""
-    combined = batch if current is None else current.unionByName(batch)
-    files.write_parquet(latest_per_key(combined).select(*UPSERT_COLUMNS), out, mode="errorifexists")
-    return files.read_parquet(spark, out)
+def merge_latest(spark: SparkSession, table: str, batch: DataFrame, scratch: str) -> DataFrame:
+    """Upserts curated meter rows into ``table``: per (meter_id, time) the latest delivery wins."""
+    rows = batch.select(*UPSERT_COLUMNS).withColumn(PARTITION, day_partition(F.col("time")))
+    merged = merge_partitions(spark, table, rows, lambda df: latest_per_key(df, ("meter_id", "time", PARTITION)),
+                              scratch)
+    return merged.select(*UPSERT_COLUMNS)
 
 
-def merge_archive(spark: SparkSession, current: DataFrame | None, batch: DataFrame, keys, out: str) -> DataFrame:
-    """Writes the archive with ``batch``'s new keys added as a new version at ``out``.
+def merge_archive(spark: SparkSession, table: str, batch: DataFrame, keys, scratch: str) -> DataFrame:
+    """Adds ``batch``'s requests to the archive ``table``: one row per distinct key (NULL equal to NULL).
 
-    The archive holds one row per distinct key (NULL equal to NULL); a key's
-    ``source_file`` is the smallest file name that delivered it.
+    A key's ``source_file`` is the smallest file name that delivered it.
     """
-    combined = batch if current is None else current.unionByName(batch.select(*current.columns))
-    merged = combined.groupBy(*keys).agg(F.min("source_file").alias("source_file"))
-    files.write_parquet(merged.select("source_file", *keys), out, mode="errorifexists")
-    return files.read_parquet(spark, out)
+    rows = batch.select("source_file", *keys).withColumn(PARTITION, day_partition(int_text("time", "bigint")))
+
+    def combine(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys, PARTITION).agg(F.min("source_file").alias("source_file"))
+
+    merged = merge_partitions(spark, table, rows, combine, scratch)
+    return merged.select("source_file", *keys)

@@ -87,8 +87,8 @@ def archive_merge(spark: SparkSession, data_dir: str, archive: str | None = None
     """Merges log deliveries into an archive holding each distinct request once.
 
     Deliveries are merged newest file first, then all earlier files, then
-    the newest file again (a re-delivery); each merge writes a new archive
-    version and the last one is returned.
+    the newest file again (a re-delivery); each merge rewrites only the days
+    it touches, and the archive after the last merge is returned.
     """
     from gridlog.operators.merge import merge_archive
 
@@ -99,5 +99,5 @@ def archive_merge(spark: SparkSession, data_dir: str, archive: str | None = None
     others = log.where(F.col("source_file") != newest)
     current = None
     for version, batch in enumerate((latest, others, latest)):
-        current = merge_archive(spark, current, batch, ARCHIVE_KEY, f"{archive}/v{version}")
+        current = merge_archive(spark, f"{archive}/table", batch, ARCHIVE_KEY, f"{archive}/scratch-{version}")
     return current

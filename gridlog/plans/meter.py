@@ -473,8 +473,8 @@ def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Curated one-reading-per-minute table from reading lines; later batch files win.
 
-    Lines are merged batch by batch into a versioned table under the work
-    folder; each merge keeps, per (meter_id, time), the line with the
+    Lines are merged batch by batch into a day-partitioned table under the
+    work folder (only the days a batch touches are rewritten); each merge keeps, per (meter_id, time), the line with the
     greatest (source_file, line_no), so batch order and repeats do not
     matter. Lines are parsed once into a staging table; the newest file is merged first, then all earlier files
     (which must not override it), then the newest file again (which must
@@ -491,5 +491,5 @@ def readings_upsert(spark: SparkSession, data_dir: str, target: str | None = Non
     others = rows.where(F.col("source_file") < newest)
     current = None
     for version, batch in enumerate((latest_file, others, latest_file)):
-        current = merge_latest(spark, current, batch, f"{target}/v{version}")
+        current = merge_latest(spark, f"{target}/curated", batch, f"{target}/scratch-{version}")
     return current

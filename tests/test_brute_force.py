@@ -112,3 +112,56 @@ def test_bernoulli_sample_is_a_subset_near_its_fraction(spark):
     n = got.count()
     assert 1500 < n < 2500
     assert got.exceptAll(df).count() == 0
+
+
+def test_upsert_is_order_free_and_latest_wins(spark):
+    from gridlog.operators.merge import UPSERT_COLUMNS, merge_latest
+
+    schema = ("meter_id bigint, time bigint, voltage double, global_active_power double, global_intensity double, "
+              "global_reactive_power double, sub_metering_1 double, sub_metering_2 double, sub_metering_3 double, "
+              "source_file string, line_no bigint")
+    rows = [
+        (1, 60, 230.0, 1.0, 4.0, 0.1, 0.0, 0.0, 1.0, "gw/a", 1),
+        (1, 60, None, 2.0, None, None, None, None, None, "gw/b", 7),
+        (1, 60, 231.0, 3.0, 4.0, 0.1, 0.0, 0.0, 1.0, "gw/b", 2),
+        (1, 86460, 229.0, 0.5, 2.0, 0.0, 0.0, 0.0, 0.0, "gw/a", 3),
+        (2, 60, 240.0, 0.7, 3.0, 0.0, 1.0, 0.0, 0.0, "gw/c", 1),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    expected = sorted([(1, 60, None, 2.0, None, None, None, None, None, "gw/b", 7),
+                       (1, 86460, 229.0, 0.5, 2.0, 0.0, 0.0, 0.0, 0.0, "gw/a", 3),
+                       (2, 60, 240.0, 0.7, 3.0, 0.0, 1.0, 0.0, 0.0, "gw/c", 1)])
+    later, earlier = df.where("source_file >= 'gw/b'"), df.where("source_file < 'gw/b'")
+    for order in ((later, earlier, later), (earlier, later), (df, df)):
+        base = work_path(spark, "upsert-test")
+        current = None
+        for i, batch in enumerate(order):
+            current = merge_latest(spark, f"{base}/table", batch, f"{base}/scratch{i}")
+        got = sorted(tuple(r) for r in current.select(*UPSERT_COLUMNS).collect())
+        assert got == expected, order
+
+
+def test_archive_merge_keeps_each_request_once(spark):
+    from gridlog.operators.merge import merge_archive
+
+    keys = ("host", "logname", "time", "method", "url", "response", "bytes")
+    # Made-up log rows: a re-delivered file, a repeated row, NULL fields and an untypable time.
+    rows = [
+        ("b.tsv", "h", "-", "100", "GET", "/a", "200", "5"),
+        ("a.tsv", "h", "-", "100", "GET", "/a", "200", "5"),
+        ("a.tsv", "h", "-", "100", "GET", "/a", "200", "5"),
+        ("a.tsv", "h", None, "x", "GET", None, "200", None),
+        ("b.tsv", "h", None, "x", "GET", None, "200", None),
+        ("b.tsv", "g", "-", "90000", "GET", "/b", "404", "-"),
+    ]
+    df = spark.createDataFrame(rows, "source_file string, " + ", ".join(f"{k} string" for k in keys))
+    base = work_path(spark, "archive-test")
+    current = None
+    for i, batch in enumerate((df.where("source_file = 'b.tsv'"), df.where("source_file = 'a.tsv'"), df)):
+        current = merge_archive(spark, f"{base}/table", batch, keys, f"{base}/scratch{i}")
+    got = sorted((tuple(r) for r in current.collect()), key=lambda r: tuple("" if v is None else v for v in r))
+    assert got == sorted([
+        ("a.tsv", "h", "-", "100", "GET", "/a", "200", "5"),
+        ("a.tsv", "h", None, "x", "GET", None, "200", None),
+        ("b.tsv", "g", "-", "90000", "GET", "/b", "404", "-"),
+    ], key=lambda r: tuple("" if v is None else v for v in r))
