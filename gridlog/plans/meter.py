@@ -353,6 +353,26 @@ def gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.gap_fill(_settled(spark, data_dir))
 
 
+GAP_FILL_SQL = f"""
+WITH s AS (SELECT meter_id, time, ap FROM ({_SETTLED}) WHERE ((time % 60) + 60) % 60 = 0),
+     spans AS (SELECT meter_id, min(time) AS t0, max(time) AS t1 FROM s GROUP BY 1),
+     minutes AS (SELECT meter_id, unnest(range(t0, t1 + 60, 60)) AS time FROM spans),
+     j AS (SELECT m.meter_id, m.time, s.ap, s.time IS NOT NULL AS present
+           FROM minutes m LEFT JOIN s ON m.meter_id = s.meter_id AND m.time = s.time),
+     w AS (SELECT *,
+             last_value(CASE WHEN ap IS NOT NULL THEN time END IGNORE NULLS) OVER before AS prev_t,
+             last_value(ap IGNORE NULLS) OVER before AS prev_v,
+             first_value(CASE WHEN ap IS NOT NULL THEN time END IGNORE NULLS) OVER after AS next_t,
+             first_value(ap IGNORE NULLS) OVER after AS next_v
+           FROM j
+           WINDOW before AS (PARTITION BY meter_id ORDER BY time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                  after AS (PARTITION BY meter_id ORDER BY time ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT meter_id, time, coalesce(ap, prev_v + (next_v - prev_v) * (time - prev_t) / (next_t - prev_t)) AS active_power,
+       (NOT present) OR (ap IS NULL AND prev_v + (next_v - prev_v) * (time - prev_t) / (next_t - prev_t) IS NOT NULL) AS filled
+FROM w
+"""
+
+
 def top_consumers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten meters with the highest average daily active energy."""
     return ops.top_consumers(_settled(spark, data_dir), k)

@@ -102,6 +102,15 @@ def first_rows(spark: SparkSession, data_dir: str, n: int = 500) -> DataFrame:
     return ops.first_rows(_log(spark, data_dir), n)
 
 
+FIRST_ROWS_SQL = f"""
+SELECT source_file, host, logname, time, method, url, response, bytes FROM access_log
+ORDER BY {_INT.format(c='time', t='BIGINT')} ASC NULLS LAST, source_file ASC NULLS FIRST, host ASC NULLS FIRST,
+         url ASC NULLS FIRST, method ASC NULLS FIRST, response ASC NULLS FIRST, bytes ASC NULLS FIRST,
+         logname ASC NULLS FIRST, time ASC NULLS FIRST
+LIMIT 500
+"""
+
+
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the converted log and of the raw log lines."""
     return ops.row_counts({"access_log": _log(spark, data_dir),
@@ -224,6 +233,13 @@ def local_hour_counts(spark: SparkSession, data_dir: str, zone: str = "America/N
     return ops.local_hour_counts(_req(spark, data_dir), zone)
 
 
+LOCAL_HOUR_COUNTS_SQL = f"""
+SELECT CAST(ts AS DATE) AS local_date, CAST(hour(ts) AS INTEGER) AS local_hour, count(*) AS requests
+FROM (SELECT timezone('America/New_York', to_timestamp(epoch)) AS ts FROM ({_REQ}) WHERE epoch IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+
 def peak_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest UTC minute of each date and its request count."""
     return ops.peak_minutes(_req(spark, data_dir))
@@ -536,6 +552,20 @@ def access_log_parse(spark: SparkSession, data_dir: str, out: str | None = None)
     return requests_table
 
 
+# DuckDB: raw lines parsed with the same pattern and a strict date parse.
+_PARSED_LINES = r"""
+SELECT source_file, line_no, g.host AS host, g.logname AS logname, epoch(try_strptime(g.stamp, '%d/%b/%Y:%H:%M:%S %z'))::BIGINT AS time,
+       g.method AS method, g.url AS url, nullif(g.protocol, '') AS protocol, CAST(g.status AS INTEGER) AS response,
+       CASE WHEN g.bytes = '-' THEN NULL ELSE TRY_CAST(g.bytes AS INTEGER) END AS bytes
+FROM (SELECT source_file, line_no,
+             regexp_extract(line, '^(\S+) (\S+) (\S+) \[([0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "(\S+) (.*?)(?: (HTTP/[0-9]+\.[0-9]+))?" ([0-9]{3}) ([0-9]+|-)$',
+                            ['host', 'logname', 'user', 'stamp', 'method', 'url', 'protocol', 'status', 'bytes']) AS g
+      FROM access_lines)
+WHERE g.stamp <> '' AND try_strptime(g.stamp, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL
+"""
+ACCESS_LOG_PARSE_SQL = _PARSED_LINES
+
+
 def lines_vs_tsv_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed request table from both sources: converted rows and parsed raw lines."""
     from gridlog.functions import int_text
@@ -545,3 +575,12 @@ def lines_vs_tsv_union(spark: SparkSession, data_dir: str) -> DataFrame:
         int_text("response", "int").alias("response"), int_text("bytes", "int").alias("bytes"))
     good, _ = split_access_lines(read_table(spark, data_dir, "access_lines"))
     return converted.unionByName(good.select(*converted.columns))
+
+
+LINES_VS_TSV_UNION_SQL = f"""
+SELECT source_file, host, {_INT.format(c='time', t='BIGINT')} AS time, method, url,
+       {_INT.format(c='response', t='INTEGER')} AS response, {_INT.format(c='bytes', t='INTEGER')} AS bytes
+FROM access_log
+UNION ALL
+SELECT source_file, host, time, method, url, response, bytes FROM ({_PARSED_LINES})
+"""

@@ -12,6 +12,11 @@ FROM access_log GROUP BY host, logname, time, method, url, response, bytes
 
 CASES = [
     (weblog.row_count, weblog.ROW_COUNT_SQL),
+    (weblog.first_rows, weblog.FIRST_ROWS_SQL),
+    (weblog.local_hour_counts, weblog.LOCAL_HOUR_COUNTS_SQL),
+    (weblog.access_log_parse, weblog.ACCESS_LOG_PARSE_SQL),
+    (weblog.lines_vs_tsv_union, weblog.LINES_VS_TSV_UNION_SQL),
+    (meter.gap_fill, meter.GAP_FILL_SQL),
     (weblog.epoch_round_trip, weblog.EPOCH_ROUND_TRIP_SQL),
     (weblog.typed_load, weblog.TYPED_LOAD_SQL),
     (weblog.quarantine_rows, weblog.QUARANTINE_ROWS_SQL),
