@@ -449,9 +449,9 @@ def load_forecast(spark: SparkSession, data_dir: str, test_hours: int = 48) -> D
                        .alias("h"))
     actual = hourly.where(F.col("h") >= F.col("start")).select("meter_id", "h", "kwh")
     return (
-        tests.join(actual, ["meter_id", "h"], "left")
-        .join(by_hour, (tests.meter_id == by_hour.meter_id) & (utc_hour(tests.h) == by_hour.hod), "left")
-        .drop(by_hour.meter_id)
+        tests.withColumn("hod", utc_hour("h"))
+        .join(actual, ["meter_id", "h"], "left")
+        .join(by_hour, ["meter_id", "hod"], "left")
         .join(overall, "meter_id", "left")
         .select("meter_id", epoch_to_timestamp("h").alias("hour_start"),
                 F.coalesce("pred", "fallback").alias("predicted_kwh"),
