@@ -1,7 +1,7 @@
 """Physical plan shapes that the jobs rely on for scale."""
 
 from gridlog.operators import flatten, weblog
-from gridlog.session import read_table
+from gridlog.session import read_table, work_path
 from helpers import data_dir
 
 
@@ -16,7 +16,7 @@ def test_top_k_plans_without_full_sort(spark):
 
 
 def test_meter_flatten_has_no_shuffle(spark):
-    readings = read_table(spark, data_dir("sf0.001"), "meter_readings")
+    readings = read_table(spark, data_dir("sf0.001"), "meter_readings", rebalance=False)
     assert "Exchange" not in _plan(flatten.flatten_meter(readings))
 
 
@@ -32,3 +32,14 @@ def test_counts_combine_before_the_shuffle(spark):
     log = read_table(spark, data_dir("sf0.001"), "access_log")
     plan = _plan(weblog.count_desc(log.select("url"), "url"))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_rebalance_only_for_under_split_scans(spark):
+    folder = data_dir("sf0.001")
+    assert "RoundRobinPartitioning" in _plan(read_table(spark, folder, "meter_readings"))
+    copy = work_path(spark, "many-files")
+    many = 2 * spark.sparkContext.defaultParallelism
+    spark.read.parquet(f"{folder}/access_log.parquet").repartition(many).write.parquet(f"{copy}/access_log.parquet")
+    df = read_table(spark, copy, "access_log")
+    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert "RoundRobinPartitioning" not in _plan(df)
