@@ -30,7 +30,7 @@ def _req(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.requests(_log(spark, data_dir))
 
 
-# DuckDB fragments shared by the reference SQL below: integer typing of text and UTC calendar fields.
+# DuckDB fragments shared by the SQL below: integer typing of text and UTC calendar fields.
 _INT = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS {t}) END"
 _REQ = (
     "SELECT source_file, translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, "

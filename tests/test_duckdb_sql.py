@@ -1,4 +1,4 @@
-"""Every library job that has reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every library job that states its result in DuckDB SQL returns the same rows as DuckDB over the same tables."""
 
 import pytest
 
@@ -75,7 +75,7 @@ ORDERED = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, scale, job, sql):
+def test_matches_duckdb(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same(job(spark, folder), duck(folder), sql)
 
