@@ -40,20 +40,25 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(relative_source(spark, folder).alias("source_file"), "value")
 
 
-def read_lines_numbered(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line: ``source_file``, 1-based ``line_no``, ``line``.
+def text_scan(reader, folder: str) -> DataFrame:
+    """Lines of every file under ``folder`` with their file and split: ``line, path, block``.
 
-    Files stay splittable. Within a split, rows keep file order, so a line's
-    position is its row id minus the split's first row id; the split's
-    offset is the number of lines in the same file's earlier splits, taken
-    from a small per-split summary.
+    ``reader`` is ``spark.read`` or ``spark.readStream``; lines split on
+    newline only, so a carriage return stays part of its line.
     """
-    raw = _reader(spark).option("lineSep", "\n").text(folder).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("rid"),
-    )
+    raw = reader.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    return raw.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
+                      F.col("_metadata.file_block_start").alias("block"))
+
+
+def number_lines(spark: SparkSession, scanned: DataFrame, folder: str) -> DataFrame:
+    """``source_file, line_no, line`` from the rows of ``text_scan`` (before any shuffle).
+
+    Within a split, rows keep file order, so a line's position is its row id
+    minus the split's first row id; the split's offset is the number of lines
+    in the same file's earlier splits, taken from a small per-split summary.
+    """
+    raw = scanned.withColumn("rid", F.monotonically_increasing_id())
     splits = raw.groupBy("path", "block").agg(F.min("rid").alias("rid0"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
@@ -64,6 +69,11 @@ def read_lines_numbered(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_lines_numbered(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per line: ``source_file``, 1-based ``line_no``, ``line``; files stay splittable."""
+    return number_lines(spark, text_scan(spark.read, folder), folder)
+
+
 # ------------------------------------------------------- delimited text ---
 
 def _with_source(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridlog.functions import epoch_to_timestamp, floor_epoch, int_text, is_success, utc_date
 from gridlog.operators.weblog import LOG_TEXT_COLUMNS, typed_log
 from gridlog.sources.access_lines import split_access_lines
-from gridlog.sources.files import relative_source
+from gridlog.sources.files import number_lines, relative_source, text_scan
 from gridlog.sources.meter_json import split_meter_lines
 
 LOG_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LOG_TEXT_COLUMNS])
@@ -71,20 +71,13 @@ def log_file_stream(spark: SparkSession, folder: str, max_files: int = 1) -> Dat
 
 
 def line_file_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
-    """Raw line files as they arrive: ``source_file, line_no, line``.
+    """Raw line files as they arrive: ``line, path, block`` straight from a splittable text scan.
 
-    A file is read whole and split on newlines so that every line keeps its
-    1-based number; the empty text after the final newline is not a line.
+    Line numbers are assigned per micro-batch with ``number_lines``, which
+    needs the scan's own partitioning, so numbering happens inside the batch
+    writer before anything is shuffled.
     """
-    files = (
-        spark.readStream.option("recursiveFileLookup", "true").option("wholetext", "true").option("maxFilesPerTrigger", max_files).text(folder)
-        .select(relative_source(spark, folder).alias("source_file"), "value")
-    )
-    parts = files.select("source_file", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"),
-                         F.size(F.split("value", "\n", -1)).alias("n"),
-                         F.col("value").endswith("\n").alias("ends_nl"))
-    return parts.where(~(F.col("ends_nl") & (F.col("pos") == F.col("n") - 1))).select(
-        "source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return text_scan(spark.readStream.option("maxFilesPerTrigger", max_files), folder)
 
 
 def reading_file_stream(spark: SparkSession, folder: str, fmt: str = "parquet", max_files: int = 1) -> DataFrame:
@@ -173,17 +166,18 @@ def dedupe_log_stream(spark: SparkSession, landing: str, sink: str, checkpoint:
     return spark.read.parquet(sink)
 
 
-def _two_sink_writer(source: DataFrame, good_sink: str, bad_sink: str, checkpoint: str, parse) -> DataStreamWriter:
-    """Splits each micro-batch with ``parse`` into good and bad rows, written to two batch-folder sinks."""
+def _two_sink_writer(source: DataFrame, folder: str, good_sink: str, bad_sink: str, checkpoint: str,
+                     parse) -> DataStreamWriter:
+    """Numbers each micro-batch's lines, splits them with ``parse`` and writes two batch-folder sinks."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        lines = number_lines(batch.sparkSession, batch, folder).persist()
         try:
-            g, b = parse(batch)
+            g, b = parse(lines)
             g.write.mode("overwrite").parquet(f"{good_sink}/batch_id={batch_id}")
             b.write.mode("overwrite").parquet(f"{bad_sink}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            lines.unpersist()
 
     return source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
@@ -192,7 +186,7 @@ def parse_access_line_stream(spark: SparkSession, landing: str, good_sink: str,
                              checkpoint: str) -> DataFrame:
     """Parses raw access-log lines as files arrive; good requests and bad lines go to two sinks."""
     lines = line_file_stream(spark, landing)
-    run_available(_two_sink_writer(lines, good_sink, bad_sink, checkpoint, split_access_lines))
+    run_available(_two_sink_writer(lines, landing, good_sink, bad_sink, checkpoint, split_access_lines))
     return spark.read.parquet(good_sink).drop("batch_id")
 
 
@@ -200,7 +194,7 @@ def ingest_meter_line_stream(spark: SparkSession, landing: str, good_sink: str,
                              checkpoint: str) -> DataFrame:
     """Reads meter reading files as they arrive into nested rows; bad lines go to quarantine."""
     lines = line_file_stream(spark, landing)
-    run_available(_two_sink_writer(lines, good_sink, bad_sink, checkpoint, split_meter_lines))
+    run_available(_two_sink_writer(lines, landing, good_sink, bad_sink, checkpoint, split_meter_lines))
     return spark.read.parquet(good_sink).drop("batch_id")
 
 
