@@ -12,7 +12,6 @@ tables; the test-suite compares the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridlog.operators import sampling, sessions
 from gridlog.operators import validation as checks

@@ -14,9 +14,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-TABLES = ("access_log", "access_lines", "meter_readings", "meter_lines", "log_manifest")
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, rebalance: bool = True):
     """Reads one input table stored as ``<data_dir>/<name>.parquet``.
 

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from gridlog.session import qualified
 
-LOG_HEADER = ("host", "logname", "time", "method", "url", "response", "bytes")
-
-
 def relative_source(spark: SparkSession, folder: str, path: Column | None = None) -> Column:
     """A file's path relative to ``folder``, from ``_metadata.file_path``."""
     root = qualified(spark, folder).rstrip("/") + "/"
