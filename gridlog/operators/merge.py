@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlog.functions import int_text, utc_date
-from gridlog.session import path_exists
+from gridlog.session import path_exists, remove_own_folder
 
 PARTITION = "day"
 
@@ -33,7 +33,9 @@ def merge_partitions(spark: SparkSession, table: str, batch: DataFrame,
                      combine: Callable[[DataFrame], DataFrame], scratch: str) -> DataFrame:
     """Merges ``batch`` (carrying the ``day`` column) into ``table``, rewriting only touched days.
 
-    Returns the whole table as read back, without the partition column.
+    ``scratch`` must be a new folder; it holds the merged days until they are
+    swapped in and is removed afterwards. Returns the whole table as read
+    back, without the partition column.
     """
     combined = batch
     if path_exists(spark, table):
@@ -44,6 +46,7 @@ def merge_partitions(spark: SparkSession, table: str, batch: DataFrame,
     merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(scratch)
     (spark.read.schema(merged.schema).parquet(scratch)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table))
+    remove_own_folder(spark, scratch)
     return spark.read.schema(merged.schema).parquet(table).drop(PARTITION)
 
 # Curated meter columns, in order.

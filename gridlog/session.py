@@ -82,3 +82,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of ``path`` (e.g. ``file:/tmp/x``), as Spark reports file paths."""
     fs, p = _fs_and_path(spark, path)
     return p.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a scratch folder this job created earlier in the same run (never call it on inputs)."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
