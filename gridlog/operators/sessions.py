@@ -110,6 +110,8 @@ def url_transitions(req: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame
 
 # Request methods a browser sends for pages and forms; anything else counts as tooling.
 BROWSER_METHODS = ("GET", "POST")
+# Page assets a browser fetches along with pages (path suffix, query string ignored).
+ASSET_PATTERN = r"(?i)\.(gif|png|jpe?g|ico|svg|css|js|woff2?)$"
 
 
 def host_behaviour(req: DataFrame) -> DataFrame:
@@ -117,9 +119,10 @@ def host_behaviour(req: DataFrame) -> DataFrame:
 
     requests, distinct_urls, active_minutes, peak_minute_requests, robots_hits
     (fetches of /robots.txt), other_method_share (methods other than GET and
-    POST), error_share (status >= 400), and the share of requests fetching
-    page-like URLs versus assets is left to callers.
+    POST), error_share (status >= 400) and asset_share (images, styles and
+    scripts, which browsers fetch along with pages and crawlers mostly skip).
     """
+    path = F.substring_index(F.coalesce("url", F.lit("")), "?", 1)
     per_host = req.groupBy("host").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("url").alias("distinct_urls"),
@@ -127,6 +130,7 @@ def host_behaviour(req: DataFrame) -> DataFrame:
         (F.count_if(~F.upper(F.coalesce("method", F.lit(""))).isin(*BROWSER_METHODS))
          / F.count(F.lit(1))).alias("other_method_share"),
         (F.count_if(F.coalesce(F.col("response") >= 400, F.lit(False))) / F.count(F.lit(1))).alias("error_share"),
+        (F.count_if(path.rlike(ASSET_PATTERN)) / F.count(F.lit(1))).alias("asset_share"),
     )
     per_minute = (
         req.where(F.col("epoch").isNotNull())
@@ -136,19 +140,21 @@ def host_behaviour(req: DataFrame) -> DataFrame:
     return per_host.join(per_minute, "host", "left").fillna(0, ["active_minutes", "peak_minute_requests"])
 
 
-def classify_hosts(features: DataFrame, burst: int = 60, min_requests: int = 50,
-                   spread: float = 0.9, other_methods: float = 0.5) -> DataFrame:
+def classify_hosts(features: DataFrame, burst: int = 60, min_requests: int = 100,
+                   spread: float = 0.9, assets: float = 0.1, other_methods: float = 0.5) -> DataFrame:
     """Labels each host automated or human from its behaviour features, with the rule that fired.
 
     Rules, first match wins: asked for robots.txt; more than ``burst`` requests
     in one minute; at least ``min_requests`` requests nearly all to different
-    URLs (``spread``); mostly non-browser methods; a crawler-like host name.
+    URLs (``spread``) with almost no page assets (``assets``); mostly
+    non-browser methods; a crawler-like host name.
     """
     reason = (
         F.when(F.col("robots_hits") > 0, F.lit("robots"))
         .when(F.col("peak_minute_requests") > burst, F.lit("burst"))
         .when((F.col("requests") >= min_requests)
-              & (F.col("distinct_urls") >= F.lit(spread) * F.col("requests")), F.lit("crawl"))
+              & (F.col("distinct_urls") >= F.lit(spread) * F.col("requests"))
+              & (F.col("asset_share") < assets), F.lit("crawl"))
         .when((F.col("requests") >= 10) & (F.col("other_method_share") >= other_methods), F.lit("methods"))
         .when(F.col("host").rlike(r"(crawl|spider|bot)"), F.lit("name"))
     )

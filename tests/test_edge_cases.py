@@ -148,3 +148,16 @@ def test_meter_lines_good_bad_and_blank(spark):
     assert first["Voltage"] == 241.3 and first["global"]["intensity"] == 6.0
     assert first["global"]["reactive_power"] is None and first["submetering"]["submeter_2"] is None
     assert rows[2]["global"] is None and rows[2]["submetering"] is None and rows[2]["Voltage"] is None
+
+
+def test_host_classifier_rules(spark):
+    from gridlog.operators import sessions
+
+    # Made-up request logs: a robots.txt reader, a burst sender, a page crawler and a browsing person.
+    rows = [("robot", 0, "/robots.txt", "GET", 200)]
+    rows += [("burst", 5, f"/p{i}", "GET", 200) for i in range(80)]
+    rows += [("crawler", 100 * i, f"/page{i}.html", "GET", 200) for i in range(150)]
+    rows += [("person", 50 * i, "/home.html" if i % 3 == 0 else f"/img/{i}.png", "GET", 200) for i in range(150)]
+    req = spark.createDataFrame(rows, "host string, epoch bigint, url string, method string, response int")
+    got = {r["host"]: r["reason"] for r in sessions.classify_hosts(sessions.host_behaviour(req)).collect()}
+    assert got == {"robot": "robots", "burst": "burst", "crawler": "crawl", "person": None}
