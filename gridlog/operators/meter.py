@@ -46,6 +46,19 @@ SETTLE_ORDER = (
 )
 
 
+def settle(readings: DataFrame, keys=("meter_id", "time")) -> DataFrame:
+    """Keeps one row per key: the greatest by the settling order, whole structs breaking ties.
+
+    One shuffle on the key and one sort after it; Spark adds a map-side
+    top-1 per key, so even a reading re-sent a million times leaves the map
+    side as one row.
+    """
+    order = [F.col(p).desc_nulls_last() for p in SETTLE_ORDER]
+    order += [F.col("global").desc_nulls_last(), F.col("submetering").desc_nulls_last()]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return readings.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def one_reading_per_minute(readings: DataFrame) -> DataFrame:
     """One row per (meter_id, time), with ``copies`` = input rows for that key.
 

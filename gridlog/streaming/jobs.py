@@ -11,8 +11,11 @@ across stops and restarts:
   and read back as the latest version of each key.
 
 No job sets a watermark: the feeds can deliver rows days late and none may
-be dropped, so state is kept per key for good. Keys are chosen so that state
-stays bounded per key (an hour window, a meter-day of at most 1440 minutes).
+be dropped. The hourly windows keep Spark's aggregation state (one row per
+hour). Dedupe and daily energy keep their state in the sink itself: each
+micro-batch is reduced map-side and merged, idempotently, into the days it
+touches of a day-partitioned table, so a hot key costs one row per batch and
+a replayed batch changes nothing.
 
 Jobs run with ``trigger(availableNow=True)``: each run processes whatever has
 arrived and stops, which is how a scheduled job consumes a landing folder;
@@ -21,19 +24,22 @@ the same query definitions run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridlog.functions import epoch_to_timestamp, floor_epoch, int_text, is_success, utc_date
+from gridlog.operators.merge import PARTITION, day_partition, merge_archive, merge_partitions
+from gridlog.operators.meter import settle
 from gridlog.operators.weblog import LOG_TEXT_COLUMNS, typed_log
 from gridlog.sources.access_lines import split_access_lines
 from gridlog.sources.files import number_lines, relative_source, text_scan
 from gridlog.sources.meter_json import split_meter_lines
+from gridlog.session import remove_own_folder
 
 LOG_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LOG_TEXT_COLUMNS])
 
@@ -136,34 +142,28 @@ def hourly_success_windows(spark: SparkSession, landing: str, sink: str, checkpo
     return read_latest(spark, sink, ["window_start"], schema)
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keeps streaming state in RocksDB (on local disk, checkpointed) unless a provider was chosen.
-
-    The default provider holds all state in executor memory; dedupe state
-    grows with every distinct key ever seen, so it must be able to spill.
-    Takes effect for queries whose checkpoint is new.
-    """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
 def dedupe_log_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
-    """Forwards each distinct request once; re-sent rows are dropped against checkpointed state.
-
-    No watermark is set because a re-sent row may arrive any time later; the
-    state therefore keeps every distinct request and lives in RocksDB.
+    """Forwards each distinct request once, however late or often it is re-sent.
+
+    The sink is a day-partitioned archive and serves as the dedupe state:
+    each micro-batch is first reduced to its distinct requests (a partial
+    aggregate, so a request sent a million times costs one row after the map
+    side), then merged into the days it touches, keeping the smallest file
+    name per request. The merge is idempotent, so a batch replayed after a
+    failure changes nothing, and no watermark is needed for late rows.
     """
-    use_disk_backed_state(spark)
     rows = log_file_stream(spark, landing)
-    distinct = rows.dropDuplicates(list(LOG_TEXT_COLUMNS))
-    run_available(distinct.writeStream.format("parquet").option("path", sink)
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
-    return spark.read.parquet(sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            merge_archive(batch.sparkSession, sink, batch, LOG_TEXT_COLUMNS,
+                          f"{checkpoint}/scratch/{batch_id}-{uuid.uuid4().hex[:8]}")
+        finally:
+            batch.unpersist()
+
+    run_available(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+    return spark.read.parquet(sink).select("source_file", *LOG_TEXT_COLUMNS)
 
 
 def _two_sink_writer(source: DataFrame, folder: str, good_sink: str, bad_sink: str, checkpoint: str,
@@ -198,61 +198,39 @@ def ingest_meter_line_stream(spark: SparkSession, landing: str, good_sink: str,
     return spark.read.parquet(good_sink).drop("batch_id")
 
 
-DAILY_ENERGY_OUT = T.StructType([
-    T.StructField("meter_id", T.LongType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("readings", T.LongType()),
-    T.StructField("active_wh", T.DoubleType()),
-])
-_DAY_STATE = T.StructType([T.StructField("times", T.ArrayType(T.LongType())),
-                           T.StructField("values", T.ArrayType(T.ArrayType(T.DoubleType())))])
-_RANKED = ("ap", "intensity", "rp", "voltage", "s1", "s2", "s3")
-
-
-def _meter_day_updater():
-    """Builds the per-(meter, day) state update; defined inside a builder so it ships by value."""
-
-    def rank(values):
-        return tuple((0, 0.0) if v is None or v != v else (1, v) for v in values)
-
-    def update(key, batches, state):
-        meter_id, day = key
-        best = {}
-        if state.exists:
-            times, values = state.get
-            best = {t: list(v) for t, v in zip(times, values)}
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                vals = [None if pd.isna(getattr(row, c)) else float(getattr(row, c)) for c in _RANKED]
-                t = int(row.time)
-                if t not in best or rank(vals) > rank(best[t]):
-                    best[t] = vals
-        times = sorted(best)
-        state.update((times, [best[t] for t in times]))
-        active = sum(best[t][0] * 1000 / 60 for t in times if best[t][0] is not None)
-        yield pd.DataFrame({"meter_id": [meter_id], "date": [day], "readings": [len(times)],
-                            "active_wh": [float(active)]})
-
-    return update
-
-
 def daily_energy_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                         fmt: str = "parquet") -> DataFrame:
     """Per-meter daily reading counts and active energy, kept current as readings (late or corrected) arrive.
 
-    State is one entry per (meter, UTC day): the settled reading of each of
-    its at most 1440 minutes, so a re-sent copy or a correction replaces the
-    minute's value instead of being counted twice.
+    Each micro-batch is merged into a day-partitioned table of settled
+    readings (one per meter and minute, greatest by the settling order), and
+    the daily totals of the days it touched are recomputed from that table
+    and swapped in. Merges are idempotent and order-free, so a replayed batch
+    or a correction arriving days later leaves the same totals as a batch
+    run over everything.
     """
     readings = reading_file_stream(spark, landing, fmt)
-    flat = readings.select(
-        "meter_id", "time", utc_date("time").alias("date"),
-        F.col("global.active_power").alias("ap"), F.col("global.intensity").alias("intensity"),
-        F.col("global.reactive_power").alias("rp"), F.col("Voltage").alias("voltage"),
-        F.col("submetering.submeter_1").alias("s1"), F.col("submetering.submeter_2").alias("s2"),
-        F.col("submetering.submeter_3").alias("s3"),
-    )
-    daily = flat.groupBy("meter_id", "date").applyInPandasWithState(
-        _meter_day_updater(), DAILY_ENERGY_OUT, _DAY_STATE, "update", "NoTimeout")
-    run_available(batch_folder_writer(daily, sink, checkpoint))
-    return read_latest(spark, sink, ["meter_id", "date"], DAILY_ENERGY_OUT)
+    settled_table, daily_table = f"{sink}/settled", f"{sink}/daily"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = batch.select(*READING_SCHEMA.fieldNames()).withColumn(PARTITION, day_partition(F.col("time")))
+        rows.persist()
+        try:
+            scratch = f"{checkpoint}/scratch/{batch_id}-{uuid.uuid4().hex[:8]}"
+            merge_partitions(session, settled_table, rows,
+                             lambda df: settle(df, ("meter_id", "time", PARTITION)), f"{scratch}/settled")
+            touched = rows.select(PARTITION).distinct()
+            settled = session.read.schema(rows.schema).parquet(settled_table).join(touched, PARTITION, "left_semi")
+            daily = settled.groupBy("meter_id", utc_date("time").alias("date"), PARTITION).agg(
+                F.count(F.lit(1)).alias("readings"),
+                F.coalesce(F.sum(F.col("global.active_power") * 1000 / 60), F.lit(0.0)).alias("active_wh"))
+            daily.write.mode("errorifexists").partitionBy(PARTITION).parquet(f"{scratch}/daily")
+            (session.read.schema(daily.schema).parquet(f"{scratch}/daily").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(daily_table))
+            remove_own_folder(session, scratch)
+        finally:
+            rows.unpersist()
+
+    run_available(readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+    return spark.read.parquet(daily_table).select("meter_id", "date", "readings", "active_wh")
