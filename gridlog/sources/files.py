@@ -97,11 +97,12 @@ def read_tsv_raw(spark: SparkSession, folder: str) -> DataFrame:
     return _with_source(spark, folder, df)
 
 
-def read_csv_header(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
+def read_csv_header(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
     """Standard comma-separated files with a header and "" as the escaped quote.
 
-    ``multi_line`` lets quoted fields hold line breaks, at the price of
-    reading each file in one task. Empty strings read as NULL.
+    Files are read splittably unless ``multi_line`` is set, which lets quoted
+    fields hold line breaks at the price of reading each file in one task;
+    set it when the producer may write such fields. Empty strings read as NULL.
     """
     df = _reader(spark).csv(folder, header=True, quote='"', escape='"', multiLine=multi_line)
     out = _with_source(spark, folder, df)

@@ -161,3 +161,23 @@ def test_host_classifier_rules(spark):
     req = spark.createDataFrame(rows, "host string, epoch bigint, url string, method string, response int")
     got = {r["host"]: r["reason"] for r in sessions.classify_hosts(sessions.host_behaviour(req)).collect()}
     assert got == {"robot": "robots", "burst": "burst", "crawler": "crawl", "person": None}
+
+
+def test_csv_reader_handles_quotes_commas_and_optional_line_breaks(spark):
+    import os
+
+    from gridlog.session import work_path
+    from gridlog.sources import files
+
+    folder = work_path(spark, "csv-test")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(os.path.join(local, "n1"))
+    # Made-up rows: a quoted comma, doubled quotes, an empty field and a field with a line break.
+    with open(os.path.join(local, "n1", "a.csv"), "w") as f:
+        f.write('host,url\nh1,"/a,b"\nh2,"""/q"""\nh3,\nh4,"/x\ny"\n')
+    with open(os.path.join(local, "_SUCCESS"), "w") as f:
+        f.write("")
+    rows = files.read_csv_header(spark, folder, multi_line=True).collect()
+    assert sorted((r["host"], r["url"]) for r in rows) == [
+        ("h1", "/a,b"), ("h2", '"/q"'), ("h3", None), ("h4", "/x\ny")]
+    assert {r["source_file"] for r in rows} == {"n1/a.csv"}
