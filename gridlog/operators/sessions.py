@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlog.functions import epoch_to_timestamp, floor_epoch
+from gridlog.session import checkpoint_dir
 
 SESSION_GAP_SECONDS = 1800
 
@@ -74,7 +75,10 @@ def url_transitions(req: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame
     lies within ``gap``.
     """
     rows = req.where(F.col("epoch").isNotNull() & F.col("url").isNotNull()).select("host", "epoch", "url")
-    cells = rows.groupBy("host", "epoch", "url").agg(F.count(F.lit(1)).alias("c"))
+    # Three branches read the cells; each would otherwise rescan and re-aggregate the input, so the
+    # cells are written once to the shared checkpoint folder (which also cuts the lineage).
+    checkpoint_dir(req.sparkSession)
+    cells = rows.groupBy("host", "epoch", "url").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
 
     repeats = (
         cells.where(F.col("c") > 1)
