@@ -224,9 +224,23 @@ def gap_fill(flat: DataFrame) -> DataFrame:
     has none). ``filled`` marks minutes with no reading or an interpolated value.
     """
     on_minute = flat.where(F.pmod("time", F.lit(60)) == 0).select("meter_id", "time", "ap")
-    spans = on_minute.groupBy("meter_id").agg(F.min("time").alias("t0"), F.max("time").alias("t1"))
-    minutes = spans.select("meter_id", F.explode(F.sequence("t0", "t1", F.lit(60).cast("bigint"))).alias("time"))
-    series = minutes.join(on_minute.withColumn("present", F.lit(True)), ["meter_id", "time"], "left")
+    # Each reading expands into itself and the absent minutes before its meter's next reading, so
+    # the complete series comes from one pass: no per-meter span aggregate and no join back.
+    by_time = Window.partitionBy("meter_id").orderBy("time")
+    with_next = on_minute.withColumn("next_time", F.lead("time").over(by_time))
+    minutes = F.concat(
+        F.array(F.col("time")),
+        F.when(F.col("next_time") - F.col("time") > 60,
+               F.sequence(F.col("time") + 60, F.col("next_time") - 60, F.lit(60).cast("bigint")))
+        .otherwise(F.array().cast("array<bigint>")),
+    )
+    expanded = with_next.select("meter_id", "ap", F.col("time").alias("reading_time"),
+                                F.explode(minutes).alias("time"))
+    series = expanded.select(
+        "meter_id", "time",
+        F.when(F.col("time") == F.col("reading_time"), F.col("ap")).alias("ap"),
+        F.when(F.col("time") == F.col("reading_time"), F.lit(True)).alias("present"),
+    )
     # Both neighbours come from running frames (one ascending, one descending in time): a frame
     # reaching to the partition's end would be re-evaluated per row.
     running = (Window.unboundedPreceding, Window.currentRow)
