@@ -309,19 +309,27 @@ def missing_readings(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if("has_null").alias("null_rows"),
         F.count_distinct("minute").alias("present"),
+        F.min("minute").alias("first_minute"),
+        F.max("minute").alias("last_minute"),
     )
-    spans = rows.groupBy("meter_id").agg(F.min("minute").alias("m0"), F.max("minute").alias("m1"))
-    days = spans.select(
-        "meter_id", "m0", "m1",
-        F.explode(F.sequence(F.floor(F.col("m0") / 1440), F.floor(F.col("m1") / 1440))).alias("day"))
-    expected = F.least(F.col("m1"), F.col("day") * 1440 + 1439) - F.greatest(F.col("m0"), F.col("day") * 1440) + 1
-    return (
-        days.join(per_day, ["meter_id", "day"], "left")
-        .select(
-            "meter_id",
-            F.date_from_unix_date(F.col("day").cast("int")).alias("date"),
-            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-            F.coalesce("null_rows", F.lit(0)).cast("bigint").alias("null_rows"),
-            (expected - F.coalesce("present", F.lit(0))).cast("bigint").alias("absent_minutes"),
-        )
+    # The raw table is read once: the meter's span and its empty days come from the per-day rows
+    # (at most one per day), each of which expands into itself and the empty days after it.
+    meter = Window.partitionBy("meter_id")
+    days = per_day.select(
+        "meter_id", "day", "rows", "null_rows", "present",
+        F.min("first_minute").over(meter).alias("m0"),
+        F.max("last_minute").over(meter).alias("m1"),
+        F.lead("day").over(meter.orderBy("day")).alias("next_day"),
+    )
+    following = F.when(F.col("next_day") - F.col("day") > 1,
+                       F.sequence(F.col("day") + 1, F.col("next_day") - 1)).otherwise(F.array().cast("array<bigint>"))
+    expanded = days.select("*", F.explode(F.concat(F.array(F.col("day")), following)).alias("d"))
+    own = F.col("d") == F.col("day")
+    expected = F.least(F.col("m1"), F.col("d") * 1440 + 1439) - F.greatest(F.col("m0"), F.col("d") * 1440) + 1
+    return expanded.select(
+        "meter_id",
+        F.date_from_unix_date(F.col("d").cast("int")).alias("date"),
+        F.when(own, F.col("rows")).otherwise(F.lit(0)).cast("bigint").alias("rows"),
+        F.when(own, F.col("null_rows")).otherwise(F.lit(0)).cast("bigint").alias("null_rows"),
+        (expected - F.when(own, F.col("present")).otherwise(F.lit(0))).cast("bigint").alias("absent_minutes"),
     )
