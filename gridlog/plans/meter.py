@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlog.functions import epoch_to_timestamp, floor_epoch, minute_energy_kwh, unmetered_wh, utc_date, utc_hour
@@ -16,7 +16,7 @@ from gridlog.functions import utc_date_text, utc_time_text
 from gridlog.operators import flatten
 from gridlog.operators import meter as ops
 from gridlog.operators import validation as checks
-from gridlog.session import read_table, work_path
+from gridlog.session import checkpoint_dir, read_table, work_path
 from gridlog.sources import files
 from gridlog.sources.meter_json import split_meter_lines
 
@@ -411,7 +411,9 @@ def daily_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed:
         .where((F.col("hours") == 24) & (F.col("day_kwh") > 0))
     )
     shape = F.array(*[F.col("by_hour")[h] / F.col("day_kwh") for h in range(24)])
-    vectors = days.select("meter_id", "date", "day_kwh", array_to_vector(shape).alias("features"))
+    # KMeans passes over its input many times; the vectors (one per meter-day) are written once.
+    checkpoint_dir(spark)
+    vectors = days.select("meter_id", "date", "day_kwh", array_to_vector(shape).alias("features")).checkpoint()
     k = min(k, vectors.count())
     if k >= 2:
         model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
@@ -433,21 +435,22 @@ def load_forecast(spark: SparkSession, data_dir: str, test_hours: int = 48) -> D
     overall hourly mean.
     """
     flat = _settled(spark, data_dir)
-    span = flat.groupBy("meter_id").agg(F.max("time").alias("last"))
-    cut = span.select("meter_id", floor_epoch(F.col("last") + 60, 3600).alias("end")).withColumn(
-        "start", F.col("end") - test_hours * 3600)
-    hourly = (
-        flat.where(F.col("ap").isNotNull())
-        .groupBy("meter_id", floor_epoch("time", 3600).alias("h"))
-        .agg(F.sum(minute_energy_kwh("ap")).alias("kwh"))
-        .join(cut, "meter_id")
-    )
-    train = hourly.where(F.col("h") < F.col("start"))
+    # One pass over the readings: hourly energy plus each hour's last reading time; the meter's
+    # last reading (and so its test window) comes from a window over its hours.
+    hourly = flat.groupBy("meter_id", floor_epoch("time", 3600).alias("h")).agg(
+        F.sum(F.when(F.col("ap").isNotNull(), minute_energy_kwh("ap"))).alias("kwh"),
+        F.max("time").alias("last_in_hour"))
+    checkpoint_dir(spark)
+    meter_w = Window.partitionBy("meter_id")
+    hours = hourly.withColumn("end", floor_epoch(F.max("last_in_hour").over(meter_w) + 60, 3600)).withColumn(
+        "start", F.col("end") - test_hours * 3600).checkpoint(eager=True)
+    train = hours.where((F.col("h") < F.col("start")) & F.col("kwh").isNotNull())
     by_hour = train.groupBy("meter_id", utc_hour("h").alias("hod")).agg(F.avg("kwh").alias("pred"))
     overall = train.groupBy("meter_id").agg(F.avg("kwh").alias("fallback"))
+    cut = hours.select("meter_id", "start", "end").distinct()
     tests = cut.select("meter_id", F.explode(F.sequence("start", F.col("end") - 3600, F.lit(3600).cast("bigint")))
                        .alias("h"))
-    actual = hourly.where(F.col("h") >= F.col("start")).select("meter_id", "h", "kwh")
+    actual = hours.where((F.col("h") >= F.col("start")) & F.col("kwh").isNotNull()).select("meter_id", "h", "kwh")
     return (
         tests.withColumn("hod", utc_hour("h"))
         .join(actual, ["meter_id", "h"], "left")
@@ -468,10 +471,11 @@ def reading_anomalies(spark: SparkSession, data_dir: str, z: float = 4.0) -> Dat
     intensity read exactly 0 while power is drawn.
     """
     flat = _settled(spark, data_dir).where(F.col("ap").isNotNull()).withColumn("hod", utc_hour("time"))
-    stats = flat.groupBy("meter_id", "hod").agg(F.percentile_approx("ap", 0.5, 1000).alias("med"))
-    dev = flat.join(stats, ["meter_id", "hod"]).withColumn("absdev", F.abs(F.col("ap") - F.col("med")))
-    mad = dev.groupBy("meter_id", "hod").agg(F.percentile_approx("absdev", 0.5, 1000).alias("mad"))
-    scored = dev.join(mad, ["meter_id", "hod"]).withColumn(
+    # Median and MAD as window aggregates over (meter, hour of day): one chain, no joins back.
+    group = Window.partitionBy("meter_id", "hod")
+    with_med = flat.withColumn("med", F.percentile_approx("ap", 0.5, 1000).over(group))
+    dev = with_med.withColumn("absdev", F.abs(F.col("ap") - F.col("med")))
+    scored = dev.withColumn("mad", F.percentile_approx("absdev", 0.5, 1000).over(group)).withColumn(
         "score", F.when(F.col("mad") > 0, 0.6745 * F.col("absdev") / F.col("mad")))
     glitch = ((F.col("voltage") == 0) | (F.col("intensity") == 0)) & (F.col("ap") > 0)
     reason = F.when(glitch, F.lit("zero_reading")).when(F.col("score") > z, F.lit("unusual_power"))
