@@ -119,29 +119,41 @@ ASSET_PATTERN = r"(?i)\.(gif|png|jpe?g|ico|svg|css|js|woff2?)$"
 
 
 def host_behaviour(req: DataFrame) -> DataFrame:
-    """Per-host behaviour features for bot detection.
-
-    requests, distinct_urls, active_minutes, peak_minute_requests, robots_hits
-    (fetches of /robots.txt), other_method_share (methods other than GET and
-    POST), error_share (status >= 400) and asset_share (images, styles and
-    scripts, which browsers fetch along with pages and crawlers mostly skip).
+    """Per-host behaviour features for bot detection, from one pass over the requests.
+
+    requests, distinct_urls (an HLL estimate, merged from per-minute
+    sketches), active_minutes, peak_minute_requests, robots_hits (fetches of
+    /robots.txt), other_method_share (methods other than GET and POST),
+    error_share (status >= 400) and asset_share (images, styles and scripts,
+    which browsers fetch along with pages and crawlers mostly skip). Requests
+    without a time form one extra "minute" of their host.
     """
     path = F.substring_index(F.coalesce("url", F.lit("")), "?", 1)
-    per_host = req.groupBy("host").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("url").alias("distinct_urls"),
-        F.count_if(F.lower(F.col("url")).startswith("/robots.txt")).alias("robots_hits"),
-        (F.count_if(~F.upper(F.coalesce("method", F.lit(""))).isin(*BROWSER_METHODS))
-         / F.count(F.lit(1))).alias("other_method_share"),
-        (F.count_if(F.coalesce(F.col("response") >= 400, F.lit(False))) / F.count(F.lit(1))).alias("error_share"),
-        (F.count_if(path.rlike(ASSET_PATTERN)) / F.count(F.lit(1))).alias("asset_share"),
+    per_minute = req.groupBy("host", floor_epoch("epoch", 60).alias("m")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.hll_sketch_agg("url").alias("urls"),
+        F.count_if(F.lower(F.col("url")).startswith("/robots.txt")).alias("robots"),
+        F.count_if(~F.upper(F.coalesce("method", F.lit(""))).isin(*BROWSER_METHODS)).alias("other"),
+        F.count_if(F.coalesce(F.col("response") >= 400, F.lit(False))).alias("errors"),
+        F.count_if(path.rlike(ASSET_PATTERN)).alias("assets"),
     )
-    per_minute = (
-        req.where(F.col("epoch").isNotNull())
-        .groupBy("host", floor_epoch("epoch", 60).alias("m")).agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("host").agg(F.count(F.lit(1)).alias("active_minutes"), F.max("n").alias("peak_minute_requests"))
+    per_host = per_minute.groupBy("host").agg(
+        F.sum("n").alias("requests"),
+        F.hll_sketch_estimate(F.hll_union_agg("urls")).alias("distinct_urls"),
+        F.count("m").alias("active_minutes"),
+        F.coalesce(F.max(F.when(F.col("m").isNotNull(), F.col("n"))), F.lit(0)).alias("peak_minute_requests"),
+        F.sum("robots").alias("robots_hits"),
+        F.sum("other").alias("other"),
+        F.sum("errors").alias("errors"),
+        F.sum("assets").alias("assets"),
+    )
+    return per_host.select(
+        "host", "requests", "distinct_urls", "robots_hits",
+        (F.col("other") / F.col("requests")).alias("other_method_share"),
+        (F.col("errors") / F.col("requests")).alias("error_share"),
+        (F.col("assets") / F.col("requests")).alias("asset_share"),
+        "active_minutes", "peak_minute_requests",
     )
-    return per_host.join(per_minute, "host", "left").fillna(0, ["active_minutes", "peak_minute_requests"])
 
 
 def classify_hosts(features: DataFrame, burst: int = 60, min_requests: int = 100,
