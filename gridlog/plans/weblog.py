@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlog.functions import int_text, text_to_epoch, utc_datetime_text
 from gridlog.operators import sampling, sessions
 from gridlog.operators import validation as checks
 from gridlog.operators import weblog as ops
 from gridlog.session import list_files, read_table, work_path
 from gridlog.sources import files
-from gridlog.sources.access_lines import split_access_lines
+from gridlog.sources.access_lines import split_access_lines, write_parsed_lines
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +125,6 @@ UNION ALL SELECT 'access_lines', count(*) FROM access_lines
 
 def epoch_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epoch -> 'yyyy-MM-dd HH:mm:ss' (UTC) -> epoch for every request, to check the round trip."""
-    from gridlog.functions import int_text, text_to_epoch, utc_datetime_text
-
     epoch = int_text("time", "bigint")
     typed = _log(spark, data_dir).select("time", epoch.alias("epoch"))
     text = utc_datetime_text("epoch")
@@ -544,8 +543,6 @@ def access_log_parse(spark: SparkSession, data_dir: str, out: str | None = None)
     One pass: every line is parsed once and stored with its outcome, so the
     request table and the quarantine table are two partitions of one write.
     """
-    from gridlog.sources.access_lines import write_parsed_lines
-
     out = out or work_path(spark, "access-parse")
     requests_table, _ = write_parsed_lines(spark, read_table(spark, data_dir, "access_lines"), out)
     return requests_table
@@ -567,8 +564,6 @@ ACCESS_LOG_PARSE_SQL = _PARSED_LINES
 
 def lines_vs_tsv_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed request table from both sources: converted rows and parsed raw lines."""
-    from gridlog.functions import int_text
-
     converted = _log(spark, data_dir).select(
         "source_file", "host", int_text("time", "bigint").alias("time"), "method", "url",
         int_text("response", "int").alias("response"), int_text("bytes", "int").alias("bytes"))

@@ -1,0 +1 @@
+"""Structured Streaming jobs over folders where files arrive."""
