@@ -181,3 +181,19 @@ def test_csv_reader_handles_quotes_commas_and_optional_line_breaks(spark):
     assert sorted((r["host"], r["url"]) for r in rows) == [
         ("h1", "/a,b"), ("h2", '"/q"'), ("h3", None), ("h4", "/x\ny")]
     assert {r["source_file"] for r in rows} == {"n1/a.csv"}
+
+
+def test_array_item_out_of_range_is_null(spark):
+    df = spark.createDataFrame([("2024-01-02",)], "t string")
+    assert df.select(F.get(F.split("t", " "), 1)).first()[0] is None
+
+
+def test_success_ignores_method_and_top_urls_count_every_status(spark):
+    # Made-up log rows: a POST that succeeded and a URL that only ever returned 404.
+    rows = [("f", "h", "-", "100", "POST", "/form", "200", "1"),
+            ("f", "h", "-", "101", "GET", "/gone", "404", "-"),
+            ("f", "h", "-", "102", "GET", "/gone", "404", "-")]
+    log = spark.createDataFrame(rows, "source_file string, host string, logname string, time string, "
+                                      "method string, url string, response string, bytes string")
+    assert [tuple(r) for r in weblog.success_by_url(weblog.requests(log)).collect()] == [("/form", 1)]
+    assert [tuple(r) for r in weblog.top_k(log.select("url"), "url", 10).collect()] == [("/gone", 2), ("/form", 1)]
