@@ -36,30 +36,41 @@ def log_time_to_epoch(stamp: str | Column) -> Column:
     return F.unix_seconds(F.try_to_timestamp(s, F.lit(STAMP_FORMAT)))
 
 
+# Capture groups of LINE_PATTERN, in order.
+GROUPS = ("host", "logname", "user", "stamp", "method", "url", "protocol", "status", "bytes")
+
+
 def parse_access_line(line: str | Column) -> Column:
-    """A struct of the parsed fields plus ``good``; fields are NULL for a bad line."""
+    """A struct of the parsed fields plus ``good``; fields are NULL for a bad line.
+
+    The pattern is matched once to test the line and once more to rewrite it
+    into its capture groups joined by newlines (a line holds no newline), so
+    the cost does not grow with the number of fields.
+    """
     text = F.col(line) if isinstance(line, str) else line
     matched = F.coalesce(text.rlike(LINE_PATTERN), F.lit(False))
+    joined = F.regexp_replace(text, LINE_PATTERN, "\n".join(f"${i + 1}" for i in range(len(GROUPS))))
+    parts = F.when(matched, F.split(joined, "\n"))
 
-    def group(i: int) -> Column:
-        return F.when(matched, F.regexp_extract(text, LINE_PATTERN, i))
+    def group(name: str) -> Column:
+        return F.get(parts, GROUPS.index(name))
 
-    epoch = log_time_to_epoch(group(4))
+    epoch = log_time_to_epoch(group("stamp"))
     good = matched & epoch.isNotNull()
-    protocol = group(7)
-    size = group(9)
+    protocol = group("protocol")
+    size = group("bytes")
 
     def keep(c: Column) -> Column:
         return F.when(good, c)
 
     return F.struct(
-        keep(group(1)).alias("host"),
-        keep(group(2)).alias("logname"),
+        keep(group("host")).alias("host"),
+        keep(group("logname")).alias("logname"),
         keep(epoch).alias("time"),
-        keep(group(5)).alias("method"),
-        keep(group(6)).alias("url"),
+        keep(group("method")).alias("method"),
+        keep(group("url")).alias("url"),
         keep(F.when(protocol != "", protocol)).alias("protocol"),
-        keep(group(8).cast("int")).alias("response"),
+        keep(group("status").cast("int")).alias("response"),
         keep(F.when(size != "-", size.try_cast("int"))).alias("bytes"),
         good.alias("good"),
     )
