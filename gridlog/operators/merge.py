@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlog.functions import int_text, utc_date
@@ -71,10 +71,13 @@ def upsert_rows(readings: DataFrame) -> DataFrame:
 
 
 def latest_per_key(rows: DataFrame, keys=("meter_id", "time")) -> DataFrame:
-    """Per key, the row with the greatest (source_file, line_no); its values win, NULLs included."""
-    values = [c for c in rows.columns if c not in keys]
-    best = F.max_by(F.struct(*values), F.struct("source_file", "line_no"))
-    return rows.groupBy(*keys).agg(best.alias("b")).select(*keys, *[F.col(f"b.{c}").alias(c) for c in values])
+    """Per key, the row with the greatest (source_file, line_no); its values win, NULLs included.
+
+    A ranked window rather than a max over a struct: Spark keeps a top-1 per
+    key on the map side, and needs one sort after the shuffle instead of two.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col("source_file").desc(), F.col("line_no").desc())
+    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def merge_latest(spark: SparkSession, table: str, batch: DataFrame, scratch: str) -> DataFrame:
