@@ -489,6 +489,40 @@ def reading_anomalies(spark: SparkSession, data_dir: str, z: float = 4.0) -> Dat
 
 # --------------------------------------------------------- reading lines ---
 
+# DuckDB: line classes and reading fields of meter reading lines.
+_BLANK = r"regexp_full_match(line, '\s*')"
+_OBJECT = "(json_valid(line) AND starts_with(trim(line), '{'))"
+_NUM = (r"CASE WHEN regexp_full_match(json_extract_string(line, '{p}'), "
+        r"'\s*-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*') "
+        "THEN TRY_CAST(trim(json_extract_string(line, '{p}')) AS DOUBLE) END")
+_INT = (r"CASE WHEN regexp_full_match(json_extract_string(line, '{p}'), '\s*-?[0-9]+\s*') "
+        "THEN TRY_CAST(trim(json_extract_string(line, '{p}')) AS BIGINT) END")
+
+
+def _struct(parent: str, fields) -> str:
+    inner = ", ".join(f"{f} := {_NUM.format(p=f'$.{parent}.{f}')}" for f in fields)
+    return f"CASE WHEN json_type(line, '$.{parent}') = 'OBJECT' THEN struct_pack({inner}) END"
+
+
+METER_LINES_GOOD_SQL = f"""
+SELECT source_file, line_no, {_INT.format(p='$.meter_id')} AS meter_id, {_NUM.format(p='$.Voltage')} AS Voltage,
+       {_struct('global', ('active_power', 'intensity', 'reactive_power'))} AS "global",
+       {_struct('submetering', ('submeter_1', 'submeter_2', 'submeter_3'))} AS submetering,
+       {_INT.format(p='$.time')} AS time
+FROM meter_lines WHERE NOT {_BLANK} AND {_OBJECT}
+"""
+QUARANTINE_LINES_SQL = f"SELECT source_file, line_no, line FROM meter_lines WHERE NOT {_BLANK} AND NOT {_OBJECT}"
+READINGS_UPSERT_SQL = f"""
+SELECT meter_id, time, Voltage AS voltage, "global".active_power AS global_active_power,
+       "global".intensity AS global_intensity, "global".reactive_power AS global_reactive_power,
+       submetering.submeter_1 AS sub_metering_1, submetering.submeter_2 AS sub_metering_2,
+       submetering.submeter_3 AS sub_metering_3, source_file, line_no
+FROM (SELECT *, row_number() OVER (PARTITION BY meter_id, time ORDER BY source_file DESC, line_no DESC) AS rn
+      FROM ({METER_LINES_GOOD_SQL}) WHERE meter_id IS NOT NULL AND time IS NOT NULL)
+WHERE rn = 1
+"""
+
+
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meter reading lines that are not one complete JSON object, with their raw text."""
     _, bad = split_meter_lines(read_table(spark, data_dir, "meter_lines"))
