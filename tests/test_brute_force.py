@@ -14,6 +14,7 @@ def _requests(spark, rows):
 
 
 def _made_up_requests(seed=11, n=600):
+    """Made-up requests: a hot host with most rows, repeated seconds, NULL urls and one NULL time."""
     rng = random.Random(seed)
     rows = []
     for _ in range(n):
@@ -120,6 +121,7 @@ def test_upsert_is_order_free_and_latest_wins(spark):
     schema = ("meter_id bigint, time bigint, voltage double, global_active_power double, global_intensity double, "
               "global_reactive_power double, sub_metering_1 double, sub_metering_2 double, sub_metering_3 double, "
               "source_file string, line_no bigint")
+    # Made-up curated readings: one minute delivered three times (a NULL-laden later line wins).
     rows = [
         (1, 60, 230.0, 1.0, 4.0, 0.1, 0.0, 0.0, 1.0, "gw/a", 1),
         (1, 60, None, 2.0, None, None, None, None, None, "gw/b", 7),
