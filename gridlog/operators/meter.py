@@ -215,6 +215,25 @@ def voltage_excursions(flat: DataFrame, low: float = 216.0, high: float = 253.0)
     ).drop("run")
 
 
+def voltage_quality(flat: DataFrame, low: float = 216.0, high: float = 253.0) -> DataFrame:
+    """Per meter and UTC date: readings with a voltage, how many fell below, inside and above
+    [low, high], the share inside, and the extremes."""
+    v = F.col("voltage")
+    return (
+        flat.where(v.isNotNull())
+        .groupBy("meter_id", utc_date("time").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("measured"),
+            F.count_if(v < low).alias("below"),
+            F.count_if((v >= low) & (v <= high)).alias("within"),
+            F.count_if(v > high).alias("above"),
+            F.min(v).alias("min_voltage"),
+            F.max(v).alias("max_voltage"),
+        )
+        .withColumn("within_share", F.col("within") / F.col("measured"))
+    )
+
+
 def gap_fill(flat: DataFrame) -> DataFrame:
     """Complete minute series per meter with active power interpolated linearly.
 

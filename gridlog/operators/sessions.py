@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlog.functions import epoch_to_timestamp, floor_epoch
+from gridlog.functions import epoch_to_timestamp, floor_epoch, utc_date
 from gridlog.session import checkpoint_dir
 
 SESSION_GAP_SECONDS = 1800
@@ -63,6 +63,24 @@ def host_sessions(req: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     )
 
 
+def daily_visits(visits: DataFrame) -> DataFrame:
+    """Per UTC date of the visit start: visits, requests, single-request visits and mean visit length.
+
+    Input is the output of ``host_sessions``.
+    """
+    start, end = F.unix_seconds("session_start"), F.unix_seconds("session_end")
+    return (
+        visits.groupBy(utc_date(start).alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("visits"),
+            F.sum("requests").cast("bigint").alias("requests"),
+            F.count_if(F.col("requests") == 1).alias("single_request_visits"),
+            F.avg(end - start).alias("avg_seconds"),
+        )
+        .withColumn("single_request_share", F.col("single_request_visits") / F.col("visits"))
+    )
+
+
 def url_transitions(req: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Counts of consecutive (from_url, to_url) pairs within a host's visits.
 

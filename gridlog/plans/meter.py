@@ -349,6 +349,22 @@ FROM g WHERE out GROUP BY meter_id, run
 """
 
 
+def voltage_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily voltage quality per meter: readings below, within and above 216-253 V."""
+    return ops.voltage_quality(_settled(spark, data_dir))
+
+
+VOLTAGE_QUALITY_SQL = f"""
+SELECT meter_id, {_DATE.format(e='time')} AS date, count(*) AS measured,
+       count(*) FILTER (WHERE voltage < 216) AS below,
+       count(*) FILTER (WHERE voltage >= 216 AND voltage <= 253) AS within,
+       count(*) FILTER (WHERE voltage > 253) AS above,
+       min(voltage) AS min_voltage, max(voltage) AS max_voltage,
+       count(*) FILTER (WHERE voltage >= 216 AND voltage <= 253) / count(*) AS within_share
+FROM ({_SETTLED}) WHERE voltage IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A complete minute series per meter with active power interpolated across gaps."""
     return ops.gap_fill(_settled(spark, data_dir))

@@ -334,6 +334,21 @@ FROM r JOIN n USING (host, epoch) GROUP BY host, sid
 """
 
 
+def daily_visits(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
+    """Visits per UTC day (by visit start): count, requests, single-request visits and mean length."""
+    return sessions.daily_visits(sessions.host_sessions(_req(spark, data_dir), gap))
+
+
+DAILY_VISITS_SQL = f"""
+WITH v AS ({HOST_SESSIONS_SQL})
+SELECT CAST(session_start AS DATE) AS date, count(*) AS visits, sum(requests)::BIGINT AS requests,
+       count(*) FILTER (WHERE requests = 1) AS single_request_visits,
+       avg(epoch(session_end) - epoch(session_start)) AS avg_seconds,
+       count(*) FILTER (WHERE requests = 1) / count(*) AS single_request_share
+FROM v GROUP BY 1
+"""
+
+
 def url_transitions(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
     """Counts of consecutive URL pairs within visits, for navigation analysis."""
     return sessions.url_transitions(_req(spark, data_dir), gap)

@@ -65,6 +65,8 @@ CASES = [
     (meter.rolling_hour_mean, meter.ROLLING_HOUR_MEAN_SQL),
     (meter.voltage_excursions, meter.VOLTAGE_EXCURSIONS_SQL),
     (meter.top_consumers, meter.TOP_CONSUMERS_SQL),
+    (meter.voltage_quality, meter.VOLTAGE_QUALITY_SQL),
+    (weblog.daily_visits, weblog.DAILY_VISITS_SQL),
     (meter.quarantine_lines, meter.QUARANTINE_LINES_SQL),
     (meter.readings_upsert, meter.READINGS_UPSERT_SQL),
 ]
