@@ -175,7 +175,14 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str
 
 def export_dataset(df: DataFrame, uri: str, fmt: str = "parquet",
                    partition_by: Sequence[str] | None = None, options: Mapping[str, str] | None = None) -> None:
-    """Writes a part-file dataset with a commit marker to a storage URI, replacing earlier output."""
+    """Writes a part-file dataset with a commit marker to a storage URI, replacing earlier output.
+
+    With ``partition_by``, rows are first rebalanced on those columns, so each
+    partition folder gets a few files of the advisory size instead of one
+    small file from every task (adaptive execution splits a heavy partition).
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite").format(fmt).options(**dict(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
