@@ -42,7 +42,8 @@ def merge_partitions(spark: SparkSession, table: str, batch: DataFrame,
         touched = batch.select(PARTITION).distinct()
         current = spark.read.schema(batch.schema).parquet(table).join(touched, PARTITION, "left_semi")
         combined = current.unionByName(batch)
-    merged = combine(combined)
+    # Rebalanced on the day so each rewritten day holds a few full-size files, not one per task.
+    merged = combine(combined).hint("rebalance", PARTITION)
     merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(scratch)
     (spark.read.schema(merged.schema).parquet(scratch)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table))
