@@ -73,9 +73,9 @@ def ingest_meter_json(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Reads a folder of JSON-lines reading files into nested rows, quarantining bad lines.
 
     Every line is classified and parsed once; readings (with file and line
-    number) and quarantined lines (with their text) are stored as the two
-    partitions of one table under ``out``, checked to add up with the blank
-    lines to the input, and the readings are returned.
+    number), quarantined lines (with their text) and blank lines are stored
+    as the partitions of one table under ``out``, checked to cover every
+    input line exactly once, and the readings are returned.
     """
     good, _ = write_classified_lines(spark, files.read_lines_numbered(spark, folder), out)
     return good

@@ -146,13 +146,16 @@ def split_meter_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_classified_lines(spark, lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Classifies and parses lines once, storing readings and quarantined lines as one table split by ``kind``.
-
-    Returns (readings with source_file and line_no, quarantined lines) as
-    read back; blank lines are counted but not stored. Raises if good, bad
-    and blank lines do not add up to the input.
+    """Classifies and parses numbered lines once, storing them as one table split by ``kind``.
+
+    Readings keep their parsed fields, bad lines their text, and blank lines
+    only their position. Returns (readings with source_file and line_no,
+    quarantined lines) as read back. Every input line is stored exactly
+    once, which is checked on the stored table alone: per file, line numbers
+    must run from 1 to the file's line count without repeats, so the raw
+    input is not read again.
     """
-    kinds = classify_meter_lines(lines).where(F.col("kind") != "blank")
+    kinds = classify_meter_lines(lines)
     r = reading_fields("line")
     table = kinds.select(
         "source_file", "line_no",
@@ -162,11 +165,15 @@ def write_classified_lines(spark, lines: DataFrame, out: str) -> tuple[DataFrame
     )
     table.write.mode("overwrite").partitionBy("kind").parquet(out)
     stored = spark.read.schema(table.schema).parquet(out)
+    gaps = (
+        stored.groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("line_no").alias("distinct"),
+             F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+        .where((F.col("n") != F.col("distinct")) | (F.col("first") != 1) | (F.col("last") != F.col("n")))
+    )
+    if gaps.limit(1).count():
+        raise AssertionError(f"stored lines under {out} do not cover every input line exactly once")
     good = stored.where(F.col("kind") == "good").select(
         "source_file", "line_no", *[F.col(f"r.{c}").alias(c) for c in READING_COLUMNS])
     bad = stored.where(F.col("kind") == "bad").select("source_file", "line_no", "line")
-    blank = lines.where(is_blank("line")).count()
-    total = lines.count()
-    if good.count() + bad.count() + blank != total:
-        raise AssertionError(f"good, bad and blank lines do not add up to the {total} input lines")
     return good, bad

@@ -197,3 +197,17 @@ def test_success_ignores_method_and_top_urls_count_every_status(spark):
                                       "method string, url string, response string, bytes string")
     assert [tuple(r) for r in weblog.success_by_url(weblog.requests(log)).collect()] == [("/form", 1)]
     assert [tuple(r) for r in weblog.top_k(log.select("url"), "url", 10).collect()] == [("/gone", 2), ("/form", 1)]
+
+
+def test_stored_lines_must_cover_every_line_once(spark):
+    from gridlog.session import work_path
+    from gridlog.sources.meter_json import write_classified_lines
+
+    good = '{"meter_id": 1, "time": 60}'
+    complete = spark.createDataFrame([("f", 1, good), ("f", 2, ""), ("f", 3, "{bad")],
+                                     "source_file string, line_no bigint, line string")
+    readings, bad = write_classified_lines(spark, complete, work_path(spark, "lines-ok"))
+    assert readings.count() == 1 and bad.count() == 1
+    gap = spark.createDataFrame([("f", 1, good), ("f", 3, good)], "source_file string, line_no bigint, line string")
+    with pytest.raises(AssertionError, match="exactly once"):
+        write_classified_lines(spark, gap, work_path(spark, "lines-gap"))
