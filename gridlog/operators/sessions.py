@@ -48,11 +48,12 @@ def host_sessions(req: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     exploded = marked.select("host", "epoch", "session_start", "n",
                              F.posexplode_outer("urls").alias("pos", "url"))
     first_of_second = F.col("pos").isNull() | (F.col("pos") == 0)
+    # Distinct URLs per visit by grouping on (visit, url) first, then counting non-NULL URLs per visit.
+    per_url = exploded.groupBy("host", "session_start", "url").agg(
+        F.sum(F.when(first_of_second, F.col("n"))).alias("n"), F.max("epoch").alias("last"))
     return (
-        exploded.groupBy("host", "session_start")
-        .agg(F.max("epoch").alias("session_end"),
-             F.sum(F.when(first_of_second, F.col("n"))).alias("requests"),
-             F.count_distinct("url").alias("distinct_urls"))
+        per_url.groupBy("host", "session_start")
+        .agg(F.max("last").alias("session_end"), F.sum("n").alias("requests"), F.count("url").alias("distinct_urls"))
         .select(
             "host",
             epoch_to_timestamp("session_start").alias("session_start"),
