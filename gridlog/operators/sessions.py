@@ -11,11 +11,10 @@ grouped aggregates, which Spark combines map-side before shuffling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlog.functions import epoch_to_timestamp, floor_epoch, utc_date
-from gridlog.session import checkpoint_dir
 
 SESSION_GAP_SECONDS = 1800
 
@@ -87,48 +86,38 @@ def url_transitions(req: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame
 
     A host's rows are ordered by time, then URL. Consecutive rows in the same
     visit form one transition; repeated rows give transitions to themselves.
-    Computed without ordering raw rows: within one (host, second, url) cell of
-    ``c`` rows there are ``c - 1`` self transitions; within one second the
-    distinct URLs in ascending order follow each other; and the last URL of a
-    second leads to the first URL of the host's next second when that second
-    lies within ``gap``.
+    Computed without ordering raw rows: each (host, second) gathers its
+    distinct URLs with their counts into a sorted array (bounded by what one
+    host requests in one second). From that array come the repeats (``c - 1``
+    self transitions per URL) and the pairs of neighbouring URLs; a per-host
+    window over seconds (bounded by the log's time span) links the last URL
+    of a second to the first URL of the next one when the gap is at most
+    ``gap``. One chain: every second emits its transitions, which are summed.
     """
     rows = req.where(F.col("epoch").isNotNull() & F.col("url").isNotNull()).select("host", "epoch", "url")
-    # Three branches read the cells; each would otherwise rescan and re-aggregate the input, so the
-    # cells are written once to the shared checkpoint folder (which also cuts the lineage).
-    checkpoint_dir(req.sparkSession)
-    cells = rows.groupBy("host", "epoch", "url").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
-
-    repeats = (
-        cells.where(F.col("c") > 1)
-        .select(F.col("url").alias("from_url"), F.col("url").alias("to_url"), (F.col("c") - 1).alias("n"))
+    cells = rows.groupBy("host", "epoch", "url").agg(F.count(F.lit(1)).alias("c"))
+    seconds = cells.groupBy("host", "epoch").agg(F.array_sort(F.collect_list(F.struct("url", "c"))).alias("cells"))
+    by_time = Window.partitionBy("host").orderBy("epoch")
+    linked = seconds.select(
+        "cells",
+        F.lag(F.element_at("cells", -1).getField("url")).over(by_time).alias("prev_last"),
+        (F.col("epoch") - F.lag("epoch").over(by_time)).alias("step"),
     )
 
-    in_second = Window.partitionBy("host", "epoch").orderBy("url")
-    within = (
-        cells.select("url", F.lead("url").over(in_second).alias("next_url"))
-        .where(F.col("next_url").isNotNull())
-        .select(F.col("url").alias("from_url"), F.col("next_url").alias("to_url"), F.lit(1).cast("bigint").alias("n"))
-    )
+    def move(a: Column, b: Column, n: Column) -> Column:
+        return F.struct(a.alias("from_url"), b.alias("to_url"), n.cast("bigint").alias("n"))
 
-    seconds = cells.groupBy("host", "epoch").agg(F.min("url").alias("first_url"), F.max("url").alias("last_url"))
-    by_time = Window.partitionBy("host").orderBy("epoch")
+    repeats = F.transform(F.filter("cells", lambda x: x["c"] > 1), lambda x: move(x["url"], x["url"], x["c"] - 1))
+    within = F.zip_with(F.slice("cells", 1, F.size("cells") - 1), F.slice("cells", 2, F.size("cells")),
+                        lambda a, b: move(a["url"], b["url"], F.lit(1)))
     across = (
-        seconds.select(
-            "epoch", "first_url",
-            F.lag("epoch").over(by_time).alias("prev_epoch"),
-            F.lag("last_url").over(by_time).alias("prev_last"),
-        )
-        .where(F.col("prev_epoch").isNotNull() & (F.col("epoch") - F.col("prev_epoch") <= gap))
-        .select(F.col("prev_last").alias("from_url"), F.col("first_url").alias("to_url"),
-                F.lit(1).cast("bigint").alias("n"))
-    )
-
-    return (
-        repeats.unionByName(within).unionByName(across)
-        .groupBy("from_url", "to_url")
-        .agg(F.sum("n").cast("bigint").alias("transitions"))
+        F.when(F.col("step") <= gap,
+               F.array(move(F.col("prev_last"), F.element_at("cells", 1).getField("url"), F.lit(1))))
+        .otherwise(F.array().cast("array<struct<from_url:string,to_url:string,n:bigint>>"))
     )
+    moves = linked.select(F.explode(F.concat(repeats, within, across)).alias("m"))
+    return moves.groupBy(F.col("m.from_url").alias("from_url"), F.col("m.to_url").alias("to_url")).agg(
+        F.sum("m.n").cast("bigint").alias("transitions"))
 
 
 # Request methods a browser sends for pages and forms; anything else counts as tooling.
