@@ -148,10 +148,6 @@ def local_wall_time(epoch: str | Column, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), epoch_to_ntz(epoch))
 
 
-def timestamp_to_epoch(ts: str | Column) -> Column:
-    return F.unix_seconds(col(ts))
-
-
 # ---------------------------------------------------------------- energy ---
 
 def unmetered_wh(active_power_kw: str | Column, sub1: str | Column, sub2: str | Column,
