@@ -125,22 +125,34 @@ def utc_datetime_text(epoch: str | Column) -> Column:
 
 
 def epoch_to_ntz(epoch: str | Column) -> Column:
-    """The UTC wall-clock time of an epoch second as TIMESTAMP_NTZ."""
+    """The UTC wall-clock time of an epoch second as TIMESTAMP_NTZ, built from calendar parts."""
     e = col(epoch)
-    return F.when(
-        in_timestamp_range(e),
-        F.timestamp_add("SECOND", e, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
+    d = utc_date(e)
+    sod = F.pmod(e, F.lit(SECONDS_PER_DAY))
+    return F.make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d),
+        (sod / SECONDS_PER_HOUR).cast("int"),
+        (F.pmod(sod, F.lit(SECONDS_PER_HOUR)) / SECONDS_PER_MINUTE).cast("int"),
+        F.pmod(sod, F.lit(SECONDS_PER_MINUTE)).cast("int"),
     )
 
 
 def ntz_to_epoch(ntz: str | Column) -> Column:
-    """Epoch seconds of a UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(ntz))
+    """Epoch seconds of a UTC wall-clock TIMESTAMP_NTZ, from its date and time of day."""
+    t = col(ntz)
+    return (F.unix_date(F.to_date(t)).cast("bigint") * SECONDS_PER_DAY
+            + F.hour(t) * SECONDS_PER_HOUR + F.minute(t) * SECONDS_PER_MINUTE + F.second(t))
 
 
 def text_to_epoch(text: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Reads date-time text as UTC wall-clock time and returns epoch seconds; NULL if unparsable."""
-    return ntz_to_epoch(F.try_to_timestamp(col(text), F.lit(fmt)).cast("timestamp_ntz"))
+    """Reads date-time text as UTC wall-clock time and returns epoch seconds; NULL if unparsable.
+
+    The text is parsed straight to TIMESTAMP_NTZ, so a wall time that falls in
+    a daylight-saving gap of the session zone is not shifted; the tolerant
+    parse only guards against text that does not fit the format.
+    """
+    t, f = col(text), F.lit(fmt)
+    return ntz_to_epoch(F.when(F.try_to_timestamp(t, f).isNotNull(), F.to_timestamp_ntz(t, f)))
 
 
 def local_wall_time(epoch: str | Column, zone: str) -> Column:

@@ -47,6 +47,14 @@ def test_calendar_fields_do_not_follow_session_zone(spark):
         df = spark.createDataFrame([(1704196800,)], "t bigint")
         r = df.select(utc_date("t"), utc_hour("t"), utc_datetime_text("t")).first()
         assert r[0] == datetime.date(2024, 1, 2) and r[1] == 12 and r[2] == "2024-01-02 12:00:00"
+        # 2024-03-10 02:30:00 as UTC text is a wall time that does not exist in New York.
+        gap = spark.createDataFrame([(1710037800,), (None,)], "t bigint")
+        back = [r[0] for r in gap.select(text_to_epoch(utc_datetime_text("t"))).collect()]
+        assert back == [1710037800, None]
+        bad = spark.createDataFrame([("2024-02-31 02:30:00",), ("junk",)], "s string")
+        assert [r[0] for r in bad.select(text_to_epoch("s")).collect()] == [None, None]
+        wall = gap.select(F.hour(local_wall_time("t", "Europe/Berlin")), F.hour(local_wall_time("t", "UTC"))).first()
+        assert tuple(wall) == (3, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
 
