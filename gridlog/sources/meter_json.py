@@ -115,19 +115,23 @@ def _needs_strict_check(line: Column) -> Column:
 def classify_meter_lines(lines: DataFrame) -> DataFrame:
     """Adds ``kind``: 'blank', 'good' (exactly one complete JSON object) or 'bad'.
 
-    Nearly every line is decided JVM-side; only lines the JVM test accepts
-    but that contain a control character, a single quote or a bracket go
-    through the strict Python check, in a separate branch so that Python
-    sees just those lines.
+    Nearly every line is decided JVM-side. The strict Python check receives
+    a line only when the JVM test accepted it but it contains a control
+    character, a single quote or a bracket; every other row passes NULL,
+    which the check dismisses at once. One pass over the input.
     """
     line = F.col("line")
-    marked = lines.withColumn("_blank", is_blank("line")).withColumn("_jvm", jvm_json_object("line"))
-    doubtful = ~F.col("_blank") & F.col("_jvm") & _needs_strict_check(line)
-    settled = marked.where(~doubtful).withColumn(
-        "kind", F.when(F.col("_blank"), F.lit("blank")).when(F.col("_jvm"), F.lit("good")).otherwise(F.lit("bad")))
-    checked = marked.where(doubtful).withColumn(
-        "kind", F.when(is_json_object("line"), F.lit("good")).otherwise(F.lit("bad")))
-    return settled.unionByName(checked).drop("_blank", "_jvm")
+    blank = is_blank("line")
+    jvm = jvm_json_object("line")
+    doubtful = ~blank & jvm & _needs_strict_check(line)
+    strict = is_json_object(F.when(doubtful, line))
+    kind = (
+        F.when(blank, F.lit("blank"))
+        .when(doubtful, F.when(strict, F.lit("good")).otherwise(F.lit("bad")))
+        .when(jvm, F.lit("good"))
+        .otherwise(F.lit("bad"))
+    )
+    return lines.withColumn("kind", kind)
 
 
 def split_meter_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
