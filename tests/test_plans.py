@@ -43,3 +43,21 @@ def test_rebalance_only_for_under_split_scans(spark):
     df = read_table(spark, copy, "access_log")
     assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert "RoundRobinPartitioning" not in _plan(df)
+
+
+def test_reports_stay_in_the_jvm(spark):
+    log = read_table(spark, data_dir("sf0.001"), "access_log")
+    req = weblog.requests(log)
+    for df in (weblog.success_by_hour(req), weblog.daily_traffic(req), weblog.path_rollup(req)):
+        df.collect()
+        plan = _plan(df)
+        assert "EvalPython" not in plan
+        assert "isFinalPlan=true" in plan and "*(" in plan
+
+
+def test_json_line_classification_reads_its_input_once(spark):
+    from gridlog.sources.meter_json import classify_meter_lines
+
+    lines = read_table(spark, data_dir("sf0.001"), "meter_lines", rebalance=False)
+    plan = _plan(classify_meter_lines(lines))
+    assert plan.count("FileScan") == 1
