@@ -83,3 +83,20 @@ def test_forecast_is_no_worse_than_hour_of_day_mean(spark, scale):
         ours = sum(abs(p - a) for _, p, a in rows if p is not None)
         baseline = sum(abs(base[(h % 86400) // 3600] - a) for h, _, a in rows if (h % 86400) // 3600 in base)
         assert ours <= baseline + 1e-9
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_hourly_success_counts_add_up_and_flatten_keeps_rows(spark, scale):
+    from pyspark.sql import functions as F
+
+    from gridlog.functions import is_success
+    from gridlog.operators import flatten
+    from gridlog.operators import weblog as ops
+    from gridlog.session import read_table
+
+    folder = data_dir(scale)
+    req = ops.requests(read_table(spark, folder, "access_log"))
+    total = ops.success_by_hour(req).agg(F.sum("count")).first()[0]
+    assert total == req.where(is_success("response")).count()
+    readings = read_table(spark, folder, "meter_readings")
+    assert flatten.flatten_meter(readings).count() == readings.count()
