@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text accepted as an integer: optional sign, then ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 # First and last second that a Spark timestamp can hold (years 1 to 9999, UTC).
 MIN_EPOCH = -62135596800
@@ -81,9 +81,9 @@ def epoch_to_timestamp(epoch: str | Column) -> Column:
 
 
 def floor_epoch(epoch: str | Column, seconds: int) -> Column:
-    """Epoch truncated down to a multiple of ``seconds`` (works for negatives)."""
+    """Epoch truncated down to a multiple of ``seconds`` (works for negatives); NULL below the 64-bit range."""
     e = col(epoch)
-    return e - F.pmod(e, F.lit(seconds))
+    return F.try_subtract(e, F.pmod(e, F.lit(seconds)))
 
 
 def utc_date(epoch: str | Column) -> Column:
@@ -94,9 +94,8 @@ def utc_date(epoch: str | Column) -> Column:
 
 
 def utc_hour(epoch: str | Column) -> Column:
-    """UTC hour of day 0-23 of an epoch second."""
-    e = col(epoch)
-    return F.when(in_timestamp_range(e), (F.pmod(e, F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR).cast("int"))
+    """UTC hour of day 0-23 of an epoch second, whatever its year."""
+    return (F.pmod(col(epoch), F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR).cast("int")
 
 
 def utc_date_text(epoch: str | Column) -> Column:
@@ -108,15 +107,10 @@ def utc_time_text(epoch: str | Column) -> Column:
     """'HH:mm:ss' (24-hour clock, zero-padded) of an epoch second in UTC."""
     e = col(epoch)
     sod = F.pmod(e, F.lit(SECONDS_PER_DAY))
-    return F.when(
-        in_timestamp_range(e),
-        F.format_string(
-            "%02d:%02d:%02d",
-            (sod / SECONDS_PER_HOUR).cast("int"),
-            (F.pmod(sod, F.lit(SECONDS_PER_HOUR)) / SECONDS_PER_MINUTE).cast("int"),
-            F.pmod(sod, F.lit(SECONDS_PER_MINUTE)).cast("int"),
-        ),
-    )
+    parts = (sod / SECONDS_PER_HOUR, F.pmod(sod, F.lit(SECONDS_PER_HOUR)) / SECONDS_PER_MINUTE,
+             F.pmod(sod, F.lit(SECONDS_PER_MINUTE)))
+    hour, minute, second = (F.lpad(p.cast("int").cast("string"), 2, "0") for p in parts)
+    return F.when(in_timestamp_range(e), F.concat(hour, F.lit(":"), minute, F.lit(":"), second))
 
 
 def utc_datetime_text(epoch: str | Column) -> Column:

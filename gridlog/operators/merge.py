@@ -3,9 +3,8 @@
 Tables are Parquet folders partitioned by UTC day of the row's time, and a
 key's day is a function of the key, so a key never spans partitions. A
 merge rewrites only the days the batch touches: it reads those partitions
-(a semi-join on the batch's days, which Spark turns into partition pruning),
-combines them with the batch by one grouped aggregate into a scratch
-folder, and swaps them in with a dynamic partition overwrite. The aggregate
+(the batch's days become literals in a partition filter), combines them with
+the batch by one grouped aggregate into a pending folder, and swaps them in with a dynamic partition overwrite. The aggregate
 is order-free: the winner per key is decided by data (file name and line
 number, or the smallest file name), never by the order batches arrive in,
 so merging the same batch twice or batches out of order gives the same table.
@@ -29,27 +28,40 @@ def day_partition(epoch: Column) -> Column:
     return F.coalesce(F.date_format(utc_date(epoch), "yyyy-MM-dd"), F.lit("none"))
 
 
+def in_days(batch: DataFrame) -> Column:
+    """Condition on the ``day`` column for the days of ``batch``, as literals that prune the table's partitions."""
+    return F.col(PARTITION).isin([r[0] for r in batch.select(PARTITION).distinct().collect()])
+
+
+def _swap_in(spark: SparkSession, pending: str, table: str, schema) -> None:
+    """Replaces the days held by ``pending`` in ``table``; doing it again changes nothing."""
+    (spark.read.schema(schema).parquet(pending)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table))
+
+
 def merge_partitions(spark: SparkSession, table: str, batch: DataFrame,
-                     combine: Callable[[DataFrame], DataFrame], scratch: str) -> DataFrame:
+                     combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Merges ``batch`` (carrying the ``day`` column) into ``table``, rewriting only touched days.
 
-    ``scratch`` must be a new folder; it holds the merged days until they are
-    swapped in and is removed afterwards. Returns the whole table as read
-    back, without the partition column.
+    The merged days are first written in full to ``<table>.pending`` and then
+    swapped in. If a run stops in between, the next merge finds the complete
+    pending days and swaps them in before it reads the table, so no row is
+    lost. Returns the whole table as read back, without the partition column.
     """
+    pending = f"{table.rstrip('/')}.pending"
+    if path_exists(spark, f"{pending}/_SUCCESS"):
+        _swap_in(spark, pending, table, batch.schema)
     combined = batch
     if path_exists(spark, table):
-        touched = batch.select(PARTITION).distinct()
-        current = spark.read.schema(batch.schema).parquet(table).join(touched, PARTITION, "left_semi")
-        combined = current.unionByName(batch)
+        combined = spark.read.schema(batch.schema).parquet(table).where(in_days(batch)).unionByName(batch)
     # Rebalanced on the day so each rewritten day holds a few full-size files, not one per task.
-    merged = combine(combined).hint("rebalance", PARTITION)
-    merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(scratch)
-    (spark.read.schema(merged.schema).parquet(scratch)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table))
-    remove_own_folder(spark, scratch)
+    merged = combine(combined).select(*batch.columns).hint("rebalance", PARTITION)
+    merged.write.mode("overwrite").partitionBy(PARTITION).parquet(pending)
+    _swap_in(spark, pending, table, merged.schema)
+    remove_own_folder(spark, pending)
     return spark.read.schema(merged.schema).parquet(table).drop(PARTITION)
 
+
 # Curated meter columns, in order.
 UPSERT_COLUMNS = ("meter_id", "time", "voltage", "global_active_power", "global_intensity",
                   "global_reactive_power", "sub_metering_1", "sub_metering_2", "sub_metering_3",
@@ -81,15 +93,14 @@ def latest_per_key(rows: DataFrame, keys=("meter_id", "time")) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def merge_latest(spark: SparkSession, table: str, batch: DataFrame, scratch: str) -> DataFrame:
+def merge_latest(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Upserts curated meter rows into ``table``: per (meter_id, time) the latest delivery wins."""
     rows = batch.select(*UPSERT_COLUMNS).withColumn(PARTITION, day_partition(F.col("time")))
-    merged = merge_partitions(spark, table, rows, lambda df: latest_per_key(df, ("meter_id", "time", PARTITION)),
-                              scratch)
+    merged = merge_partitions(spark, table, rows, lambda df: latest_per_key(df, ("meter_id", "time", PARTITION)))
     return merged.select(*UPSERT_COLUMNS)
 
 
-def merge_archive(spark: SparkSession, table: str, batch: DataFrame, keys, scratch: str) -> DataFrame:
+def merge_archive(spark: SparkSession, table: str, batch: DataFrame, keys) -> DataFrame:
     """Adds ``batch``'s requests to the archive ``table``: one row per distinct key (NULL equal to NULL).
 
     A key's ``source_file`` is the smallest file name that delivered it.
@@ -99,5 +110,5 @@ def merge_archive(spark: SparkSession, table: str, batch: DataFrame, keys, scrat
     def combine(df: DataFrame) -> DataFrame:
         return df.groupBy(*keys, PARTITION).agg(F.min("source_file").alias("source_file"))
 
-    merged = merge_partitions(spark, table, rows, combine, scratch)
+    merged = merge_partitions(spark, table, rows, combine)
     return merged.select("source_file", *keys)

@@ -2,10 +2,9 @@
 
 A few proxy or crawler hosts can hold a large share of all requests, so no
 step here orders a host's raw rows in one window partition. Rows are first
-combined per (host, second) with a partial aggregate (their count and the
-set of URLs requested in that second); the per-host window then runs over
-distinct seconds, whose number is bounded by the time span of the log
-rather than by its volume. Per-visit counts and distinct URLs are plain
+combined per (host, second, URL) with a partial aggregate; the per-host window
+then runs over distinct seconds without their URL lists, so its size is bounded
+by the time span of the log rather than by its volume. Per-visit counts and distinct URLs are plain
 grouped aggregates, which Spark combines map-side before shuffling.
 """
 
@@ -36,20 +35,11 @@ def host_sessions(req: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     time are left out. Output: host, session_start, session_end, requests,
     distinct_urls (non-NULL URLs).
     """
-    per_second = (
-        req.where(F.col("epoch").isNotNull())
-        .groupBy("host", "epoch")
-        .agg(F.count(F.lit(1)).alias("n"), F.collect_set("url").alias("urls"))
-    )
-    marked = _mark_sessions(per_second, gap)
-    # One row per (second, url); a second whose URLs are all NULL keeps one row with a NULL url,
-    # and only the first row of each second carries its request count.
-    exploded = marked.select("host", "epoch", "session_start", "n",
-                             F.posexplode_outer("urls").alias("pos", "url"))
-    first_of_second = F.col("pos").isNull() | (F.col("pos") == 0)
-    # Distinct URLs per visit by grouping on (visit, url) first, then counting non-NULL URLs per visit.
-    per_url = exploded.groupBy("host", "session_start", "url").agg(
-        F.sum(F.when(first_of_second, F.col("n"))).alias("n"), F.max("epoch").alias("last"))
+    cells = req.where(F.col("epoch").isNotNull()).groupBy("host", "epoch", "url").agg(F.count(F.lit(1)).alias("n"))
+    # The per-host window sees seconds only; URLs join their visit afterwards.
+    marked = _mark_sessions(cells.select("host", "epoch").distinct(), gap)
+    per_url = cells.join(marked, ["host", "epoch"]).groupBy("host", "session_start", "url").agg(
+        F.sum("n").alias("n"), F.max("epoch").alias("last"))
     return (
         per_url.groupBy("host", "session_start")
         .agg(F.max("last").alias("session_end"), F.sum("n").alias("requests"), F.count("url").alias("distinct_urls"))
@@ -88,34 +78,28 @@ def url_transitions(req: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame
     visit form one transition; repeated rows give transitions to themselves.
     Computed without ordering raw rows: each (host, second) gathers its
     distinct URLs with their counts into a sorted array (bounded by what one
-    host requests in one second). From that array come the repeats (``c - 1``
-    self transitions per URL) and the pairs of neighbouring URLs; a per-host
-    window over seconds (bounded by the log's time span) links the last URL
-    of a second to the first URL of the next one when the gap is at most
-    ``gap``. One chain: every second emits its transitions, which are summed.
+    host requests in one second), which gives the repeats (``c - 1`` self
+    transitions per URL) and the pairs of neighbouring URLs. The per-host
+    window over seconds carries only the first and last URL of each; it
+    links the last one to the next second's first when the gap is at most
+    ``gap``.
     """
     rows = req.where(F.col("epoch").isNotNull() & F.col("url").isNotNull()).select("host", "epoch", "url")
     cells = rows.groupBy("host", "epoch", "url").agg(F.count(F.lit(1)).alias("c"))
     seconds = cells.groupBy("host", "epoch").agg(F.array_sort(F.collect_list(F.struct("url", "c"))).alias("cells"))
-    by_time = Window.partitionBy("host").orderBy("epoch")
-    linked = seconds.select(
-        "cells",
-        F.lag(F.element_at("cells", -1).getField("url")).over(by_time).alias("prev_last"),
-        (F.col("epoch") - F.lag("epoch").over(by_time)).alias("step"),
-    )
 
     def move(a: Column, b: Column, n: Column) -> Column:
         return F.struct(a.alias("from_url"), b.alias("to_url"), n.cast("bigint").alias("n"))
 
     repeats = F.transform(F.filter("cells", lambda x: x["c"] > 1), lambda x: move(x["url"], x["url"], x["c"] - 1))
-    within = F.zip_with(F.slice("cells", 1, F.size("cells") - 1), F.slice("cells", 2, F.size("cells")),
-                        lambda a, b: move(a["url"], b["url"], F.lit(1)))
-    across = (
-        F.when(F.col("step") <= gap,
-               F.array(move(F.col("prev_last"), F.element_at("cells", 1).getField("url"), F.lit(1))))
-        .otherwise(F.array().cast("array<struct<from_url:string,to_url:string,n:bigint>>"))
-    )
-    moves = linked.select(F.explode(F.concat(repeats, within, across)).alias("m"))
+    neighbours = F.zip_with(F.slice("cells", 1, F.size("cells") - 1), F.slice("cells", 2, F.size("cells")),
+                            lambda a, b: move(a["url"], b["url"], F.lit(1)))
+    within = seconds.select(F.explode(F.concat(repeats, neighbours)).alias("m"))
+    by_time = Window.partitionBy("host").orderBy("epoch")
+    ends = cells.groupBy("host", "epoch").agg(F.min("url").alias("first"), F.max("url").alias("last"))
+    across = ends.select("first", F.lag("last").over(by_time).alias("before"),
+                         (F.col("epoch") - F.lag("epoch").over(by_time)).alias("step")).where(F.col("step") <= gap)
+    moves = within.unionByName(across.select(move(F.col("before"), F.col("first"), F.lit(1)).alias("m")))
     return moves.groupBy(F.col("m.from_url").alias("from_url"), F.col("m.to_url").alias("to_url")).agg(
         F.sum("m.n").cast("bigint").alias("transitions"))
 
@@ -164,22 +148,29 @@ def host_behaviour(req: DataFrame) -> DataFrame:
     )
 
 
-def classify_hosts(features: DataFrame, burst: int = 60, min_requests: int = 100,
-                   spread: float = 0.9, assets: float = 0.1, other_methods: float = 0.5) -> DataFrame:
+def classify_hosts(features: DataFrame, burst: int = 60, min_requests: int = 100, spread: float = 0.9,
+                   assets: float = 0.1, below: float = 0.5, sure: float = 4.0, other_methods: float = 0.5) -> DataFrame:
     """Labels each host automated or human from its behaviour features, with the rule that fired.
 
     Rules, first match wins: asked for robots.txt; more than ``burst`` requests
     in one minute; at least ``min_requests`` requests nearly all to different
-    URLs (``spread``) with almost no page assets (``assets``); mostly
+    URLs (``spread``) with almost no page assets (``assets``); far fewer page assets than other hosts fetch (less than
+    ``below`` times the median host's share, and ``sure`` standard errors
+    under it, so a host of few requests is not judged by chance); mostly
     non-browser methods; a crawler-like host name.
     """
+    usual = features.agg(F.percentile_approx("asset_share", 0.5, 10000).alias("usual_assets"))
+    error = F.sqrt(F.col("usual_assets") * (1 - F.col("usual_assets")) / F.col("requests"))
     reason = (
         F.when(F.col("robots_hits") > 0, F.lit("robots"))
         .when(F.col("peak_minute_requests") > burst, F.lit("burst"))
         .when((F.col("requests") >= min_requests)
               & (F.col("distinct_urls") >= F.lit(spread) * F.col("requests"))
               & (F.col("asset_share") < assets), F.lit("crawl"))
+        .when((F.col("asset_share") < below * F.col("usual_assets"))
+              & (F.col("usual_assets") - F.col("asset_share") > sure * error), F.lit("no assets"))
         .when((F.col("requests") >= 10) & (F.col("other_method_share") >= other_methods), F.lit("methods"))
         .when(F.col("host").rlike(r"(crawl|spider|bot)"), F.lit("name"))
     )
-    return features.withColumn("reason", reason).withColumn("automated", F.col("reason").isNotNull())
+    judged = features.join(F.broadcast(usual)).withColumn("reason", reason).drop("usual_assets")  # one row
+    return judged.withColumn("automated", F.col("reason").isNotNull())

@@ -97,6 +97,6 @@ def archive_merge(spark: SparkSession, data_dir: str, archive: str | None = None
     latest = log.where(F.col("source_file") == newest)
     others = log.where(F.col("source_file") != newest)
     current = None
-    for version, batch in enumerate((latest, others, latest)):
-        current = merge_archive(spark, f"{archive}/table", batch, ARCHIVE_KEY, f"{archive}/scratch-{version}")
+    for batch in (latest, others, latest):
+        current = merge_archive(spark, f"{archive}/table", batch, ARCHIVE_KEY)
     return current

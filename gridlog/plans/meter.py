@@ -411,36 +411,30 @@ def power_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- learned reports ---
 
 def daily_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
-    """Groups meter-days by the shape of their 24-hour load curve (k-means on normalised hourly energy).
+    """Groups meter-days by the shape of their 24-hour load curve (k-means on normalised hourly power).
 
-    Each complete meter-day becomes a 24-value vector of its hourly energy
-    divided by the day's total, so clusters reflect when energy is used, not
-    how much. Output: meter_id, date, cluster, day_kwh, peak_hour. With fewer
-    complete meter-days than ``k``, ``k`` shrinks to their number.
+    Each meter-day with readings becomes a vector of its 24 hourly mean
+    powers divided by their sum, so clusters reflect when energy is used,
+    not how much. An hour without readings takes the mean of the day's other
+    hours, and a day without any use is flat; ``hours`` tells how many hours
+    were read. Output: meter_id, date, cluster, day_kwh, peak_hour, hours.
     """
     flat = _settled(spark, data_dir).where(F.col("ap").isNotNull())
     hourly = flat.groupBy("meter_id", utc_date("time").alias("date"), utc_hour("time").alias("hour")).agg(
-        F.sum(minute_energy_kwh("ap")).alias("kwh"))
-    days = (
-        hourly.groupBy("meter_id", "date")
-        .agg(F.count(F.lit(1)).alias("hours"), F.sum("kwh").alias("day_kwh"),
-             F.map_from_entries(F.collect_list(F.struct("hour", "kwh"))).alias("by_hour"))
-        .where((F.col("hours") == 24) & (F.col("day_kwh") > 0))
-    )
-    shape = F.array(*[F.col("by_hour")[h] / F.col("day_kwh") for h in range(24)])
+        F.avg("ap").alias("kw"), F.sum(minute_energy_kwh("ap")).alias("kwh"))
+    days = hourly.groupBy("meter_id", "date").agg(
+        F.count(F.lit(1)).cast("int").alias("hours"), F.sum("kwh").alias("day_kwh"), F.avg("kw").alias("mean_kw"),
+        F.map_from_entries(F.collect_list(F.struct("hour", "kw"))).alias("by_hour"))
+    curve = F.array(*[F.coalesce(F.col("by_hour")[h], F.col("mean_kw")) for h in range(24)])
+    shape = F.transform(curve, lambda kw: F.when(F.col("mean_kw") > 0, kw / (24 * F.col("mean_kw"))).otherwise(F.lit(1 / 24)))
     # KMeans passes over its input many times; the vectors (one per meter-day) are written once.
     checkpoint_dir(spark)
-    vectors = days.select("meter_id", "date", "day_kwh", array_to_vector(shape).alias("features")).checkpoint()
-    k = min(k, vectors.count())
-    if k >= 2:
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
-        scored = model.transform(vectors)
-    else:
-        scored = vectors.withColumn("cluster", F.lit(0))
-    scored = scored.withColumn("shape", vector_to_array("features"))
+    vectors = days.select("meter_id", "date", "day_kwh", "hours", array_to_vector(shape).alias("features")).checkpoint()
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    scored = model.transform(vectors).withColumn("shape", vector_to_array("features"))
     peak = F.array_position(F.col("shape"), F.array_max(F.col("shape"))) - 1
     return scored.select("meter_id", "date", F.col("cluster").cast("int").alias("cluster"), "day_kwh",
-                         peak.cast("int").alias("peak_hour"))
+                         peak.cast("int").alias("peak_hour"), "hours")
 
 
 def load_forecast(spark: SparkSession, data_dir: str, test_hours: int = 48) -> DataFrame:
@@ -459,7 +453,7 @@ def load_forecast(spark: SparkSession, data_dir: str, test_hours: int = 48) -> D
         F.max("time").alias("last_in_hour"))
     checkpoint_dir(spark)
     meter_w = Window.partitionBy("meter_id")
-    hours = hourly.withColumn("end", floor_epoch(F.max("last_in_hour").over(meter_w) + 60, 3600)).withColumn(
+    hours = hourly.withColumn("end", floor_epoch(F.max("last_in_hour").over(meter_w), 3600)).withColumn(
         "start", F.col("end") - test_hours * 3600).checkpoint(eager=True)
     train = hours.where((F.col("h") < F.col("start")) & F.col("kwh").isNotNull())
     by_hour = train.groupBy("meter_id", utc_hour("h").alias("hod")).agg(F.avg("kwh").alias("pred"))
@@ -479,27 +473,36 @@ def load_forecast(spark: SparkSession, data_dir: str, test_hours: int = 48) -> D
     )
 
 
-def reading_anomalies(spark: SparkSession, data_dir: str, z: float = 4.0) -> DataFrame:
+def reading_anomalies(spark: SparkSession, data_dir: str, z: float = 6.0) -> DataFrame:
     """Readings unusual for their meter and hour of day.
 
-    Each meter's history per UTC hour of day gives a median and a median
-    absolute deviation of active power; a reading is flagged when its robust
-    z-score (0.6745 * |x - median| / MAD) exceeds ``z``, or when voltage or
-    intensity read exactly 0 while power is drawn.
+    Each meter's history per UTC hour of day gives the median and the median
+    absolute deviation of active power and of voltage. A reading is flagged
+    when it lies more than ``z`` spreads from the median, or when it reads
+    exactly zero power in an hour where the meter nearly always draws some.
+    A least spread (50 W, 0.2 V) is added, so a spike on a meter that always
+    reads the same stands out and a flicker of its last digit does not.
     """
     flat = _settled(spark, data_dir).where(F.col("ap").isNotNull()).withColumn("hod", utc_hour("time"))
-    # Median and MAD as window aggregates over (meter, hour of day): one chain, no joins back.
+    # Medians and deviations as window aggregates over (meter, hour of day): one chain, no joins back.
     group = Window.partitionBy("meter_id", "hod")
-    with_med = flat.withColumn("med", F.percentile_approx("ap", 0.5, 1000).over(group))
-    dev = with_med.withColumn("absdev", F.abs(F.col("ap") - F.col("med")))
-    scored = dev.withColumn("mad", F.percentile_approx("absdev", 0.5, 1000).over(group)).withColumn(
-        "score", F.when(F.col("mad") > 0, 0.6745 * F.col("absdev") / F.col("mad")))
-    glitch = ((F.col("voltage") == 0) | (F.col("intensity") == 0)) & (F.col("ap") > 0)
-    reason = F.when(glitch, F.lit("zero_reading")).when(F.col("score") > z, F.lit("unusual_power"))
+    middle = lambda c: F.percentile_approx(c, 0.5, 1000).over(group)
+    scored = (
+        flat.withColumns({"med": middle("ap"), "volts": middle("voltage"), "low": F.percentile_approx("ap", 0.05, 1000).over(group)})
+        .withColumns({"off": F.abs(F.col("ap") - F.col("med")), "volts_off": F.abs(F.col("voltage") - F.col("volts"))})
+        .withColumns({"mad": middle("off"), "volts_mad": middle("volts_off")})
+        .withColumns({"score": F.col("off") / (1.4826 * F.col("mad") + 0.05),
+                      "voltage_score": F.col("volts_off") / (1.4826 * F.col("volts_mad") + 0.2)})
+    )
+    reason = (
+        F.when((F.col("ap") == 0) & (F.col("low") > 0), F.lit("zero_reading"))
+        .when(F.col("score") > z, F.lit("unusual_power"))
+        .when(F.col("voltage_score") > z, F.lit("unusual_voltage"))
+    )
     return (
         scored.withColumn("reason", reason).where(F.col("reason").isNotNull())
         .select("meter_id", "time", epoch_to_timestamp("time").alias("at"), F.col("hod").alias("hour"),
-                F.col("ap").alias("active_power"), "med", "mad", "score", "reason")
+                F.col("ap").alias("active_power"), "voltage", "med", "mad", "score", "voltage_score", "reason")
     )
 
 
@@ -563,6 +566,6 @@ def readings_upsert(spark: SparkSession, data_dir: str, target: str | None = Non
     latest_file = rows.where(F.col("source_file") == newest)
     others = rows.where(F.col("source_file") < newest)
     current = None
-    for version, batch in enumerate((latest_file, others, latest_file)):
-        current = merge_latest(spark, f"{target}/curated", batch, f"{target}/scratch-{version}")
+    for batch in (latest_file, others, latest_file):
+        current = merge_latest(spark, f"{target}/curated", batch)
     return current

@@ -370,7 +370,7 @@ def bot_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bernoulli_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 3) -> DataFrame:
     """Spark's seeded 10% row sample of the log (draws depend on how the input is partitioned)."""
-    return sampling.bernoulli_sample(read_table(spark, data_dir, "access_log", rebalance=False), fraction, seed)
+    return sampling.bernoulli_sample(read_table(spark, data_dir, "access_log"), fraction, seed)
 
 
 # ------------------------------------------------------------ url reports ---

@@ -9,27 +9,15 @@ machine-local folder is not visible to other executors and is lost with them.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-def read_table(spark: SparkSession, data_dir: str, name: str, rebalance: bool = True):
-    """Reads one input table stored as ``<data_dir>/<name>.parquet``.
-
-    Parquet scans split only at row-group boundaries, so a table stored as a
-    few large row groups reaches fewer tasks than there are cores. When the
-    scan has fewer partitions than the session's default parallelism, rows
-    are spread round-robin over that many partitions first. A table of many
-    files (the normal case at scale) already has more partitions and is read
-    as it is, with no extra shuffle. ``rebalance=False`` keeps the stored order.
-    """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if rebalance:
-        want = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < want:
-            df = df.repartition(want)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str):
+    """Reads one input table stored as ``<data_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -79,9 +67,10 @@ def list_files(spark: SparkSession, path: str, recursive: bool = True) -> list[t
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """Fully qualified URI of ``path`` (e.g. ``file:/tmp/x``), as Spark reports file paths."""
+    """Fully qualified, URL-encoded URI of ``path`` (e.g. ``file:/tmp/my%20files``), as Spark reports file paths."""
     fs, p = _fs_and_path(spark, path)
-    return p.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+    uri = p.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toUri().toString()
+    return re.sub(r"^(\w+):///", r"\1:/", uri)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

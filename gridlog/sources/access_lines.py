@@ -20,9 +20,9 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 STAMP = r"[0-9]{2}/(?:" + "|".join(MONTHS) + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
 LINE_PATTERN = (
-    r"^(\S+) (\S+) (\S+) \[(" + STAMP + r")\] "
+    r"(?s)\A(\S+) (\S+) (\S+) \[(" + STAMP + r")\] "
     r'"(\S+) (.*?)(?: (HTTP/[0-9]+\.[0-9]+))?" '
-    r"([0-9]{3}) ([0-9]+|-)$"
+    r"([0-9]{3}) ([0-9]+|-)\z"
 )
 STAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from gridlog.session import qualified
 
 def relative_source(spark: SparkSession, folder: str, path: Column | None = None) -> Column:
-    """A file's path relative to ``folder``, from ``_metadata.file_path``."""
+    """A file's path relative to ``folder``, from ``_metadata.file_path``, which is URL-encoded like the root."""
     root = qualified(spark, folder).rstrip("/") + "/"
     p = path if path is not None else F.col("_metadata.file_path")
-    rel = F.when(p.startswith(root), F.substring(p, len(root) + 1, 1 << 30)).otherwise(p)
-    return F.when(rel.contains("%"), F.url_decode(rel)).otherwise(rel)
+    rel = F.when(p.startswith(root), F.substring(p, F.lit(len(root) + 1), F.char_length(p))).otherwise(p)
+    return F.when(rel.contains("%"), F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))).otherwise(rel)
 
 
 def _reader(spark: SparkSession):
@@ -84,7 +84,7 @@ def read_positional(spark: SparkSession, folder: str, sep: str = "\t", quote: st
     ``quote=""`` turns quote handling off; with ``quote='"'`` and
     ``escape='"'`` a doubled quote inside a quoted field reads as one quote.
     """
-    options = {"sep": sep, "quote": quote, "header": False}
+    options = {"sep": sep, "quote": quote, "header": False, "lineSep": "\n"}
     if escape is not None:
         options["escape"] = escape
     df = _reader(spark).options(**options).csv(folder)
@@ -93,7 +93,7 @@ def read_positional(spark: SparkSession, folder: str, sep: str = "\t", quote: st
 
 def read_tsv_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Tab-separated files with a header and quote handling off; all columns text, empty field NULL."""
-    df = _reader(spark).csv(folder, sep="\t", quote="", header=True)
+    df = _reader(spark).csv(folder, sep="\t", quote="", header=True, lineSep="\n")
     return _with_source(spark, folder, df)
 
 
@@ -125,7 +125,7 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     so file contents are never read; markers and hidden files are left out.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select(relative_source(spark, folder, F.col("path")).alias("file_name"),
+    return files.select(relative_source(spark, folder).alias("file_name"),
                         F.col("length").alias("size_bytes"))
 
 

@@ -3,16 +3,12 @@
 Field extraction runs JVM-side with ``from_json`` against a schema whose
 leaves are read as text, so keys may come in any order and a number quoted
 as a string still reads as that number. Spark's JSON reader tolerates text
-after the first object (``{"a":1} junk``), so validity is decided by a
-stricter JVM test, with a small Arrow-batched Python check for the rare
-lines that test cannot settle.
+after the first object (``{"a":1} junk``), so validity is decided by its
+strict parser on the wrapped line.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,36 +24,6 @@ TEXT_SCHEMA = (
 READING_COLUMNS = ("meter_id", "Voltage", "global", "submetering", "time")
 
 
-def _json_object_check():
-    """Builds the Arrow-batched validity check.
-
-    The per-line helper is defined inside this builder so that it travels to
-    the Python workers by value and does not require this package to be
-    installed on every executor.
-    """
-
-    def reject_constant(name: str):
-        raise ValueError(f"not JSON: {name}")
-
-    def is_object(text) -> bool:
-        if text is None:
-            return False
-        try:
-            return isinstance(json.loads(text, parse_constant=reject_constant), dict)
-        except ValueError:
-            return False
-
-    def check(lines: pd.Series) -> pd.Series:
-        return lines.map(is_object).astype(bool)
-
-    return F.pandas_udf(check, T.BooleanType())
-
-
-def is_json_object(line: str | Column) -> Column:
-    """True when the text is exactly one complete JSON object (nothing before or after it)."""
-    return _json_object_check()(F.col(line) if isinstance(line, str) else line)
-
-
 def is_blank(line: str | Column) -> Column:
     """Empty or white space only."""
     c = F.col(line) if isinstance(line, str) else line
@@ -93,44 +59,22 @@ def reading_fields(line: str | Column) -> Column:
     )
 
 
-def jvm_json_object(line: str | Column) -> Column:
-    """JVM-side test that a line is one JSON object: wrapped in brackets it is an array of one value.
+def is_json_object(line: str | Column) -> Column:
+    """Whether a line is one complete JSON object; white space around it does not matter.
 
-    Spark's parser stops after the first value, so text after the object
-    (``{..} junk``, ``{..}{..}``, ``{..}}``) makes the wrapped array invalid
-    or longer than one. It is more lenient than strict JSON in three ways
-    (raw control characters, single-quoted strings, and stray brackets that
-    close the wrapper early), so lines showing any of those are re-checked.
+    The strict parser must accept the line both as the only value of an array
+    and as a member of an object: text after the object, or brackets that
+    would close the wrapper early, fail at least one of the two. An object
+    that repeats a key is not accepted, as its value would be a guess.
     """
-    c = F.col(line) if isinstance(line, str) else line
-    t = F.trim(c)
-    one = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    return F.coalesce(one & t.startswith("{") & t.endswith("}"), F.lit(False))
-
-
-def _needs_strict_check(line: Column) -> Column:
-    return line.rlike("[\\x00-\\x1f'\\[\\]]")
+    t = F.trim(F.col(line) if isinstance(line, str) else line, F.lit(" \t\r\n"))
+    wrapped = [F.concat(F.lit(a), t, F.lit(b)) for a, b in (("[", "]"), ('{"x":', "}"))]
+    return F.coalesce(t.startswith("{"), F.lit(False)) & F.try_parse_json(wrapped[0]).isNotNull() & F.try_parse_json(wrapped[1]).isNotNull()
 
 
 def classify_meter_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``kind``: 'blank', 'good' (exactly one complete JSON object) or 'bad'.
-
-    Nearly every line is decided JVM-side. The strict Python check receives
-    a line only when the JVM test accepted it but it contains a control
-    character, a single quote or a bracket; every other row passes NULL,
-    which the check dismisses at once. One pass over the input.
-    """
-    line = F.col("line")
-    blank = is_blank("line")
-    jvm = jvm_json_object("line")
-    doubtful = ~blank & jvm & _needs_strict_check(line)
-    strict = is_json_object(F.when(doubtful, line))
-    kind = (
-        F.when(blank, F.lit("blank"))
-        .when(doubtful, F.when(strict, F.lit("good")).otherwise(F.lit("bad")))
-        .when(jvm, F.lit("good"))
-        .otherwise(F.lit("bad"))
-    )
+    """Adds ``kind``: 'blank', 'good' (exactly one complete JSON object) or 'bad'."""
+    kind = F.when(is_blank("line"), F.lit("blank")).when(is_json_object("line"), F.lit("good")).otherwise(F.lit("bad"))
     return lines.withColumn("kind", kind)
 
 

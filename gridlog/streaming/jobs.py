@@ -33,7 +33,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridlog.functions import epoch_to_timestamp, floor_epoch, int_text, is_success, utc_date
-from gridlog.operators.merge import PARTITION, day_partition, merge_archive, merge_partitions
+from gridlog.functions.columns import in_timestamp_range
+from gridlog.operators.merge import PARTITION, day_partition, in_days, merge_archive, merge_partitions
 from gridlog.operators.meter import settle
 from gridlog.operators.weblog import LOG_TEXT_COLUMNS, typed_log
 from gridlog.sources.access_lines import split_access_lines
@@ -65,31 +66,36 @@ def run_available(writer: DataStreamWriter) -> None:
 
 # ----------------------------------------------------------------- sources ---
 
-def log_file_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
+def files_per_batch(max_files: int | None) -> dict[str, int]:
+    """Reader options: every file that has arrived goes into one batch unless the caller sets a limit."""
+    return {} if max_files is None else {"maxFilesPerTrigger": max_files}
+
+
+def log_file_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Converted log files (tab-separated, header, quoting off) as they arrive, with ``source_file``."""
     raw = (
         spark.readStream.schema(LOG_TEXT_SCHEMA).option("recursiveFileLookup", "true")
         .option("header", "true").option("sep", "\t").option("quote", "")
-        .option("maxFilesPerTrigger", max_files)
+        .option("lineSep", "\n").options(**files_per_batch(max_files))
         .csv(folder)
     )
     return raw.select(relative_source(spark, folder).alias("source_file"), *LOG_TEXT_COLUMNS)
 
 
-def line_file_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
+def line_file_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Raw line files as they arrive: ``line, path, block`` straight from a splittable text scan.
 
     Line numbers are assigned per micro-batch with ``number_lines``, which
     needs the scan's own partitioning, so numbering happens inside the batch
     writer before anything is shuffled.
     """
-    return text_scan(spark.readStream.option("maxFilesPerTrigger", max_files), folder)
+    return text_scan(spark.readStream.options(**files_per_batch(max_files)), folder)
 
 
-def reading_file_stream(spark: SparkSession, folder: str, fmt: str = "parquet", max_files: int = 1) -> DataFrame:
+def reading_file_stream(spark: SparkSession, folder: str, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
     """Nested meter readings as their files arrive."""
     return (spark.readStream.schema(READING_SCHEMA).option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", max_files).format(fmt).load(folder))
+            .options(**files_per_batch(max_files)).format(fmt).load(folder))
 
 
 # ------------------------------------------------------------------- sinks ---
@@ -114,24 +120,26 @@ def read_latest(spark: SparkSession, sink: str, keys: Sequence[str], schema: T.S
 
 # -------------------------------------------------------------------- jobs ---
 
-def ingest_log_files(spark: SparkSession, landing: str, target: str, checkpoint: str) -> DataFrame:
+def ingest_log_files(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                     max_files: int | None = None) -> DataFrame:
     """Appends newly arrived log files to the typed log table, each file exactly once and whole.
 
     A file is never split across micro-batches and the file sink commits a
     batch atomically, so after any number of runs, stops and restarts the
     target holds each file's rows once.
     """
-    typed = typed_log(log_file_stream(spark, landing))
+    typed = typed_log(log_file_stream(spark, landing, max_files))
     run_available(typed.writeStream.format("parquet").option("path", target)
                   .option("checkpointLocation", checkpoint).outputMode("append"))
     return spark.read.parquet(target)
 
 
-def hourly_success_windows(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
+def hourly_success_windows(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+                           max_files: int | None = None) -> DataFrame:
     """Successful requests per UTC hour window, updated as files (and late rows) arrive."""
-    rows = log_file_stream(spark, landing)
+    rows = log_file_stream(spark, landing, max_files)
     epoch = int_text("time", "bigint")
-    ok = rows.where(is_success(int_text("response", "int")) & epoch.isNotNull())
+    ok = rows.where(is_success(int_text("response", "int")) & in_timestamp_range(epoch))
     counts = ok.groupBy(floor_epoch(epoch, 3600).alias("start")).agg(F.count(F.lit(1)).alias("success"))
     out = counts.select(epoch_to_timestamp("start").alias("window_start"),
                         epoch_to_timestamp(F.col("start") + 3600).alias("window_end"), "success")
@@ -142,7 +150,8 @@ def hourly_success_windows(spark: SparkSession, landing: str, sink: str, checkpo
     return read_latest(spark, sink, ["window_start"], schema)
 
 
-def dedupe_log_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
+def dedupe_log_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+                      max_files: int | None = None) -> DataFrame:
     """Forwards each distinct request once, however late or often it is re-sent.
 
     The sink is a day-partitioned archive and serves as the dedupe state:
@@ -152,13 +161,12 @@ def dedupe_log_stream(spark: SparkSession, landing: str, sink: str, checkpoint:
     name per request. The merge is idempotent, so a batch replayed after a
     failure changes nothing, and no watermark is needed for late rows.
     """
-    rows = log_file_stream(spark, landing)
+    rows = log_file_stream(spark, landing, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            merge_archive(batch.sparkSession, sink, batch, LOG_TEXT_COLUMNS,
-                          f"{checkpoint}/scratch/{batch_id}-{uuid.uuid4().hex[:8]}")
+            merge_archive(batch.sparkSession, sink, batch, LOG_TEXT_COLUMNS)
         finally:
             batch.unpersist()
 
@@ -183,23 +191,23 @@ def _two_sink_writer(source: DataFrame, folder: str, good_sink: str, bad_sink: s
 
 
 def parse_access_line_stream(spark: SparkSession, landing: str, good_sink: str, bad_sink: str,
-                             checkpoint: str) -> DataFrame:
+                             checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Parses raw access-log lines as files arrive; good requests and bad lines go to two sinks."""
-    lines = line_file_stream(spark, landing)
+    lines = line_file_stream(spark, landing, max_files)
     run_available(_two_sink_writer(lines, landing, good_sink, bad_sink, checkpoint, split_access_lines))
     return spark.read.parquet(good_sink).drop("batch_id")
 
 
 def ingest_meter_line_stream(spark: SparkSession, landing: str, good_sink: str, bad_sink: str,
-                             checkpoint: str) -> DataFrame:
+                             checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Reads meter reading files as they arrive into nested rows; bad lines go to quarantine."""
-    lines = line_file_stream(spark, landing)
+    lines = line_file_stream(spark, landing, max_files)
     run_available(_two_sink_writer(lines, landing, good_sink, bad_sink, checkpoint, split_meter_lines))
     return spark.read.parquet(good_sink).drop("batch_id")
 
 
 def daily_energy_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                        fmt: str = "parquet") -> DataFrame:
+                        fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
     """Per-meter daily reading counts and active energy, kept current as readings (late or corrected) arrive.
 
     Each micro-batch is merged into a day-partitioned table of settled
@@ -209,7 +217,7 @@ def daily_energy_stream(spark: SparkSession, landing: str, sink: str, checkpoint
     or a correction arriving days later leaves the same totals as a batch
     run over everything.
     """
-    readings = reading_file_stream(spark, landing, fmt)
+    readings = reading_file_stream(spark, landing, fmt, max_files)
     settled_table, daily_table = f"{sink}/settled", f"{sink}/daily"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -219,9 +227,8 @@ def daily_energy_stream(spark: SparkSession, landing: str, sink: str, checkpoint
         try:
             scratch = f"{checkpoint}/scratch/{batch_id}-{uuid.uuid4().hex[:8]}"
             merge_partitions(session, settled_table, rows,
-                             lambda df: settle(df, ("meter_id", "time", PARTITION)), f"{scratch}/settled")
-            touched = rows.select(PARTITION).distinct()
-            settled = session.read.schema(rows.schema).parquet(settled_table).join(touched, PARTITION, "left_semi")
+                             lambda df: settle(df, ("meter_id", "time", PARTITION)))
+            settled = session.read.schema(rows.schema).parquet(settled_table).where(in_days(rows))
             daily = settled.groupBy("meter_id", utc_date("time").alias("date"), PARTITION).agg(
                 F.count(F.lit(1)).alias("readings"),
                 F.coalesce(F.sum(F.col("global.active_power") * 1000 / 60), F.lit(0.0)).alias("active_wh"))

@@ -138,7 +138,7 @@ def test_upsert_is_order_free_and_latest_wins(spark):
         base = work_path(spark, "upsert-test")
         current = None
         for i, batch in enumerate(order):
-            current = merge_latest(spark, f"{base}/table", batch, f"{base}/scratch{i}")
+            current = merge_latest(spark, f"{base}/table", batch)
         got = sorted(tuple(r) for r in current.select(*UPSERT_COLUMNS).collect())
         assert got == expected, order
 
@@ -160,7 +160,7 @@ def test_archive_merge_keeps_each_request_once(spark):
     base = work_path(spark, "archive-test")
     current = None
     for i, batch in enumerate((df.where("source_file = 'b.tsv'"), df.where("source_file = 'a.tsv'"), df)):
-        current = merge_archive(spark, f"{base}/table", batch, keys, f"{base}/scratch{i}")
+        current = merge_archive(spark, f"{base}/table", batch, keys)
     got = sorted((tuple(r) for r in current.collect()), key=lambda r: tuple("" if v is None else v for v in r))
     assert got == sorted([
         ("a.tsv", "h", "-", "100", "GET", "/a", "200", "5"),

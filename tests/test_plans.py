@@ -1,7 +1,7 @@
 """Physical plan shapes that the jobs rely on for scale."""
 
-from gridlog.operators import flatten, weblog
-from gridlog.session import read_table, work_path
+from gridlog.operators import flatten, sessions, weblog
+from gridlog.session import read_table
 from helpers import data_dir
 
 
@@ -16,7 +16,7 @@ def test_top_k_plans_without_full_sort(spark):
 
 
 def test_meter_flatten_has_no_shuffle(spark):
-    readings = read_table(spark, data_dir("sf0.001"), "meter_readings", rebalance=False)
+    readings = read_table(spark, data_dir("sf0.001"), "meter_readings")
     assert "Exchange" not in _plan(flatten.flatten_meter(readings))
 
 
@@ -34,15 +34,24 @@ def test_counts_combine_before_the_shuffle(spark):
     assert plan.count("HashAggregate") >= 2
 
 
-def test_rebalance_only_for_under_split_scans(spark):
-    folder = data_dir("sf0.001")
-    assert "RoundRobinPartitioning" in _plan(read_table(spark, folder, "meter_readings"))
-    copy = work_path(spark, "many-files")
-    many = 2 * spark.sparkContext.defaultParallelism
-    spark.read.parquet(f"{folder}/access_log.parquet").repartition(many).write.parquet(f"{copy}/access_log.parquet")
-    df = read_table(spark, copy, "access_log")
-    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert "RoundRobinPartitioning" not in _plan(df)
+def test_tables_are_read_without_a_shuffle(spark):
+    assert "Exchange" not in _plan(read_table(spark, data_dir("sf0.001"), "meter_readings"))
+
+
+def test_host_windows_carry_no_url_lists(spark):
+    req = weblog.requests(read_table(spark, data_dir("sf0.001"), "access_log"))
+    for df in (sessions.host_sessions(req), sessions.url_transitions(req)):
+        plan = df._jdf.queryExecution().optimizedPlan()
+        windows = [n for n in _nodes(plan) if n.nodeName() == "Window"]
+        assert windows
+        for w in windows:
+            assert "array" not in w.child().schema().simpleString()
+
+
+def _nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(i))
 
 
 def test_reports_stay_in_the_jvm(spark):
@@ -58,6 +67,7 @@ def test_reports_stay_in_the_jvm(spark):
 def test_json_line_classification_reads_its_input_once(spark):
     from gridlog.sources.meter_json import classify_meter_lines
 
-    lines = read_table(spark, data_dir("sf0.001"), "meter_lines", rebalance=False)
+    lines = read_table(spark, data_dir("sf0.001"), "meter_lines")
     plan = _plan(classify_meter_lines(lines))
     assert plan.count("FileScan") == 1
+    assert "Python" not in plan
