@@ -28,7 +28,7 @@ SHARE = 1.5
 #: Most passes over one source.
 PASSES = 2
 #: Documents of a source that one task orders, on average.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 5_000
 
 
 def word_count(text: str) -> Column:
