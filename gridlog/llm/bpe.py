@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole texts with a published vocabulary.
 
-The words of a batch of texts are inserted into a trie once each. A depth-first walk
+The distinct words of a batch of texts are inserted into a trie. A depth-first walk
 gives every node the last token of the encoding of the prefix that ends there; the rest
 of that encoding is the encoding of a shorter prefix, which the walk has passed already.
 Prefixes that many words share are so encoded once.
@@ -21,6 +21,7 @@ import gc
 import json
 import unicodedata
 from collections.abc import Iterable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -35,7 +36,7 @@ from gridlog.llm.common import add_from_text
 #: White space as the vocabulary files' patterns see it.
 SPACE = r"\t-\r \x85\xa0  -     　"
 #: Encoded words a task remembers before it starts afresh; bounds its memory, not its results.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 #: The pattern of byte-level vocabularies that name none of their own.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -100,47 +101,42 @@ class Vocabulary:
         return known
 
     def encode_pieces(self, pieces: Iterable[str]) -> dict[str, tuple]:
-        """Encodings of distinct pieces, written in byte letters, by one walk over their trie."""
-        trie: dict = {}
-        for piece in pieces:
-            node = trie
-            for letter in piece:
-                below = node.get(letter)
-                if below is None:
-                    below = node[letter] = {}
-                node = below
-            node[""] = None  # a piece ends here
+        """Encodings of distinct pieces, written in byte letters, by one walk over their trie.
+
+        Sorted, the pieces are a trie laid out depth first: each enters it below the prefix
+        that it shares with the one before. ``path`` holds the encodings of all prefixes of
+        the current piece; going on to the next piece only those below the shared one change.
+        """
         found: dict[str, tuple] = {}
-        prefixes: list[tuple | None] = [()]  # encoding of each prefix of the current path
-        id_of, pairs, longest = self.ids.get, self.known_pairs, self.longest
-
-        def extend(path: str, size: int) -> tuple | None:
-            """The encoding of a path: a shorter prefix's, and the one last token that fits it."""
-            for start in range(max(0, size - longest), size):
-                token = id_of(path[start:])
-                if token is not None:
-                    rest = prefixes[start]
-                    if rest == ():
-                        return (token,)
-                    if rest is not None:
-                        known = pairs.get((rest[-1], token))
-                        if known or known is None and self.fits(rest[-1], token):
-                            return (*rest, token)
-            return None
-
-        stack = [("", trie)]
-        while stack:
-            path, node = stack.pop()
-            if size := len(path):
-                del prefixes[size:]
-                ends = "" in node
-                if ends:
-                    found[path] = extend(path + self.end, size)
-                if len(node) > ends:
-                    prefixes.append(found[path] if ends and not self.end else extend(path, size))
-            for letter, below in node.items():
-                if letter:
-                    stack.append((path + letter, below))
+        path: list[tuple | None] = [()]
+        id_of, pairs, longest, end, fits = self.ids.get, self.known_pairs, self.longest, self.end, self.fits
+        last = ""
+        for piece in sorted(pieces):
+            size = len(piece)
+            shared, most = 0, min(len(path) - 1, size - 1)
+            while shared < most and piece[shared] == last[shared]:
+                shared += 1
+            del path[shared + 1 :]
+            for at in range(shared + 1, size + 1):
+                # the encoding of a prefix is a shorter one's, and the one last token that fits it
+                prefix = piece[:at] if at < size else piece + end
+                encoding = None
+                for start in range(at - longest if at > longest else 0, at):
+                    token = id_of(prefix[start:])
+                    if token is not None:
+                        rest = path[start]
+                        if not start:
+                            encoding = (token,)
+                            break
+                        if rest is not None:
+                            pair = (rest[-1], token)
+                            known = pairs.get(pair)
+                            if known or known is None and fits(*pair):
+                                encoding = (*rest, token)
+                                break
+                path.append(encoding)
+            found[piece] = path.pop()
+            last = piece
         return found
 
     def split(self, word: str) -> list[str | int]:
@@ -169,6 +165,7 @@ class Vocabulary:
         words = regex.compile(f"[^{SPACE}]+" if self.drops_space else f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
         odd_space = regex.compile("[\x1c-\x1f]")
         known: dict[str, tuple] = {}
+        known_pieces: dict[str, tuple] = {}  # words differ by case and punctuation, their pieces less
 
         def find(text: str) -> list[str]:
             if self.drops_space and not odd_space.search(text):
@@ -177,7 +174,9 @@ class Vocabulary:
 
         def learn(new: list[str]) -> None:
             pieces = {w: self.split(w) for w in new}
-            encoded = self.encode_pieces({p for ps in pieces.values() for p in ps if isinstance(p, str)})
+            encoded = {p: known_pieces.get(p) for ps in pieces.values() for p in ps if isinstance(p, str)}
+            encoded |= self.encode_pieces([p for p, ids in encoded.items() if ids is None])
+            known_pieces.update(encoded)
             for w, ps in pieces.items():
                 if len(ps) == 1 and isinstance(ps[0], str):
                     known[w] = encoded[ps[0]]
@@ -187,15 +186,18 @@ class Vocabulary:
         def encode(texts: list[str | None]) -> list[list[int]]:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
+                known_pieces.clear()
                 self.known_pairs.clear()
-            split = [find(t) if t else [] for t in texts]
             collecting = gc.isenabled()
-            gc.disable()  # nothing here forms cycles, and tracing a large trie takes longer than the walk
-            learn(list(set(chain.from_iterable(split)).difference(known)))
-            if collecting:
-                gc.enable()
-            get = known.__getitem__
-            return [list(chain.from_iterable(map(get, ws))) for ws in split]
+            gc.disable()  # nothing here forms cycles, and tracing all remembered words takes long
+            try:
+                split = [find(t) if t else [] for t in texts]
+                learn(list(set(chain.from_iterable(split)).difference(known)))
+                get = known.__getitem__
+                return [list(chain.from_iterable(map(get, ws))) for ws in split]
+            finally:
+                if collecting:
+                    gc.enable()
 
         return encode
 
@@ -205,8 +207,14 @@ def load(path: str) -> str:
         return f.read()
 
 
+@lru_cache(maxsize=1)
+def remembering_encoder(content: str):
+    """The encoder of a vocabulary file's content; a worker's later tasks find the words of earlier ones."""
+    return Vocabulary(content).encoder()
+
+
 #: Texts encoded or decoded at once: bounds the lists held beside an Arrow batch.
-SLICE = 500
+SLICE = 1000
 
 
 def encode(df: DataFrame, vocabulary_file: str, text: str = "text", tokens: str = "tokens", drop_text: bool = True) -> DataFrame:
@@ -214,7 +222,7 @@ def encode(df: DataFrame, vocabulary_file: str, text: str = "text", tokens: str
     content = load(vocabulary_file)
 
     def prepare():
-        encode_texts = Vocabulary(content).encoder()
+        encode_texts = remembering_encoder(content)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             parts = []
@@ -230,7 +238,7 @@ def encode(df: DataFrame, vocabulary_file: str, text: str = "text", tokens: str
     return add_from_text(df, text, prepare, [T.StructField(tokens, T.ArrayType(T.IntegerType()))], drop_text)
 
 
-def decode(df: DataFrame, vocabulary_file: str, tokens: str = "tokens", text: str = "decoded") -> DataFrame:
+def decode(df: DataFrame, vocabulary_file: str, tokens: str = "tokens", text: str = "decoded", drop_tokens: bool = False) -> DataFrame:
     """Adds the text that each array of token ids stands for, special tokens written out."""
     content = load(vocabulary_file)
 
@@ -257,4 +265,4 @@ def decode(df: DataFrame, vocabulary_file: str, tokens: str = "tokens", text: st
 
         return compute
 
-    return add_from_text(df, tokens, prepare, [T.StructField(text, T.StringType())], drop_text=False)
+    return add_from_text(df, tokens, prepare, [T.StructField(text, T.StringType())], drop_tokens)

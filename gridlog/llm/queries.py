@@ -26,14 +26,10 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every text's ids and of the text decoded from them."""
     file = vocabulary(WORD_VOCABULARY)
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    done = bpe.decode(bpe.encode(docs, file), file)
     ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
-    return done.select(
-        "doc_id",
-        F.size("tokens").cast("long").alias("n_tokens"),
-        F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(docs, file).select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "tokens")
+    decoded = bpe.decode(encoded, file, drop_tokens=True)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
