@@ -77,16 +77,20 @@ class Vocabulary:
             self.rank[a, b] = r
             self.halves.setdefault(self.ids[left + right], (a, b, r))
         self.known_pairs: dict[tuple[int, int], bool] = {}
+        self.edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
 
     def edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The parts that stand at one edge of a token while it forms, each with the rank that ends it."""
-        parts, ends = [], float("inf")
-        while True:
-            parts.append((token, ends))
-            if token not in self.halves:
-                return parts
-            *both, ends = self.halves[token]
-            token = both[side]
+        if (parts := self.edges.get((token, side))) is None:
+            parts = self.edges[token, side] = []
+            ends = float("inf")
+            while True:
+                parts.append((token, ends))
+                if token not in self.halves:
+                    break
+                *both, ends = self.halves[token]
+                token = both[side]
+        return parts
 
     def fits(self, a: int, b: int) -> bool:
         """Whether two neighbouring tokens stay as they are: no merge across their border comes first."""
@@ -143,6 +147,8 @@ class Vocabulary:
         """A word's pieces in byte letters, and ids of special tokens written out in it."""
         if word.isalpha() and word.isascii():
             return [word.lower() if self.fold else word]
+        if self.drops_space and word.isascii() and word.isprintable() and not self.is_special.search(word):
+            return self.pieces.findall(word.lower() if self.fold else word)  # each letter stands for its own byte
         out: list[str | int] = []
         at = 0
         for m in [*self.is_special.finditer(word), None]:
