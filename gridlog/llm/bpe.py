@@ -37,6 +37,8 @@ from gridlog.llm.common import add_from_text
 SPACE = r"\t-\r \x85\xa0  -     　"
 #: Encoded words a task remembers before it starts afresh; bounds its memory, not its results.
 REMEMBERED_WORDS = 250_000
+#: Letters from which all prefixes of a piece are encoded from the front, so that none waits for many others.
+LONG_PIECE = 200
 #: The pattern of byte-level vocabularies that name none of their own.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -108,38 +110,53 @@ class Vocabulary:
         """Encodings of distinct pieces, written in byte letters, by one walk over their trie.
 
         Sorted, the pieces are a trie laid out depth first: each enters it below the prefix
-        that it shares with the one before. ``path`` holds the encodings of all prefixes of
-        the current piece; going on to the next piece only those below the shared one change.
+        that it shares with the one before. ``tokens`` and ``starts`` hold, for the prefixes of
+        the current piece, the last token of their encoding and where it starts; going on to
+        the next piece only those below the shared prefix change. Prefixes that no encoding
+        rests on are passed over.
         """
         found: dict[str, tuple] = {}
-        path: list[tuple | None] = [()]
+        tokens: list[int | None] = [None]
+        starts = [0]
         id_of, pairs, longest, end, fits = self.ids.get, self.known_pairs, self.longest, self.end, self.fits
+
+        def settle(at: int) -> int:
+            tokens[at], starts[at] = last_token(at)
+            return tokens[at]
+
+        def last_token(stop: int) -> tuple[int, int]:
+            """The one token that ends ``word[:stop]`` and fits the encoding before it, and its start."""
+            for start in range(stop - longest if stop > longest else 0, stop):
+                token = id_of(word[start:stop])
+                if token is not None:
+                    if not start:
+                        return token, 0
+                    before = tokens[start]
+                    pair = (settle(start) if before is None else before, token)
+                    known = pairs.get(pair)
+                    if known or known is None and fits(*pair):
+                        return token, start
+            raise ValueError(f"the vocabulary has no token for the end of {word[max(0, stop - 20):stop]!r}")
+
         last = ""
         for piece in sorted(pieces):
             size = len(piece)
-            shared, most = 0, min(len(path) - 1, size - 1)
+            shared, most = 0, min(len(tokens) - 1, size - 1)
             while shared < most and piece[shared] == last[shared]:
                 shared += 1
-            del path[shared + 1 :]
-            for at in range(shared + 1, size + 1):
-                # the encoding of a prefix is a shorter one's, and the one last token that fits it
-                prefix = piece[:at] if at < size else piece + end
-                encoding = None
-                for start in range(at - longest if at > longest else 0, at):
-                    token = id_of(prefix[start:])
-                    if token is not None:
-                        rest = path[start]
-                        if not start:
-                            encoding = (token,)
-                            break
-                        if rest is not None:
-                            pair = (rest[-1], token)
-                            known = pairs.get(pair)
-                            if known or known is None and fits(*pair):
-                                encoding = (*rest, token)
-                                break
-                path.append(encoding)
-            found[piece] = path.pop()
+            del tokens[shared + 1 :], starts[shared + 1 :]
+            tokens += [None] * (size - 1 - shared)
+            starts += [0] * (size - 1 - shared)
+            word = piece + end
+            for at in range(1, size if size > LONG_PIECE else 1):
+                if tokens[at] is None:
+                    settle(at)
+            token, at = last_token(len(word))
+            encoding = [token]
+            while at:
+                encoding.append(tokens[at])
+                at = starts[at]
+            found[piece] = tuple(reversed(encoding))
             last = piece
         return found
 

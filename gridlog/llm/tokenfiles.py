@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -115,8 +116,12 @@ class WaveletMatrix:
         return ids
 
 
+@lru_cache(maxsize=1)
 def byte_encoder(vocabulary: str):
-    """(function from a text to its ids, bits of an id) for a byte-level vocabulary file's content."""
+    """(function from a text to its ids, bits of an id) for a byte-level vocabulary file's content.
+
+    A worker's later tasks use the encoder of its first.
+    """
     import tiktoken
 
     file = json.loads(vocabulary)

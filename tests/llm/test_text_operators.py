@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from gridlog.llm import bpe, chat, graph, html, licences, mixing, quality, sharding, simhash, sketches, tokenfiles
 from gridlog.session import work_path
 
-ODD = [None, "", " ", "a", "don't  STOP", "naïve É ß 漢字 🙂\n\n", "x<|endoftext|> y", "\x1c\x85　z", "aaaaaaaaaaaa", "10²½ #*%", "word " * 30_000]
+ODD = [None, "", " ", "a", "don't  STOP", "naïve É ß 漢字 🙂\n\n", "x<|endoftext|> y", "\x1c\x85　z", "aaaaaaaaaaaa", "10²½ #*%", "word " * 30_000, "a" * 4999 + "é" * 301]
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, TOKENS string"
 
 
