@@ -47,14 +47,15 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         zeros, planes, counts = [], [], []
+        ids = ids.astype(np.min_scalar_type((1 << bits) - 1))
         for bit in range(bits - 1, -1, -1):
-            ones = (ids >> bit & 1).astype(bool)
+            ones = ids & ids.dtype.type(1 << bit) != 0
             packed = np.packbits(ones)
             blocks = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), STRIDE // 8), dtype=np.uint32) if len(packed) else []
             planes.append(packed.tobytes())
             counts.append(np.concatenate([[0], np.cumsum(blocks)]).astype("<u4").tobytes())
             zeros.append(int(len(ids) - ones.sum()))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return cls(len(ids), zeros, planes, counts)
 
     def ones_before(self, plane: int, at: int) -> int:
@@ -106,14 +107,14 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order: the planes undone from the last to the first."""
-        ids = np.zeros(self.size, np.uint32)
+        ids = np.zeros(self.size, np.min_scalar_type((1 << len(self.planes)) - 1))
         for bit, (packed, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(packed, count=self.size).astype(bool)
             before = np.empty_like(ids)
             before[~ones] = ids[:zeros]
-            before[ones] = ids[zeros:] | np.uint32(1 << bit)
+            before[ones] = ids[zeros:] | ids.dtype.type(1 << bit)
             ids = before
-        return ids
+        return ids.astype(np.uint32)
 
 
 @lru_cache(maxsize=1)
