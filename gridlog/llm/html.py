@@ -139,9 +139,14 @@ def main_text(html: str | None, weights: dict[str, float]) -> str:
 
 
 def learn_weights(pages: DataFrame, labelled: int = LABELLED_PAGES) -> dict[str, float]:
-    """Tag costs from the ``labelled`` pages with the smallest ids whose markup names an article."""
-    named = pages.where(F.lower("html").rlike(r"<(article|main)\b")).orderBy("page_id").select("page_id", "html").limit(labelled)
-    return tag_weights([r["html"] for r in named.collect()])
+    """Tag costs from the ``labelled`` pages with the smallest ids whose markup names an article.
+
+    The ids are chosen first, so that only the chosen pages' markup leaves its task.
+    """
+    named = pages.where(F.col("page_id").isNotNull() & F.lower("html").rlike(r"<(article|main)\b"))
+    ids = [r["page_id"] for r in named.select("page_id").orderBy("page_id").limit(labelled).collect()]
+    chosen = named.where(F.col("page_id").isin(ids)).select("page_id", "html").orderBy("page_id", "html").limit(labelled)
+    return tag_weights([r["html"] for r in chosen.collect()])
 
 
 def extract(pages: DataFrame, weights: dict[str, float], html: str = "html", text: str = "text") -> DataFrame:
