@@ -370,14 +370,20 @@ def bytes_quantiles_approx(req: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def heavy_hitter_urls(log: DataFrame, share: float = 0.01) -> DataFrame:
-    """URLs drawing at least ``share`` of all requests with a URL, with their counts.
+    """URLs drawing at least ``share`` of all requests with a URL, with estimated counts.
 
-    Counts come from one partial-then-final aggregate, so a dominant URL is
-    combined map-side; the total is a scalar subquery over the same counts.
+    One pass with a frequent-items sketch of fixed size per task, so rare URLs
+    are never shuffled. An estimate is never below the true count and exceeds
+    it by less than a twentieth of ``share`` of all requests; no URL at or above
+    ``share`` is missed. Counts are exact while few distinct URLs occur.
     """
-    counts = log.where(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("est_count"))
-    total = counts.agg(F.sum("est_count")).scalar()
-    return counts.where(F.col("est_count") >= F.lit(share) * total)
+    tracked = int(100 / share)  # the sketch errs by at most 3.5 / tracked of all requests
+    found = log.where(F.col("url").isNotNull()).agg(
+        F.count("url").alias("total"),
+        F.expr(f"approx_top_k(url, {int(2 / share)}, {tracked})").alias("top"),
+    )
+    return found.select("total", F.inline("top")).where(F.col("count") >= F.lit(share) * F.col("total")).select(
+        F.col("item").alias("url"), F.col("count").alias("est_count"))
 
 
 def sampled_hourly_estimate(log: DataFrame, fraction: float = 0.1, seed: int = 3) -> DataFrame:

@@ -137,10 +137,15 @@ FROM (SELECT time, {_INT.format(c='time', t='BIGINT')} AS epoch FROM access_log)
 """
 
 
-def typed_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Types status, size and time of every request and stores the typed table as Parquet (overwrite)."""
+def typed_load(spark: SparkSession, folder: str, out: str | None = None, multi_line: bool = False) -> DataFrame:
+    """Reads every log file of a folder (comma-separated, with header) and stores the typed table as Parquet (overwrite).
+
+    Text columns pass unchanged: a field "" is empty text, one without quotes NULL.
+    Set ``multi_line`` where fields may hold line breaks.
+    """
     out = out or work_path(spark, "typed-log")
-    files.write_parquet(ops.typed_log(_log(spark, data_dir)), out, mode="overwrite")
+    log = files.read_csv_header(spark, folder, multi_line=multi_line, keep_empty=True)
+    files.write_parquet(ops.typed_log(log), out, mode="overwrite")
     return files.read_parquet(spark, out)
 
 
@@ -447,7 +452,7 @@ def bytes_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_hitter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """URLs drawing at least one percent of all requests, with their counts."""
+    """URLs drawing at least one percent of all requests, with counts estimated in one pass."""
     return ops.heavy_hitter_urls(_log(spark, data_dir))
 
 

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlog.session import qualified
+from gridlog.session import qualified, work_path
 
 def relative_source(spark: SparkSession, folder: str, path: Column | None = None) -> Column:
     """A file's path relative to ``folder``, from ``_metadata.file_path``, which is URL-encoded like the root."""
@@ -54,11 +54,16 @@ def number_lines(spark: SparkSession, scanned: DataFrame, folder: str) -> DataFr
     Within a split, rows keep file order, so a line's position is its row id
     minus the split's first row id; the split's offset is the number of lines
     in the same file's earlier splits, taken from a small per-split summary.
+    The summary is stored first: Spark then knows its size and need not shuffle
+    the lines to join it.
     """
     raw = scanned.withColumn("rid", F.monotonically_increasing_id())
     splits = raw.groupBy("path", "block").agg(F.min("rid").alias("rid0"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    offsets = splits.select("path", "block", "rid0", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    summary = work_path(spark, "line-offsets")
+    offsets.write.parquet(summary)
+    offsets = spark.read.schema(offsets.schema).parquet(summary)
     return raw.join(offsets, ["path", "block"]).select(
         relative_source(spark, folder, F.col("path")).alias("source_file"),
         (F.col("offset") + F.col("rid") - F.col("rid0") + 1).cast("bigint").alias("line_no"),
@@ -97,15 +102,20 @@ def read_tsv_raw(spark: SparkSession, folder: str) -> DataFrame:
     return _with_source(spark, folder, df)
 
 
-def read_csv_header(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
+def read_csv_header(spark: SparkSession, folder: str, multi_line: bool = False, keep_empty: bool = False) -> DataFrame:
     """Standard comma-separated files with a header and "" as the escaped quote.
 
     Files are read splittably unless ``multi_line`` is set, which lets quoted
     fields hold line breaks at the price of reading each file in one task;
-    set it when the producer may write such fields. Empty strings read as NULL.
+    set it when the producer may write such fields. Empty strings read as NULL;
+    with ``keep_empty`` only fields without quotes do, and "" stays empty text.
     """
-    df = _reader(spark).csv(folder, header=True, quote='"', escape='"', multiLine=multi_line)
+    # without quotes, an empty field reads as the null value; a lone NUL is no text that a log holds
+    null_value = "\0" if keep_empty else None
+    df = _reader(spark).csv(folder, header=True, quote='"', escape='"', multiLine=multi_line, nullValue=null_value)
     out = _with_source(spark, folder, df)
+    if keep_empty:
+        return out
     return out.select("source_file", *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in df.columns])
 
 

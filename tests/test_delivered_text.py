@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridlog.functions import columns as C
 from gridlog.operators.merge import PARTITION, merge_archive, merge_partitions
-from gridlog.plans import meter
+from gridlog.plans import meter, weblog
 from gridlog.session import work_path
 from gridlog.sources import access_lines, files, meter_json
 from gridlog.streaming import jobs
@@ -114,3 +114,16 @@ def test_forecast_hours_end_before_the_last_reading(spark, tmp_path):
     hours = sorted(r.hour_start.timestamp() for r in found)
     assert len(hours) == 48 and hours[-1] == last // 3600 * 3600 - 3600
     assert all(abs(r.predicted_kwh - 1) < 1e-9 for r in found)
+
+
+def test_typed_load_reads_every_file_and_keeps_its_text(spark, tmp_path):
+    head = "host,logname,time,method,url,response,bytes\n"
+    (tmp_path / "a.csv").write_text(head + '"h","-","3661","GET","/a ""b"", c","200","17"\n"","","x","","","+5","-"\n', newline="")
+    (tmp_path / "b.csv").write_text(head + ',,,,,,\n"h","-","0","GET","/two\r\nlines\\N"," 404 ","1.5"\n', newline="")
+    found = weblog.typed_load(spark, str(tmp_path), multi_line=True).drop("timestamp", "logname")
+    assert {tuple(r) for r in found.collect()} == {
+        ("a.csv", "h", "3661", "GET", '/a "b", c', 200, 17, "1970-01-01 01:01:01"),
+        ("a.csv", "", "x", "", "", 5, None, None),
+        ("b.csv", None, None, None, None, None, None, None),
+        ("b.csv", "h", "0", "GET", "/two\r\nlines\\N", 404, None, "1970-01-01 00:00:00"),
+    }

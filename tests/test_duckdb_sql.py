@@ -18,7 +18,6 @@ CASES = [
     (weblog.lines_vs_tsv_union, weblog.LINES_VS_TSV_UNION_SQL),
     (meter.gap_fill, meter.GAP_FILL_SQL),
     (weblog.epoch_round_trip, weblog.EPOCH_ROUND_TRIP_SQL),
-    (weblog.typed_load, weblog.TYPED_LOAD_SQL),
     (weblog.quarantine_rows, weblog.QUARANTINE_ROWS_SQL),
     (weblog.success_by_hour, weblog.SUCCESS_BY_HOUR_SQL),
     (weblog.top_urls_export, weblog.TOP_URLS_EXPORT_SQL),

@@ -2,6 +2,7 @@
 
 from gridlog.operators import flatten, sessions, weblog
 from gridlog.session import read_table
+from gridlog.sources import files
 from helpers import data_dir
 
 
@@ -71,3 +72,23 @@ def test_json_line_classification_reads_its_input_once(spark):
     plan = _plan(classify_meter_lines(lines))
     assert plan.count("FileScan") == 1
     assert "Python" not in plan
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, tmp_path):
+    (tmp_path / "log.txt").write_text("".join(f"line {i}\n" for i in range(200_000)))
+    numbered = files.read_lines_numbered(spark, str(tmp_path))
+    plan = _plan(numbered)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert numbered.where("line <> concat('line ', line_no - 1)").isEmpty()
+
+
+def test_frequent_urls_come_from_one_pass(spark):
+    """A third of the requests go to one URL, 1.2% to another, the rest to URLs seen once each."""
+    log = spark.range(300_000).selectExpr("CASE WHEN id % 3 = 0 THEN '/hot' WHEN id % 250 IN (1, 2, 4, 5) THEN '/warm' ELSE concat('/', id) END AS url")
+    found = weblog.heavy_hitter_urls(log)
+    assert "hashpartitioning" not in _plan(found)
+    true = {r["url"]: r["count"] for r in log.groupBy("url").count().where("count > 1").collect()}
+    assert true["/warm"] >= 3000
+    counts = {r["url"]: r["est_count"] for r in found.collect()}
+    assert counts.keys() == true.keys()
+    assert all(0 <= counts[u] - true[u] <= 300 for u in true)
