@@ -3,7 +3,8 @@
 A page is read as a sequence of words and tags. Words score positive and tags negative; how
 much a tag costs is learned from labelled pages: tags that stand mostly outside the main
 text cost most. One linear scan finds the contiguous run with the highest total score.
-Inside that run, elements that are never main text (menus, forms, adverts, notices,
+The run is widened to the whole element around it, so that links, lists and short headings
+at its ends stay. Inside it, elements that are never main text (menus, forms, adverts, notices,
 comments and the like) are left out, and the rest becomes blocks of plain text.
 
 Labelled pages come from any table of (html, main): here pages whose own markup names
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from math import log
 
@@ -32,6 +34,9 @@ from gridlog.llm.common import add_from_text
 #: Labelled pages from which the weights are learned.
 LABELLED_PAGES = 400
 
+#: Most words that a tag may cost which can stand within a main text, such as those of links, lists and tables.
+MOST_COST = 1.0
+
 #: Elements that are never part of the main text.
 LEFT_OUT = set("nav footer aside form script style noscript template svg math iframe object canvas audio video button select textarea dialog menu head title".split())
 #: Words in an element's class, id or role that mark it as something else than main text.
@@ -65,15 +70,30 @@ def is_left_out(name: str, marks: set[str], inside: set[str]) -> bool:
     return name in LEFT_OUT or name not in ("body", "html", "main", "article") and bool(marks & LEFT_OUT_MARKS)
 
 
-def parse(html: str) -> list[tuple[str, str]]:
-    """The page as (kind, value): text outside left-out elements, and every tag with its marks."""
-    out: list[tuple[str, str]] = []
-    open_names: list[tuple[str, bool]] = []  # name, whether it starts a left-out part
-    hidden = at = 0
+@dataclass(slots=True)
+class Element:
+    """An element of a page: its place in the page's parts, and the element around it."""
+
+    name: str
+    around: Element | None
+    start: int
+    end: int
+    left_out: bool
+
+
+def parse(html: str) -> list[tuple[str, str, Element]]:
+    """The page as (kind, value, element around it): every text and every tag with its marks.
+
+    The kind of a text inside a left-out element is "hidden".
+    """
+    out: list[tuple[str, str, Element]] = []
+    page = Element("", None, 0, 0, False)
+    elements, opened = [page], [page]
+    at = 0
     for m in [*TOKENS.finditer(html), None]:
         text = html[at : m.start() if m else len(html)]
-        if text and not hidden:
-            out.append(("text", text))
+        if text:
+            out.append(("text", text, opened[-1]))
         if m is None:
             break
         at = m.end()
@@ -81,29 +101,41 @@ def parse(html: str) -> list[tuple[str, str]]:
         if not name:
             continue
         if m[2]:
-            if any(n == name for n, _ in open_names):
-                while open_names:
-                    n, left_out = open_names.pop()
-                    hidden -= left_out
-                    if n == name:
-                        break
-            out.append(("tag", "/" + name))
+            out.append(("tag", "/" + name, opened[-1]))
+            if any(e.name == name for e in opened):
+                close(opened, name, len(out))
             continue
         marks = {w for found in MARKS.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w}
-        out.append(("tag", " ".join([name, *sorted(marks & LEFT_OUT_MARKS)])))
+        out.append(("tag", " ".join([name, *sorted(marks & LEFT_OUT_MARKS)]), opened[-1]))
         if name not in EMPTY and not m[4].endswith("/"):
-            left_out = is_left_out(name, marks, {n for n, _ in open_names})
-            open_names.append((name, left_out))
-            hidden += left_out
-    return out
+            left_out = is_left_out(name, marks, {e.name for e in opened})
+            opened.append(Element(name, opened[-1], len(out) - 1, 0, left_out))
+            elements.append(opened[-1])
+    close(opened, "", len(out))
+    for e in elements[1:]:  # an element comes after the one around it
+        e.left_out |= e.around.left_out
+    return [("hidden" if kind == "text" and e.left_out else kind, value, e) for kind, value, e in out]
+
+
+def close(opened: list[Element], name: str, end: int) -> None:
+    """Ends the innermost open element of that name and all inside it."""
+    while True:
+        e = opened.pop()
+        e.end = end
+        if e.name == name:
+            break
 
 
 def tag_weights(pages: list[str]) -> dict[str, float]:
-    """Costs of tags from pages whose markup names their article: the log of how much rarer they are inside it."""
+    """Costs of tags from pages whose markup names their article: the log of how much rarer they are inside it.
+
+    Few labelled articles may hold a link, list or table, which says little about others. Only
+    tags that start or end a left-out part can therefore cost more than ``MOST_COST``.
+    """
     inside, outside = Counter(), Counter()
     for html in pages:
         within = 0
-        for kind, value in parse(html):
+        for kind, value, _ in parse(html):
             if kind == "tag":
                 if value in ("article", "main"):
                     within += 1
@@ -112,24 +144,58 @@ def tag_weights(pages: list[str]) -> dict[str, float]:
                 else:
                     (inside if within else outside)[value] += 1
     a, b = sum(inside.values()) + 1, sum(outside.values()) + 1
-    return {t: min(-0.01, log((inside[t] + 0.5) / a) - log((outside[t] + 0.5) / b)) for t in inside | outside}
+    costs = {t: min(-0.01, log((inside[t] + 0.5) / a) - log((outside[t] + 0.5) / b)) for t in inside | outside}
+    return {t: c if " " in t or t.lstrip("/") in LEFT_OUT else max(c, -MOST_COST) for t, c in costs.items()}
+
+
+def widened(parts: list[tuple[str, str, Element]], start: int, end: int) -> tuple[int, int]:
+    """The borders of the article around a run of parts, or else of the smallest element around it.
+
+    Where that is the page itself, the run grows only to the ends of the blocks that it has begun.
+    """
+    whole = parts[start][2]
+    while whole.around and whole.end < end:
+        whole = whole.around
+    article = whole
+    while article and article.name != "article":
+        article = article.around
+    whole = article or whole
+    if whole.name not in ("", "html", "body"):
+        return whole.start, whole.end
+    for e in (parts[start][2], parts[end - 1][2]):
+        while e is not whole and e.around and e.around is not whole:
+            e = e.around
+        if e is not whole:
+            start, end = min(start, e.start), max(end, e.end)
+    borders = lambda part: part[0] == "tag" and part[1].lstrip("/").split(" ")[0] in BLOCKS | LEFT_OUT
+    while start and not borders(parts[start]) and not borders(parts[start - 1]):
+        start -= 1
+    while end < len(parts) and not borders(parts[end - 1]) and not borders(parts[end]):
+        end += 1
+    return start, end
 
 
 def main_text(html: str | None, weights: dict[str, float]) -> str:
-    """The blocks of the highest-scoring run, joined by blank lines."""
+    """The blocks of the highest-scoring run and the element around it, joined by blank lines."""
     parts = parse(html or "")
     best, best_run, score, start = 0.0, (0, 0), 0.0, 0
-    for i, (kind, value) in enumerate(parts):
+    for i, (kind, value, _) in enumerate(parts):
+        if kind == "hidden":
+            continue
         score += len(value.split()) if kind == "text" else weights.get(value, -0.5)
         if score <= 0:
             score, start = 0.0, i + 1
         elif score > best:
             best, best_run = score, (start, i + 1)
+    if not best:
+        return ""
     blocks, block = [], []
-    for kind, value in [*parts[slice(*best_run)], ("tag", "p")]:
+    for kind, value, _ in [*parts[slice(*widened(parts, *best_run))], ("tag", "p", None)]:
         name = value.lstrip("/").split(" ")[0]
         if kind == "text":
             block.append(unescape(value))
+        elif kind == "hidden":
+            continue
         elif name in BLOCKS:
             blocks.append(" ".join("".join(block).split()))
             block = []

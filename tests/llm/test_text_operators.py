@@ -99,6 +99,20 @@ def test_page_text():
     assert [html.main_text(t, weights) for t in (None, "", "<p>", "<nav>a</nav>", "a < b")] == ["", "", "", "", "a < b"]
 
 
+def test_page_text_keeps_links_and_lists():
+    menu = "".join(f"<li><a href='/{i}'>x</a></li>" for i in range(9))
+    weights = html.tag_weights([f"<nav><ul>{menu}</ul></nav><article><h1>t</h1><p>{'one two ' * 40}</p></article><footer>f</footer>"] * 50)
+    links = "".join(f"<li><a href='/{i}'>Part {i}</a></li>" for i in range(5))
+    inner = f"<h1>Title</h1><p><a href='/'>First</a> word</p><ul>{links}</ul><p>{'some text ' * 30}</p><ul>{links}</ul><p>{'more text ' * 20}</p><ol>{links}</ol><p>See <a href='/'>there</a></p>"
+    parts = [f"Part {i}" for i in range(5)]
+    want = ["Title", "First word", *parts, ("some text " * 30).strip(), *parts, ("more text " * 20).strip(), *parts, "See there"]
+    for name in ("article", "div"):
+        page = f"<body><nav><ul>{menu}</ul></nav><{name}>{inner}</{name}><footer>f</footer></body>"
+        assert html.main_text(page, weights).split("\n\n") == want
+    # without an element of its own, the text still ends with a whole block
+    assert html.main_text(f"<body><nav>{menu}</nav><p>{'some text ' * 9} <a>here</a></p><footer>f</footer>", weights).endswith("text here")
+
+
 def test_licences_on_held_out_notices():
     model, rng = licences.train([]), random.Random(99)
     notices = [(f, licences.variant(t, rng)) for f, ts in licences.TEMPLATES.items() for t in ts for _ in range(20)]
