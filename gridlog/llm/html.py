@@ -22,6 +22,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 from math import log
 
 import pyarrow as pa
@@ -39,13 +40,18 @@ MOST_COST = 1.0
 
 #: Elements that are never part of the main text.
 LEFT_OUT = set("nav footer aside form script style noscript template svg math iframe object canvas audio video button select textarea dialog menu head title".split())
-#: Words in an element's class, id or role that mark it as something else than main text.
+#: Class names, ids and roles that mark an element as something else than main text. Only whole names count.
 LEFT_OUT_MARKS = set(
     """ad ads advert adverts advertisement sponsor sponsored promo promotion banner cookie cookies consent notice notices
     alert popup modal overlay newsletter subscribe signup login search nav navbar navigation menu breadcrumb breadcrumbs
     sidebar aside related recommended share sharing social footer header masthead comment comments respond reply replies
-    discussion disqus widget pager pagination toolbar skip""".split()
+    discussion disqus widget pager pagination toolbar skip
+    ad-banner ad-container ad-slot cookie-banner cookie-consent cookie-notice newsletter-signup site-header site-footer
+    page-footer site-navigation main-navigation nav-menu skip-link related-posts related-articles share-buttons social-share
+    social-links comments-area comments-section comment-list comment-body comment-form disqus_thread contentinfo
+    navigation-menu complementary""".split()
 )
+HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
 #: Elements whose text stands on its own; others (cells, links, emphasis) run on in their line.
 BLOCKS = set(
     """p div section article main header h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr blockquote
@@ -61,13 +67,15 @@ TOKENS = re.compile(
       | <[!?/][^>]*>""",
     re.S | re.I | re.X,
 )
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+MARKS = re.compile(r"""(?<![\w:-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 def is_left_out(name: str, marks: set[str], inside: set[str]) -> bool:
     if name == "header":  # a page's header, but not the heading of its article
         return not inside & {"article", "main"}
-    return name in LEFT_OUT or name not in ("body", "html", "main", "article") and bool(marks & LEFT_OUT_MARKS)
+    if name == "article":  # one inside another is a comment on it, if so marked
+        return "article" in inside and bool(marks & LEFT_OUT_MARKS)
+    return name in LEFT_OUT or name not in HEADINGS | {"body", "html", "main"} and bool(marks & LEFT_OUT_MARKS)
 
 
 @dataclass(slots=True)
@@ -105,18 +113,39 @@ def parse(html: str) -> list[tuple[str, str, Element]]:
             if any(e.name == name for e in opened):
                 close(opened, name, len(out))
             continue
-        marks = {w for found in MARKS.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w}
+        marks = {w for found in MARKS.findall(m[4]) for w in "".join(found).lower().split()}
         out.append(("tag", " ".join([name, *sorted(marks & LEFT_OUT_MARKS)]), opened[-1]))
         if name not in EMPTY and not m[4].endswith("/"):
             left_out = is_left_out(name, marks, {e.name for e in opened})
             opened.append(Element(name, opened[-1], len(out) - 1, 0, left_out))
             elements.append(opened[-1])
     close(opened, "", len(out))
+    keep_around_articles(elements, out)
     for e in elements[1:]:  # an element comes after the one around it
         e.left_out |= e.around.left_out
     return [("hidden" if kind == "text" and e.left_out else kind, value, e) for kind, value, e in out]
 
 
+def keep_around_articles(elements: list[Element], parts: list[tuple[str, str, Element]]) -> None:
+    """No element that contains the page's main element or its article is left out.
+
+    Teasers and comments can be articles too: the page's own is the longest that stands in no
+    left-out element, or else the longest that is not marked itself.
+    """
+    own = [e for e in elements if e.name == "main"]
+    articles = [e for e in elements if e.name == "article" and " " not in parts[e.start][1]]
+    if articles:
+        within = {id(elements[0]): False}
+        for e in elements[1:]:
+            within[id(e)] = e.left_out or within[id(e.around)]
+        length = [0, *accumulate(len(value) if kind == "text" else 0 for kind, value, _ in parts)]
+        own.append(min(articles, key=lambda e: (within[id(e)], length[e.start] - length[e.end])))
+    for e in own:
+        while e:
+            e.left_out = False
+            e = e.around
+
+
 def close(opened: list[Element], name: str, end: int) -> None:
     """Ends the innermost open element of that name and all inside it."""
     while True:

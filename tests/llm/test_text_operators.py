@@ -113,6 +113,17 @@ def test_page_text_keeps_links_and_lists():
     assert html.main_text(f"<body><nav>{menu}</nav><p>{'some text ' * 9} <a>here</a></p><footer>f</footer>", weights).endswith("text here")
 
 
+def test_page_text_in_marked_elements():
+    body = "<h1 class='article-header'>Title</h1><div class='share-price'>Up 3 percent</div><p data-id='ad'>Body text here</p>"
+    want = "Title\n\nUp 3 percent\n\nBody text here"
+    comments = "<div id='comments'><article class='comment'>Great page, thanks for all of this</article></div>"
+    for wrapper in ("class='page has-sidebar'", "id='content-with-comments'", "class='page sidebar'", "role=search"):
+        for name in ("article", "main"):
+            page = f"<div {wrapper}><div class='ad'>Buy</div><{name}>{body}</{name}></div>{comments}"
+            assert html.main_text(page, {"div ad": -6.0, "/div": -1.0}) == want
+    assert html.main_text("<h2 class='header'>A short title</h2><p>Text of the page</p><div class='box share'>Tell all your friends</div>", {}) == "A short title\n\nText of the page"
+
+
 def test_licences_on_held_out_notices():
     model, rng = licences.train([]), random.Random(99)
     notices = [(f, licences.variant(t, rng)) for f, ts in licences.TEMPLATES.items() for t in ts for _ in range(20)]
