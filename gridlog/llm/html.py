@@ -12,8 +12,9 @@ their article serve as labels, a bounded number of them. The weights then apply
 pages, also those without such markup.
 
 Defined results: null and empty pages, and pages without words, have an empty text; an
-element that is never closed ends with the element around it or the page; repeated rows
-give repeated results.
+element that is never closed ends with the element around it or the page, a paragraph also
+at the next block, and a list item, cell or row at the next of its kind; repeated rows give
+repeated results.
 """
 
 from __future__ import annotations
@@ -60,6 +61,19 @@ BLOCKS = set(
 SPACED = {"br", "td", "th", "img", "wbr"} - {"wbr"}
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 
+#: Elements that end an open paragraph.
+ENDS_P = BLOCKS | HEADINGS | set("nav footer aside form dialog menu search".split())
+#: Elements that the start of another one ends, and those that keep it from ending any further out.
+_LISTS, _CELLS = BLOCKS - {"address", "div", "p"}, {"table", "template"}
+ENDS = {
+    "li": ({"li"}, _LISTS | {"td", "th", "menu", "nav", "aside", "footer"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, _LISTS | {"td", "th", "menu", "nav", "aside", "footer"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, _CELLS | {"tr"})),
+    "tr": ({"caption", "td", "th", "tr"}, _CELLS),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ({"caption", "td", "th", "tr", "thead", "tbody", "tfoot"}, _CELLS)),
+}
+P_ENDS = ({"p"}, _CELLS | {"td", "th", "caption", "button", "object"})
+
 TOKENS = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(script|style|textarea|title|noscript)\b[^>]*>.*?(?:</\1\s*>|\Z)
@@ -113,6 +127,10 @@ def parse(html: str) -> list[tuple[str, str, Element]]:
             if any(e.name == name for e in opened):
                 close(opened, name, len(out))
             continue
+        if name in ENDS:
+            end_open(opened, *ENDS[name], len(out))
+        if name in ENDS_P:
+            end_open(opened, *P_ENDS, len(out))
         marks = {w for found in MARKS.findall(m[4]) for w in "".join(found).lower().split()}
         out.append(("tag", " ".join([name, *sorted(marks & LEFT_OUT_MARKS)]), opened[-1]))
         if name not in EMPTY and not m[4].endswith("/"):
@@ -146,6 +164,18 @@ def keep_around_articles(elements: list[Element], parts: list[tuple[str, str, El
             e = e.around
 
 
+def end_open(opened: list[Element], ended: set[str], kept: set[str], end: int) -> None:
+    """Ends the outermost open element named in ``ended`` that lies inside the innermost one named in ``kept``."""
+    last = None
+    for at in range(len(opened) - 1, 0, -1):
+        if opened[at].name in ended:
+            last = at
+        elif opened[at].name in kept:
+            break
+    while last and len(opened) > last:
+        opened.pop().end = end
+
+
 def close(opened: list[Element], name: str, end: int) -> None:
     """Ends the innermost open element of that name and all inside it."""
     while True:

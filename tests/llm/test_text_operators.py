@@ -124,6 +124,20 @@ def test_page_text_in_marked_elements():
     assert html.main_text("<h2 class='header'>A short title</h2><p>Text of the page</p><div class='box share'>Tell all your friends</div>", {}) == "A short title\n\nText of the page"
 
 
+def test_page_text_with_omitted_end_tags():
+    pages = {
+        "<p class=notice>Sign up<p>Body of the text<p>More": "Body of the text|More",
+        "<p class=notice>Sign <b>up<h2>Title of it</h2>Body of the text": "Title of it|Body of the text",
+        "<ul><li class=ad>Buy<li>One item<li>Two<ul><li class=ad>Buy<li>Deep</ul></ul>The end": "One item|Two|Deep|The end",
+        "<dl><dt class=ad>Buy<dd>One thing<dt>Two things</dl>The end": "One thing|Two things|The end",
+        "<table><tr class=ad><td>Buy<tr><td class=ad>Buy<td>One cell<th>Two cells</table>The end": "One cell Two cells|The end",
+        "<table><tr><td class=ad><table><tr><td>Buy<tr><td>Buy</table>Buy<td>One cell</table>The end": "One cell|The end",
+        "<ul><li class=ad>Buy<ol><li>Buy<li>Buy</ol>Buy<li>One item</ul>The end": "One item|The end",
+    }
+    for page, want in pages.items():
+        assert html.main_text(f"<article>{page}</article>", {}) == want.replace("|", "\n\n")
+
+
 def test_licences_on_held_out_notices():
     model, rng = licences.train([]), random.Random(99)
     notices = [(f, licences.variant(t, rng)) for f, ts in licences.TEMPLATES.items() for t in ts for _ in range(20)]
