@@ -235,6 +235,21 @@ def links(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return dealt.withColumn("task", F.pmod("key", F.lit(tasks))).groupBy("task").applyInArrow(link, "a long, b long")
 
 
+def grouped(found: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """Adds root and component_id to rows of (doc_id, simhash and any others).
+
+    The root is the smallest fingerprint of the component, so every component has its own; the
+    component_id is its smallest doc_id, or null if none of its rows has one.
+    """
+    distinct = stored(found.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
+    roots = components(links(distinct, distance))
+    rooted = distinct.join(roots, distinct["simhash"] == roots["node"], "left").select(
+        "simhash", "first_id", F.coalesce("root", "simhash").alias("root")
+    )
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return found.join(rooted.join(smallest, "root").select("simhash", "root", "component_id"), "simhash")
+
+
 def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """(doc_id, simhash, component_id) for every row: the smallest id reachable over near fingerprints.
 
@@ -243,22 +258,20 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     """
     slim = df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     found = stored(fingerprints(slim, "text", shingle), "simhash")
-    distinct = stored(found.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    roots = components(links(distinct, distance))
-    grouped = distinct.join(roots, distinct["simhash"] == roots["node"], "left").select(
-        "simhash", "first_id", F.coalesce("root", "simhash").alias("root")
-    )
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    by_fingerprint = grouped.join(smallest, "root").select("simhash", "component_id")
-    return found.join(by_fingerprint, "simhash").select("doc_id", "simhash", "component_id")
+    return grouped(found, distance).select("doc_id", "simhash", "component_id")
 
 
 def first_of_each(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text and any others) with one document of each near-duplicate group.
+    """The rows of ``docs`` (doc_id, text and any others) with one row of each near-duplicate group.
 
-    The document with the smallest id stays. Of rows that repeat its id, one stays; rows
-    without an id stay only where no other document is near them.
+    The row with the smallest id stays. Different texts that share an id, or have none, are
+    different documents: each group of them keeps one. Rows without an id stay only where no
+    document with an id is near them.
     """
-    stays = near_duplicates(docs, shingle=shingle, distance=distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    ids = stays.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    slim = docs.select("doc_id", "text", row_key("doc_id", "text").alias("_row"))
+    found = stored(fingerprints(slim, "text", shingle), "simhash")
+    first = grouped(found, distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    stays = first.groupBy("root", "component_id").agg(F.min("_row").alias("_kept_row"))
+    keyed = docs.withColumn("_row", row_key("doc_id", "text"))
+    same = keyed["doc_id"].eqNullSafe(stays["component_id"]) & (keyed["_row"] == stays["_kept_row"])
+    return keyed.join(stays, same, "left_semi").dropDuplicates(["doc_id", "_row"]).drop("_row")

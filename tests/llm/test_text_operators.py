@@ -193,6 +193,16 @@ def test_near_duplicates_keep_one(docs):
     assert len(ids) == len(set(ids)) and 20 in ids and not set(range(len(ODD) + 60, len(ODD) + 85)) & set(ids)
 
 
+def test_near_duplicates_keep_texts_without_own_id(spark):
+    rng = random.Random(7)
+    texts = [prose(rng, 80) for _ in range(12)]
+    rows = [(None, t) for t in texts[:6]] + [(None, texts[0]), (None, texts[8])]  # no id; a copy of one, and of a document with an id
+    rows += [(5, t) for t in texts[6:10]] + [(5, texts[6]), (7, texts[7]), (8, texts[10]), (9, texts[10])]  # an id for four texts
+    kept = simhash.first_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(None, t) for t in texts[:6]] + [(5, t) for t in texts[6:10]] + [(8, texts[10])]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, want))
+
+
 def test_wavelet_matrix():
     rng = np.random.default_rng(6)
     for size in (1, 9, 3000):
