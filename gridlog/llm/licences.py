@@ -7,6 +7,10 @@ are calibrated on altered notices that it was not trained on; a paragraph that r
 a licence but reaches no family's limit, or like other licences, is of an unknown one. A predicted family
 counts only if enough of the paragraph's n-grams stand in one of the family's templates.
 
+Notices are often wrapped. Neighbouring lines are read as one where a known wording runs on
+from one to the next, or where a sentence does and the whole is confirmed; comment marks at
+their ends do not count. Each notice is reported once, with all its lines.
+
 N-grams of everyday words alone are no features, so a paragraph with none of the licences'
 own words is ordinary text without further work.
 
@@ -52,6 +56,7 @@ TEMPLATES = {
     ],
     "LGPL": [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License.",
         "Licensed under the GNU LGPL version 2.1 or later.",
     ],
     "MPL-2.0": [
@@ -84,6 +89,27 @@ OTHER_LICENCES = [
     "Use, reproduction and distribution are governed by the Sample Community License.",
     "Proprietary and confidential. Unauthorized copying of this file is prohibited without a license.",
 ]
+#: Usual notices at full length. Their wording tells which lines belong together, not which family they are of.
+WHOLE_NOTICES = [
+    """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
+    You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
+    writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either
+    express or implied. See the License for the specific language governing permissions and limitations under the License.""",
+    """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+    (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,
+    publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+    subject to the following conditions:""",
+    *[
+        f"""This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as
+        published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.
+        This {what} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+        MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more details. You should have received
+        a copy of the GNU {kind} Public License along with this {what}."""
+        for what, kind, version in [("program", "General", "2"), ("program", "General", "3"), ("library", "Lesser General", "2.1"), ("library", "Lesser General", "3")]
+    ],
+    """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with
+    this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+]
 #: Ordinary sentences that use words of licence notices.
 ORDINARY = """The driver lost his license after the accident last year.
 The public library is free and open to any person on Sundays.
@@ -108,6 +134,9 @@ CONFIRMED = 0.4
 MISSED = 0.02
 
 _WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
+#: Marks of comments and quotes before and after the text of a line.
+_MARKS = re.compile(r"^\s*(?:<!--|/\*+|\*+/|\*+|//+!?|#+|--+|;+|%+|>+|(?:rem|dnl)\b)?\s*|\s*(?:\*+/|-->|\*+|#+)?\s*$", re.I)
+_SENTENCE_END = re.compile(r"[.!?:]\W*$")
 
 
 def words_of(paragraph: str) -> list[str]:
@@ -128,15 +157,25 @@ def variant(text: str, rng: random.Random) -> str:
     return " ".join(words)
 
 
+def joined(lines: list[str]) -> str:
+    """Lines as one, without comment marks."""
+    return " ".join(bare for line in lines if (bare := _MARKS.sub("", line)))
+
+
+#: First line, line after the last, and (family, probability, likeness).
+Found = tuple[int, int, tuple[str, float, float]]
+
+
 @dataclass
 class Model:
-    """Weights of the n-grams for each class, the classes' limits, and the templates' n-grams."""
+    """Weights of the n-grams for each class, the classes' limits, the templates' n-grams, and what known notices are worded like."""
 
     weights: dict[str, np.ndarray]
     bias: np.ndarray
     own_words: frozenset[str]
     limits: np.ndarray
     templates: dict[str, list[set[str]]]
+    wordings: frozenset[str]
 
     def probabilities(self, found: set[str]) -> np.ndarray:
         score = self.bias + sum((self.weights[g] for g in found if g in self.weights), np.zeros(len(CLASSES)))
@@ -157,6 +196,44 @@ class Model:
         sure = chance[best] >= self.limits[best] and likeness >= CONFIRMED
         return (CLASSES[best] if sure else "unknown", float(chance[best]), likeness)
 
+    def runs_on(self, before: list[str], after: list[str]) -> bool:
+        """Whether three words across the border of two lines stand so in a known notice, and three words of each line too."""
+        known = lambda words: any(" ".join(words[i : i + 3]) in self.wordings for i in range(len(words) - 2))
+        return known(before[-2:] + after[:2]) and all(len(words) < 3 or known(words) for words in (before, after))
+
+    def one_sentence(self, lines: list[str], a: Found, b: Found) -> Found | None:
+        """Both notices as one, if a sentence runs on from the first to the second and they are not of two families."""
+        named = {f[2][0] for f in (a, b)} - {"unknown"}
+        goes_on = a[1] == b[0] and not _SENTENCE_END.search(joined(lines[a[0] : a[1]])) and not joined(lines[b[0] : b[1]])[:1].isupper()
+        if not goes_on or a[2][0] != "unknown" != b[2][0]:
+            return None
+        found = self.classify(joined(lines[a[0] : b[1]]))
+        return (a[0], b[1], found) if found and (not named or found[0] in named) else None
+
+    def notices(self, text: str | None) -> list[Found]:
+        """Every notice of a text: its first line, the line after its last, and what ``classify`` says of it."""
+        lines = (text or "").split("\n")
+        words = {i: w for i, line in enumerate(lines) if (w := words_of(line))}
+        pieces: list[list[int]] = []
+        for i in words:  # known wording may run on over blank lines
+            if pieces and self.runs_on(words[pieces[-1][-1]], words[i]):
+                pieces[-1].append(i)
+            else:
+                pieces.append([i])
+        out: list[Found] = []
+        for piece in pieces:
+            single = [(i, i + 1, found) for i in piece if (found := self.classify(lines[i]))]
+            if len(piece) > 1:
+                whole = self.classify(joined(lines[piece[0] : piece[-1] + 1]))
+                if whole and (whole[0] != "unknown" or all(f[2][0] == "unknown" for f in single)):
+                    single = [(piece[0], piece[-1] + 1, whole)]
+            for found in single:
+                while out and (both := self.one_sentence(lines, out[-1], found)):
+                    out.pop()
+                    found = both
+                out.append(found)
+        return out
+
 
 def train(ordinary: list[str], seed: int = 0) -> Model:
     """Fits the classifier to variants of the templates and to ordinary paragraphs."""
@@ -186,9 +263,10 @@ def train(ordinary: list[str], seed: int = 0) -> Model:
         np.add.at(step, at_column, error[at_row])
         weights -= 0.5 * (step + 1e-4 * weights)
         bias -= 0.5 * error.sum(axis=0)
-    model = Model(
-        dict(zip(features, weights)), bias, frozenset(own), np.zeros(len(CLASSES)), {f: [grams(words_of(t)) for t in ts] for f, ts in known.items()}
-    )
+    templates = {f: [grams(words_of(t)) for t in ts] for f, ts in known.items()}
+    wordings = set().union(*(g for gs in templates.values() for g in gs), *(grams(words_of(t)) for t in WHOLE_NOTICES))
+    wordings = frozenset(g for g in wordings if g.count(" ") == 2 and set(g.split()) - everyday)
+    model = Model(dict(zip(features, weights)), bias, frozenset(own), np.zeros(len(CLASSES)), templates, wordings)
     reached = [[] for _ in CLASSES]
     for label, found in held_out:
         reached[label].append(model.probabilities(found)[label])
@@ -214,10 +292,10 @@ def scan(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     def prepare():
         def notices(whole: str | None) -> list[dict]:
-            out = []
-            for number, line in enumerate((whole or "").split("\n")):
-                if found := model.classify(line):
-                    out.append(dict(zip(("line", "family", "probability", "likeness", "notice"), (number, *found, line))))
+            out, lines = [], (whole or "").split("\n")
+            for first, end, found in model.notices(whole):
+                notice = lines[first] if end == first + 1 else joined(lines[first:end])
+                out.append(dict(zip(("line", "family", "probability", "likeness", "notice"), (first, *found, notice))))
             return out
 
         def compute(texts: pa.Array) -> list[pa.Array]:

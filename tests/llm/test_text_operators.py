@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -147,6 +148,20 @@ def test_licences_on_held_out_notices():
     assert model.classify("Licensed under the Example Public License, version 9.")[0] == "unknown"
 
 
+def test_wrapped_licence_notices_are_found_once():
+    model, rng = licences.train([]), random.Random(8)
+    whole = dict(zip(("Apache-2.0", "MIT", "GPL", "LGPL", "MPL-2.0"), (licences.WHOLE_NOTICES[i] for i in (0, 1, 3, 4, 6))))
+    for (family, notice), width, mark in itertools.product(whole.items(), (70, 80), ("", "# ", " * ")):
+        lines = [mark + line for line in textwrap.wrap(" ".join(notice.split()), width)]
+        text = "\n".join([prose(rng, 9), *lines, prose(rng, 9)])
+        assert [(first, end, found[0]) for first, end, found in model.notices(text)] == [(1, 1 + len(lines), family)]
+    # worded unlike the known notices after the first line, and notices of one line beside each other
+    said = "Licensed under the GNU LGPL version 2.1 or later, which\nlets the library be linked with software under any other license."
+    assert [found[0] for _, _, found in model.notices(said)] == ["LGPL"]
+    lines = ["Released under the MIT License", "Released under the MIT License.", "Licensed under CC BY 4.0.", prose(rng, 9), "Licensed under the Example Public License, version 9."]
+    assert [(first, found[0]) for first, _, found in model.notices("\n".join(lines))] == [(0, "MIT"), (1, "MIT"), (2, "CC-BY"), (4, "unknown")]
+
+
 def test_sketch_differences_equal_sets(spark):
     rng = random.Random(3)
     lines = [prose(rng, 3) for _ in range(400)]
