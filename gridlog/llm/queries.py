@@ -10,12 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlog.llm import bpe, html, licences, mixing, quality, sharding, simhash, tokenfiles
+from gridlog.llm import alignment, bpe, html, licences, mixing, quality, sharding, simhash, tokenfiles
 from gridlog.llm.common import read, stored
 from gridlog.session import work_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def vocabulary(name: str) -> str:
@@ -78,3 +79,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     return licences.scan(read(spark, data_dir, "documents").select("doc_id", "text"), licences.train([]))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' ids line up in every text, and how usual the links between them are."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = alignment.linked(docs, vocabulary(BYTE_VOCABULARY), vocabulary(PIECE_VOCABULARY))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

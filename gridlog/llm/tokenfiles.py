@@ -15,6 +15,7 @@ no shards.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,6 +31,9 @@ from gridlog.llm.common import stored
 #: Tokens after which a shard is closed (its last document stays whole).
 SHARD_TOKENS = 4_000_000
 END_ID = 0
+#: White space in a row from which a text takes the slower of two equal encoders.
+LONG_SPACE = 50_000
+LONG_SPACES = re.compile(rf"\s{{{LONG_SPACE}}}")
 #: Bits between two entries of a plane's directory of running counts.
 STRIDE = 512
 
@@ -117,13 +121,15 @@ class WaveletMatrix:
         return ids.astype(np.uint32)
 
 
-@lru_cache(maxsize=1)
-def byte_encoder(vocabulary: str):
+@lru_cache(maxsize=2)
+def byte_encoder(vocabulary: str, read_special: bool = True):
     """(function from a text to its ids, bits of an id) for a byte-level vocabulary file's content.
 
+    With ``read_special``, special tokens written out in a text become their ids; else they are plain text.
     A worker's later tasks use the encoder of its first.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     file = json.loads(vocabulary)
     byte_of = {c: b for b, c in byte_letters().items()}
@@ -133,7 +139,18 @@ def byte_encoder(vocabulary: str):
     ranks = {t: i for t, i in ranks.items() if i not in special.values()}
     encoding = tiktoken.Encoding("vocabulary", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens=special)
     bits = max(*ranks.values(), *special.values(), 1).bit_length()
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all"), bits
+    slower = Tokenizer.from_str(vocabulary)
+    slower.encode_special_tokens = not read_special
+
+    def encode(text: str) -> np.ndarray:
+        # the faster library's pattern search gives up on very long white space
+        if len(text) > LONG_SPACE and LONG_SPACES.search(text):
+            return np.array(slower.encode(text, add_special_tokens=False).ids, np.uint32)
+        if read_special:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        return np.array(encoding.encode_ordinary(text), np.uint32)
+
+    return encode, bits
 
 
 def write_shards(docs: DataFrame, path: str, vocabulary_file: str, end_id: int = END_ID, shard_tokens: int = SHARD_TOKENS) -> None:
@@ -206,5 +223,5 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    placed = shards.join(F.broadcast(starts), ["range", "part"])
+    placed = shards.join(starts, ["range", "part"])
     return placed.mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")
