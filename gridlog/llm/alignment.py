@@ -20,7 +20,7 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +35,11 @@ from gridlog.llm.tokenfiles import byte_encoder
 #: White space with what stands behind it, up to a space or line break after a word.
 STRETCH = re.compile(rf"[{SPACE}]*+[^{SPACE}]++(?:(?![ \n])[{SPACE}]++[^{SPACE}]*+)*+|[{SPACE}]++")
 #: Aligned stretches that a task remembers before it starts afresh; bounds its memory, not its results.
-REMEMBERED = 300_000
-#: Stretches that are aligned at once.
+REMEMBERED = 150_000
+#: Stretches that are aligned at once, and characters of the texts that are cut into stretches at once.
 TOGETHER = 5_000
+CHARACTERS = 1_000_000
+SLICE_ROWS = 500
 IDS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
 
@@ -116,8 +118,18 @@ class Aligner:
             cut.append([packed[i:j] for i, j in zip(at, at[1:])])
         self.known.update(zip(stretches, zip(*cut)))
 
-    def align(self, texts: list[str | None]) -> list[tuple[bytes, ...]]:
+    def align(self, texts: Iterable[str | None]) -> Iterator[tuple[bytes, ...]]:
         """(ids of a, ids of b, group sizes in a, in b) of each text as packed 32-bit integers, empty without tokens."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text or "")
+            if size > CHARACTERS:
+                yield from self.align_together(held)
+                held, size = [], 0
+        yield from self.align_together(held)
+
+    def align_together(self, texts: list[str | None]) -> list[tuple[bytes, ...]]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         cut = [STRETCH.findall(" " + t) if t else [] for t in texts]
@@ -153,7 +165,7 @@ def align(docs: DataFrame, byte_vocabulary_file: str, piece_model_file: str, tex
 
     def prepare() -> Callable[[pa.Array], list[pa.Array]]:
         aligner = Aligner(vocabulary, model)
-        return lambda texts: [packed_lists(v) for v in zip(*aligner.align(texts.to_pylist()))]
+        return lambda texts: [packed_lists(v) for v in zip(*aligner.align(t.as_py() for t in texts))]
 
     return add_from_text(docs, text, prepare, [T.StructField(c, T.ArrayType(T.IntegerType())) for c in IDS])
 
@@ -188,6 +200,13 @@ class Groups:
         return ["".join(out[a:b])[:-1] for a, b in zip(ends - self.n_a - self.n_b, ends)]
 
 
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches in smaller ones, which bound a task's memory."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
     """(a_id, b_id, links, best): how often two ids end together, and whether no other id ends more often with ``b_id``.
 
@@ -197,7 +216,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             found, times = np.unique(Groups(batch).links(), return_counts=True)
             keys, at = np.unique(np.concatenate([keys, found]), return_inverse=True)
             counts = np.bincount(at, np.concatenate([counts, times]), len(keys)).astype(np.int64)
@@ -224,7 +243,7 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = shared.value
-        for batch in batches:
+        for batch in in_slices(batches):
             groups = Groups(batch)
             at = np.searchsorted(pairs, groups.links())
             row = np.repeat(np.arange(len(batch)), groups.n_groups)
