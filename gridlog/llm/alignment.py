@@ -20,25 +20,28 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlog.llm.bpe import SPACE, byte_letters, load
-from gridlog.llm.common import add_from_text, stored
+from gridlog.llm.common import stored
 from gridlog.llm.tokenfiles import byte_encoder
 
 #: White space with what stands behind it, up to a space or line break after a word.
 STRETCH = re.compile(rf"[{SPACE}]*+[^{SPACE}]++(?:(?![ \n])[{SPACE}]++[^{SPACE}]*+)*+|[{SPACE}]++")
 #: Aligned stretches that a task remembers before it starts afresh; bounds its memory, not its results.
-REMEMBERED = 150_000
-#: Stretches that are aligned at once, and characters of the texts that are cut into stretches at once.
+REMEMBERED = 500_000
+#: Stretches that are aligned at once.
 TOGETHER = 5_000
-CHARACTERS = 1_000_000
+#: Bytes of texts, and rows of ids, that a task holds at once.
+SLICE_BYTES = 2_000_000
 SLICE_ROWS = 500
 IDS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
@@ -87,10 +90,15 @@ class Aligner:
             raise ValueError("the piece vocabulary has tokens that run from a word into a space")
         self.lengths_a, self.lengths_b = (np.array([len(t) for t in of]) for of in (self.bytes_a, self.bytes_b))
         self.lead = self.pieces.encode("x")
-        self.known: dict[str, tuple[bytes, ...] | None] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}  # number of each stretch, -1 if bytes are lost
+        self.values = [np.empty(0, np.int32) for _ in IDS]  # ids and group sizes of all stretches
+        self.ends = [np.zeros(1, np.int64) for _ in IDS]  # where those of each stretch end
 
     def learn(self, stretches: list[str]) -> None:
-        """Aligns stretches as one text and notes each one's ids and group sizes, or None if bytes are lost.
+        """Aligns stretches as one text and remembers each one's ids and group sizes.
 
         Each must end in a word, so that it stands apart from the next, or be the only one.
         """
@@ -101,7 +109,7 @@ class Aligner:
         b = b[len(self.lead) :] if b[: len(self.lead)] == self.lead else []
         if any(b"".join([of[i] for i in ids]) != whole for of, ids in ((self.bytes_a, a.tolist()), (self.bytes_b, b))):
             if len(stretches) == 1:
-                self.known[text] = None
+                self.known[text] = -1
                 return
             half = len(stretches) // 2
             self.learn(stretches[:half])
@@ -111,63 +119,68 @@ class Aligner:
         ranks = [np.array(r) for r in common_ends(ends_a.tolist(), ends_b.tolist())]
         ends = np.cumsum([len(s.encode()) for s in stretches])
         group = np.searchsorted(ends_a[ranks[0] - 1], ends) + 1  # groups up to the end of each stretch
-        parts = [(a, ranks[0][group - 1]), (b, ranks[1][group - 1]), *((np.diff(r, prepend=0), group) for r in ranks)]
-        cut = []
-        for values, upto in parts:
-            packed, at = np.asarray(values, "<i4").tobytes(), [0, *(4 * upto).tolist()]
-            cut.append([packed[i:j] for i, j in zip(at, at[1:])])
-        self.known.update(zip(stretches, zip(*cut)))
-
-    def align(self, texts: Iterable[str | None]) -> Iterator[tuple[bytes, ...]]:
-        """(ids of a, ids of b, group sizes in a, in b) of each text as packed 32-bit integers, empty without tokens."""
-        held, size = [], 0
-        for text in texts:
-            held.append(text)
-            size += len(text or "")
-            if size > CHARACTERS:
-                yield from self.align_together(held)
-                held, size = [], 0
-        yield from self.align_together(held)
-
-    def align_together(self, texts: list[str | None]) -> list[tuple[bytes, ...]]:
+        found = [(a, ranks[0][group - 1]), (b, ranks[1][group - 1]), *((np.diff(r, prepend=0), group) for r in ranks)]
+        self.known.update(zip(stretches, range(len(self.ends[0]) - 1, len(self.ends[0]) + len(stretches))))
+        for i, (values, upto) in enumerate(found):
+            self.ends[i] = np.concatenate([self.ends[i], upto + len(self.values[i])])
+            self.values[i] = np.concatenate([self.values[i], np.asarray(values, np.int32)])
+
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """(ids of a, ids of b, group sizes in a, in b) of each text, empty without tokens."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.forget()
         cut = [STRETCH.findall(" " + t) if t else [] for t in texts]
-        new = list({s: None for stretches in cut for s in stretches if s not in self.known})
+        flat = list(chain.from_iterable(cut))
+        new = list(set(flat).difference(self.known))
         together = [s for s in new if not s[-1].isspace()]
         for at in range(0, len(together), TOGETHER):
             self.learn(together[at : at + TOGETHER])
         for s in new:
             if s[-1].isspace():
                 self.learn([s])
-        found = []
-        for stretches in cut:
-            parts = [self.known[s] for s in stretches]
-            found.append(tuple(map(b"".join, zip(*parts))) if parts and None not in parts else (b"",) * 4)
-        return found
-
-
-def packed_lists(values: Sequence[bytes]) -> pa.Array:
-    """A list array of 32-bit integers from packed ones."""
-    ends = np.cumsum([0, *(len(v) // 4 for v in values)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(values), "<i4")))
+        numbers = np.fromiter(map(self.known.__getitem__, flat), np.int64, len(flat))
+        text_ends = np.cumsum([0, *map(len, cut)])
+        lost = np.concatenate([[0], np.cumsum(numbers < 0)])[text_ends]
+        numbers = numbers[np.repeat(np.diff(lost) == 0, np.diff(text_ends))]
+        text_ends = np.cumsum([0, *np.where(np.diff(lost) == 0, np.diff(text_ends), 0)])
+        lists = []
+        for values, ends in zip(self.values, self.ends):
+            sizes = ends[numbers + 1] - ends[numbers]
+            upto = np.concatenate([[0], np.cumsum(sizes)])
+            taken = values[np.arange(upto[-1]) + np.repeat(ends[numbers] - upto[:-1], sizes)]
+            lists.append(pa.ListArray.from_arrays(pa.array(upto[text_ends], pa.int32()), pa.array(taken)))
+        return lists
+
+
+def in_slices(batches: Iterable[pa.RecordBatch], text: str | None = None) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches in smaller ones, which bound a task's memory: by rows, and by the bytes of a text column."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy() if text else np.ones(len(batch))
+        part = np.cumsum(size) // (SLICE_BYTES if text else SLICE_ROWS)
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
 
 
 def align(docs: DataFrame, byte_vocabulary_file: str, piece_model_file: str, text: str = "text") -> DataFrame:
     """Replaces a text column by both sides' ids and the number of ids of each group.
 
     The first group covers the first ``a_sizes[0]`` of ``a_ids`` and the first
-    ``b_sizes[0]`` of ``b_ids``, and so on.
+    ``b_sizes[0]`` of ``b_ids``, and so on. Columns of ``docs`` named like these are replaced.
     """
     vocabulary = load(byte_vocabulary_file)
     with open(piece_model_file, "rb") as file:
         model = file.read()
+    text = next(c for c in docs.columns if c.lower() == text.lower())
+    kept = [f for f in docs.schema.fields if f.name != text and f.name.lower() not in IDS]
+    schema = T.StructType([*kept, *(T.StructField(c, T.ArrayType(T.IntegerType())) for c in IDS)])
 
-    def prepare() -> Callable[[pa.Array], list[pa.Array]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(vocabulary, model)
-        return lambda texts: [packed_lists(v) for v in zip(*aligner.align(t.as_py() for t in texts))]
+        for batch in in_slices(batches, text):
+            lists = aligner.align(batch.column(text).to_pylist())
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *lists], names=schema.names)
 
-    return add_from_text(docs, text, prepare, [T.StructField(c, T.ArrayType(T.IntegerType())) for c in IDS])
+    return docs.mapInArrow(run, schema)
 
 
 class Groups:
@@ -200,13 +213,6 @@ class Groups:
         return ["".join(out[a:b])[:-1] for a, b in zip(ends - self.n_a - self.n_b, ends)]
 
 
-def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of Arrow batches in smaller ones, which bound a task's memory."""
-    for batch in batches:
-        for at in range(0, len(batch), SLICE_ROWS):
-            yield batch.slice(at, SLICE_ROWS)
-
-
 def link_counts(aligned: DataFrame) -> DataFrame:
     """(a_id, b_id, links, best): how often two ids end together, and whether no other id ends more often with ``b_id``.
 
