@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlog.llm import alignment, bpe, html, licences, mixing, quality, sharding, simhash, tokenfiles
+from gridlog.llm import alignment, bpe, html, licences, mixing, personal, quality, sharding, simhash, tokenfiles
 from gridlog.llm.common import read, stored
 from gridlog.session import work_path
 
@@ -87,3 +87,16 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     found = alignment.linked(docs, vocabulary(BYTE_VOCABULARY), vocabulary(PIECE_VOCABULARY))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every text: counts and digest of what stands in plain sight, and all spans."""
+    found = personal.find_personal_data(read(spark, data_dir, "documents").select("doc_id", "text"))
+    plain = F.filter("personal", lambda s: ~s["disguised"])
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, personal.KINDS),
+        F.sha2(personal.as_text(plain), 256).alias("base_sha256"),
+        personal.as_text(F.col("personal")).alias("spans"),
+    )
