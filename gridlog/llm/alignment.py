@@ -36,13 +36,13 @@ from gridlog.llm.tokenfiles import byte_encoder
 
 #: White space with what stands behind it, up to a space or line break after a word.
 STRETCH = re.compile(rf"[{SPACE}]*+[^{SPACE}]++(?:(?![ \n])[{SPACE}]++[^{SPACE}]*+)*+|[{SPACE}]++")
-#: Aligned stretches that a task remembers before it starts afresh; bounds its memory, not its results.
-REMEMBERED = 500_000
+#: Aligned stretches that a task remembers before it drops half of them; bounds its memory, not its results.
+REMEMBERED = 200_000
 #: Stretches that are aligned at once.
 TOGETHER = 5_000
 #: Bytes of texts, and rows of ids, that a task holds at once.
-SLICE_BYTES = 2_000_000
-SLICE_ROWS = 500
+SLICE_BYTES = 1_000_000
+SLICE_ROWS = 250
 IDS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
 
@@ -90,13 +90,27 @@ class Aligner:
             raise ValueError("the piece vocabulary has tokens that run from a word into a space")
         self.lengths_a, self.lengths_b = (np.array([len(t) for t in of]) for of in (self.bytes_a, self.bytes_b))
         self.lead = self.pieces.encode("x")
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}  # number of each stretch, -1 if bytes are lost
+        self.times = np.empty(0, np.int64)  # how often each was met
         self.values = [np.empty(0, np.int32) for _ in IDS]  # ids and group sizes of all stretches
         self.ends = [np.zeros(1, np.int64) for _ in IDS]  # where those of each stretch end
 
+    def forget(self) -> None:
+        """Drops the half of the stretches that were met least."""
+        kept = np.flatnonzero(self.times > np.median(self.times))
+        stretches = [s for s, number in self.known.items() if number >= 0]  # in the order of their numbers
+        for i in range(len(IDS)):
+            self.values[i], self.ends[i] = self.gather(i, kept)
+        self.known = {stretches[old]: new for new, old in enumerate(kept.tolist())}
+        self.times = self.times[kept]
+
+    def gather(self, i: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids or group sizes of stretches one after the other, and where those of each end, from 0."""
+        values, ends = self.values[i], self.ends[i]
+        sizes = ends[numbers + 1] - ends[numbers]
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        return values[np.arange(upto[-1]) + np.repeat(ends[numbers] - upto[:-1], sizes)], upto
+
     def learn(self, stretches: list[str]) -> None:
         """Aligns stretches as one text and remembers each one's ids and group sizes.
 
@@ -143,13 +157,11 @@ class Aligner:
         lost = np.concatenate([[0], np.cumsum(numbers < 0)])[text_ends]
         numbers = numbers[np.repeat(np.diff(lost) == 0, np.diff(text_ends))]
         text_ends = np.cumsum([0, *np.where(np.diff(lost) == 0, np.diff(text_ends), 0)])
-        lists = []
-        for values, ends in zip(self.values, self.ends):
-            sizes = ends[numbers + 1] - ends[numbers]
-            upto = np.concatenate([[0], np.cumsum(sizes)])
-            taken = values[np.arange(upto[-1]) + np.repeat(ends[numbers] - upto[:-1], sizes)]
-            lists.append(pa.ListArray.from_arrays(pa.array(upto[text_ends], pa.int32()), pa.array(taken)))
-        return lists
+        met = np.bincount(numbers, minlength=len(self.ends[0]) - 1)
+        met[: len(self.times)] += self.times
+        self.times = met
+        found = (self.gather(i, numbers) for i in range(len(IDS)))
+        return [pa.ListArray.from_arrays(pa.array(upto[text_ends], pa.int32()), pa.array(values)) for values, upto in found]
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], text: str | None = None) -> Iterator[pa.RecordBatch]:
