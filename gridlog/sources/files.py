@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlog.session import qualified, work_path
+from gridlog.sources.quoted import read_records
 
 def relative_source(spark: SparkSession, folder: str, path: Column | None = None) -> Column:
     """A file's path relative to ``folder``, from ``_metadata.file_path``, which is URL-encoded like the root."""
@@ -82,18 +83,27 @@ def _with_source(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
     return df.select(relative_source(spark, folder).alias("source_file"), *df.columns)
 
 
-def read_positional(spark: SparkSession, folder: str, sep: str = "\t", quote: str = "",
-                    escape: str | None = None) -> DataFrame:
-    """Delimited files without a header: columns ``_c0, _c1, ...``; every line is a row, header lines too.
+def _read_quoted(spark: SparkSession, folder: str, header: bool, options: Mapping[str, str]) -> DataFrame:
+    """Standard comma-separated files whose quoted fields may hold line breaks; large files are read by many tasks."""
+    options = {"sep": ",", "quote": '"', "escape": '"', **options}
+    schema = _reader(spark).options(header=header, multiLine=True, **options).csv(folder).schema  # from the first record
+    records = read_records(spark, text_scan(spark.read, folder), options["quote"], skip_first=header)
+    record = F.regexp_replace("record", r"\r\z", "")
+    names = [*schema.names[:-1], *(name.removesuffix("\r") for name in schema.names[-1:])]
+    fields = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
+    parsed = records.where(F.trim(record) != "").select("path", F.from_csv(record, fields, options).alias("fields"))
+    return parsed.select(relative_source(spark, folder, F.col("path")).alias("source_file"), "fields.*")
 
-    ``quote=""`` turns quote handling off; with ``quote='"'`` and
-    ``escape='"'`` a doubled quote inside a quoted field reads as one quote.
+
+def read_positional(spark: SparkSession, folder: str, sep: str = "\t", quote: str = "") -> DataFrame:
+    """Delimited files without a header: columns ``_c0, _c1, ...``; every record is a row, header lines too.
+
+    ``quote=""`` turns quote handling off, and every line is a record. With a quote, a
+    doubled one inside a quoted field reads as one, and quoted fields may hold line breaks.
     """
-    options = {"sep": sep, "quote": quote, "header": False, "lineSep": "\n"}
-    if escape is not None:
-        options["escape"] = escape
-    df = _reader(spark).options(**options).csv(folder)
-    return _with_source(spark, folder, df)
+    if quote:
+        return _read_quoted(spark, folder, False, {"sep": sep, "quote": quote, "escape": quote})
+    return _with_source(spark, folder, _reader(spark).csv(folder, sep=sep, quote="", header=False, lineSep="\n"))
 
 
 def read_tsv_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,18 +115,18 @@ def read_tsv_raw(spark: SparkSession, folder: str) -> DataFrame:
 def read_csv_header(spark: SparkSession, folder: str, multi_line: bool = False, keep_empty: bool = False) -> DataFrame:
     """Standard comma-separated files with a header and "" as the escaped quote.
 
-    Files are read splittably unless ``multi_line`` is set, which lets quoted
-    fields hold line breaks at the price of reading each file in one task;
-    set it when the producer may write such fields. Empty strings read as NULL;
+    Set ``multi_line`` when quoted fields may hold line breaks. Empty strings read as NULL;
     with ``keep_empty`` only fields without quotes do, and "" stays empty text.
     """
     # without quotes, an empty field reads as the null value; a lone NUL is no text that a log holds
-    null_value = "\0" if keep_empty else None
-    df = _reader(spark).csv(folder, header=True, quote='"', escape='"', multiLine=multi_line, nullValue=null_value)
-    out = _with_source(spark, folder, df)
+    options = {"nullValue": "\0"} if keep_empty else {}
+    if multi_line:
+        out = _read_quoted(spark, folder, True, options)
+    else:
+        out = _with_source(spark, folder, _reader(spark).options(**options).csv(folder, header=True, quote='"', escape='"'))
     if keep_empty:
         return out
-    return out.select("source_file", *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in df.columns])
+    return out.select("source_file", *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in out.columns if c != "source_file"])
 
 
 def read_json_folder(spark: SparkSession, folder: str, schema=None) -> DataFrame:
