@@ -30,11 +30,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def row_key(*columns: str) -> Column:
     """A 64-bit digest of the named columns, to find a row again beside its id."""
     return F.xxhash64(*[F.col(c) for c in columns])
 
 
+def join_back(docs: DataFrame, key: tuple[str, ...], found: DataFrame, how: str = "inner") -> tuple[DataFrame, dict[str, str]]:
+    """Joins ``found`` (doc_id, row_key and any others) to the rows of ``docs`` with that id and digest of ``key``.
+
+    Also returns the names under which the columns of ``found`` stand beside those of ``docs``.
+    """
+    names = {c: spare_name(docs, f"found_{c}") for c in found.columns}
+    other = found.select(*[F.col(c).alias(name) for c, name in names.items()])
+    same = F.col("doc_id").eqNullSafe(F.col(names["doc_id"])) & (row_key(*key) == F.col(names["row_key"]))
+    return docs.join(other, same, how), names
+
+
 def add_from_text(
     df: DataFrame,
     text: str,

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlog.llm.common import WORD, row_key, stored
+from gridlog.llm.common import WORD, join_back, row_key, stored
 
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -96,7 +96,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     Rows equal in id, source and text share one decision.
     """
     times = F.round(F.try_divide("taken", "size")).cast("int")
-    plan = mix(docs, **settings).withColumn("_times", times).where("_times > 0")
-    plan = plan.groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key")).agg(F.max("_times").alias("_times"))
-    found = (F.col("doc_id").eqNullSafe(F.col("_id"))) & (row_key("doc_id", "source", "text") == F.col("_key"))
-    return docs.join(plan, found).withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*[docs[c] for c in docs.columns])
+    plan = mix(docs, **settings).withColumn("times", times).where("times > 0")
+    plan = plan.groupBy("doc_id", "row_key").agg(F.max("times").alias("times"))
+    planned, names = join_back(docs, ("doc_id", "source", "text"), plan)
+    return planned.select(F.inline(F.array_repeat(F.struct(*docs.columns), F.col(names["times"]))))

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlog.llm.common import add_from_text, row_key, stored
+from gridlog.llm.common import add_from_text, join_back, row_key, stored
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -215,6 +215,5 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with all their columns."""
-    kept = judge(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key")).distinct()
-    found = F.col("doc_id").eqNullSafe(F.col("_id")) & (row_key("lang", "source", "text") == F.col("_key"))
-    return docs.join(kept, found, "left_semi")
+    kept = judge(docs).where("kept").select("doc_id", "row_key").distinct()
+    return join_back(docs, ("lang", "source", "text"), kept, "left_semi")[0]

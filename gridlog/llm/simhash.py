@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlog.llm.common import add_from_text, row_key, stored
+from gridlog.llm.common import add_from_text, join_back, row_key, spare_name, stored
 from gridlog.llm.graph import components
 
 BITS = 64
@@ -268,10 +268,10 @@ def first_of_each(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTA
     different documents: each group of them keeps one. Rows without an id stay only where no
     document with an id is near them.
     """
-    slim = docs.select("doc_id", "text", row_key("doc_id", "text").alias("_row"))
+    slim = docs.select("doc_id", "text", row_key("doc_id", "text").alias("row"))
     found = stored(fingerprints(slim, "text", shingle), "simhash")
     first = grouped(found, distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    stays = first.groupBy("root", "component_id").agg(F.min("_row").alias("_kept_row"))
-    keyed = docs.withColumn("_row", row_key("doc_id", "text"))
-    same = keyed["doc_id"].eqNullSafe(stays["component_id"]) & (keyed["_row"] == stays["_kept_row"])
-    return keyed.join(stays, same, "left_semi").dropDuplicates(["doc_id", "_row"]).drop("_row")
+    stays = first.groupBy("root", "component_id").agg(F.min("row").alias("row_key"))
+    row = spare_name(docs, "row")
+    kept, _ = join_back(docs, ("doc_id", "text"), stays.select(F.col("component_id").alias("doc_id"), "row_key"), "left_semi")
+    return kept.withColumn(row, row_key("doc_id", "text")).dropDuplicates(["doc_id", row]).drop(row)
