@@ -5,6 +5,7 @@ from gridlog.functions.columns import (
     epoch_to_ntz,
     epoch_to_timestamp,
     floor_epoch,
+    in_timestamp_range,
     int_text,
     is_success,
     local_wall_time,
@@ -27,6 +28,7 @@ __all__ = [
     "epoch_to_ntz",
     "epoch_to_timestamp",
     "floor_epoch",
+    "in_timestamp_range",
     "int_text",
     "is_success",
     "local_wall_time",

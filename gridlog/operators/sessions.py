@@ -18,7 +18,7 @@ from gridlog.functions import epoch_to_timestamp, floor_epoch, utc_date
 SESSION_GAP_SECONDS = 1800
 
 
-def _mark_sessions(per_second: DataFrame, gap: int) -> DataFrame:
+def mark_sessions(per_second: DataFrame, gap: int) -> DataFrame:
     """Adds ``session_start`` (epoch) to rows keyed by (host, epoch), one row per second."""
     w = Window.partitionBy("host").orderBy("epoch")
     prev = F.lag("epoch").over(w)
@@ -37,7 +37,7 @@ def host_sessions(req: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """
     cells = req.where(F.col("epoch").isNotNull()).groupBy("host", "epoch", "url").agg(F.count(F.lit(1)).alias("n"))
     # The per-host window sees seconds only; URLs join their visit afterwards.
-    marked = _mark_sessions(cells.select("host", "epoch").distinct(), gap)
+    marked = mark_sessions(cells.select("host", "epoch").distinct(), gap)
     per_url = cells.join(marked, ["host", "epoch"]).groupBy("host", "session_start", "url").agg(
         F.sum("n").alias("n"), F.max("epoch").alias("last"))
     return (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gridlog.functions import (
     epoch_to_timestamp,
     floor_epoch,
+    in_timestamp_range,
     int_text,
     is_success,
     local_wall_time,
@@ -165,7 +166,8 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------- calendar reports ---
 
 def _timed(req: DataFrame) -> DataFrame:
-    return req.where(F.col("epoch").isNotNull())
+    """Requests with a time that has a calendar date (years 1 to 9999)."""
+    return req.where(in_timestamp_range("epoch"))
 
 
 def daily_traffic(req: DataFrame) -> DataFrame:
@@ -316,7 +318,7 @@ def bytes_by_url(req: DataFrame) -> DataFrame:
 def url_section(url: str | Column) -> Column:
     """Text between a URL's first and second '/', '' for '/', '?' when it does not start with '/'."""
     u = F.col(url) if isinstance(url, str) else url
-    return F.when(u.startswith("/"), F.substring_index(F.substring(u, 2, 1 << 30), "/", 1)).otherwise(F.lit("?"))
+    return F.when(u.startswith("/"), F.substring_index(F.substring(u, F.lit(2), F.length(u)), "/", 1)).otherwise(F.lit("?"))
 
 
 def path_rollup(req: DataFrame) -> DataFrame:

@@ -417,7 +417,8 @@ def daily_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed:
     powers divided by their sum, so clusters reflect when energy is used,
     not how much. An hour without readings takes the mean of the day's other
     hours, and a day without any use is flat; ``hours`` tells how many hours
-    were read. Output: meter_id, date, cluster, day_kwh, peak_hour, hours.
+    were read. If there are no more different curves than clusters, each curve is a
+    cluster. Output: meter_id, date, cluster, day_kwh, peak_hour, hours.
     """
     flat = _settled(spark, data_dir).where(F.col("ap").isNotNull())
     hourly = flat.groupBy("meter_id", utc_date("time").alias("date"), utc_hour("time").alias("hour")).agg(
@@ -430,8 +431,13 @@ def daily_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed:
     # KMeans passes over its input many times; the vectors (one per meter-day) are written once.
     checkpoint_dir(spark)
     vectors = days.select("meter_id", "date", "day_kwh", "hours", array_to_vector(shape).alias("features")).checkpoint()
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
-    scored = model.transform(vectors).withColumn("shape", vector_to_array("features"))
+    vectors = vectors.withColumn("shape", vector_to_array("features"))
+    shapes = vectors.select("shape").distinct().limit(k + 1).collect()
+    if len(shapes) > k:
+        scored = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors).transform(vectors)
+    else:  # each curve is a cluster of its own
+        own = spark.createDataFrame([(r["shape"], i) for i, r in enumerate(sorted(shapes))], "shape array<double>, cluster int")
+        scored = vectors.join(F.broadcast(own), "shape")
     peak = F.array_position(F.col("shape"), F.array_max(F.col("shape"))) - 1
     return scored.select("meter_id", "date", F.col("cluster").cast("int").alias("cluster"), "day_kwh",
                          peak.cast("int").alias("peak_hour"), "hours")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridlog.plans import etl, meter, weblog
+from gridlog.plans import etl, meter, traffic, weblog
 from helpers import assert_same, data_dir, duck
 
 ARCHIVE_SQL = """
@@ -68,6 +68,9 @@ CASES = [
     (weblog.daily_visits, weblog.DAILY_VISITS_SQL),
     (meter.quarantine_lines, meter.QUARANTINE_LINES_SQL),
     (meter.readings_upsert, meter.READINGS_UPSERT_SQL),
+    (traffic.delivery_load, traffic.DELIVERY_LOAD_SQL),
+    (traffic.weekly_retention, traffic.WEEKLY_RETENTION_SQL),
+    (traffic.entry_exit_urls, traffic.ENTRY_EXIT_URLS_SQL),
 ]
 
 ORDERED = [
