@@ -43,7 +43,7 @@ TOGETHER = 5_000
 #: Bytes of texts, and rows of ids, that a task holds at once.
 SLICE_BYTES = 1_000_000
 SLICE_ROWS = 250
-IDS = {"a_ids": T.IntegerType(), "b_ids": T.IntegerType(), "a_last": T.BooleanType(), "b_last": T.BooleanType()}
+IDS = ("a_ids", "b_ids")
 
 
 def common_ends(a: Sequence[int], b: Sequence[int]) -> tuple[list[int], list[int]]:
@@ -92,7 +92,7 @@ class Aligner:
         self.lead = self.pieces.encode("x")
         self.known: dict[str, int] = {}  # number of each stretch, -1 if bytes are lost
         self.times = np.empty(0, np.int64)  # how often each was met
-        self.values = [np.empty(0, t) for t in (np.int32, np.int32, bool, bool)]  # as in IDS, of all stretches
+        self.values = [np.empty(0, np.uint32) for _ in IDS]  # marked ids of all stretches
         self.ends = [np.zeros(1, np.int64) for _ in IDS]  # where those of each stretch end
 
     def forget(self) -> None:
@@ -105,14 +105,14 @@ class Aligner:
         self.times = self.times[kept]
 
     def gather(self, i: int, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids or flags of stretches one after the other, and where those of each end, from 0."""
+        """Marked ids of stretches one after the other, and where those of each end, from 0."""
         values, ends = self.values[i], self.ends[i]
         sizes = ends[numbers + 1] - ends[numbers]
         upto = np.concatenate([[0], np.cumsum(sizes)])
         return values[np.arange(upto[-1]) + np.repeat(ends[numbers] - upto[:-1], sizes)], upto
 
     def learn(self, stretches: list[str]) -> None:
-        """Aligns stretches as one text and remembers each one's ids and which of them end a group.
+        """Aligns stretches as one text and remembers each one's marked ids.
 
         Each must end in a word, so that it stands apart from the next, or be the only one.
         """
@@ -133,15 +133,15 @@ class Aligner:
         ranks = [np.array(r) for r in common_ends(ends_a.tolist(), ends_b.tolist())]
         ends = np.cumsum([len(s.encode()) for s in stretches])
         group = np.searchsorted(ends_a[ranks[0] - 1], ends) + 1  # groups up to the end of each stretch
-        lasts = [np.isin(np.arange(len(ids)) + 1, r, assume_unique=True) for ids, r in zip((a, b), ranks)]
-        found = [(ids, ranks[side][group - 1]) for ids, side in ((a, 0), (b, 1), (lasts[0], 0), (lasts[1], 1))]
         self.known.update(zip(stretches, range(len(self.ends[0]) - 1, len(self.ends[0]) + len(stretches))))
-        for i, (values, upto) in enumerate(found):
-            self.ends[i] = np.concatenate([self.ends[i], upto + len(self.values[i])])
-            self.values[i] = np.concatenate([self.values[i], np.asarray(values, self.values[i].dtype)])
+        for i, (ids, rank) in enumerate(zip((a, b), ranks)):
+            marked = 2 * np.asarray(ids, np.uint32)
+            marked[rank - 1] += 1
+            self.ends[i] = np.concatenate([self.ends[i], rank[group - 1] + len(self.values[i])])
+            self.values[i] = np.concatenate([self.values[i], marked])
 
     def align(self, texts: list[str | None]) -> list[pa.Array]:
-        """The lists named in IDS of each text, empty without tokens."""
+        """The marked ids of both sides of each text, packed; empty without tokens."""
         if len(self.known) > REMEMBERED:
             self.forget()
         cut = [STRETCH.findall(" " + t) if t else [] for t in texts]
@@ -162,7 +162,8 @@ class Aligner:
         met[: len(self.times)] += self.times
         self.times = met
         found = (self.gather(i, numbers) for i in range(len(IDS)))
-        return [pa.ListArray.from_arrays(pa.array(upto[text_ends], pa.int32()), pa.array(values)) for values, upto in found]
+        buffers = ([None, pa.py_buffer((4 * upto[text_ends]).astype(np.int32)), pa.py_buffer(values)] for values, upto in found)
+        return [pa.Array.from_buffers(pa.binary(), len(texts), b) for b in buffers]
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], text: str | None = None) -> Iterator[pa.RecordBatch]:
@@ -175,42 +176,47 @@ def in_slices(batches: Iterable[pa.RecordBatch], text: str | None = None) -> Ite
 
 
 def align(docs: DataFrame, byte_vocabulary_file: str, piece_model_file: str, text: str = "text") -> DataFrame:
-    """Replaces a text column by both sides' ids, ``a_ids`` and ``b_ids``.
+    """Replaces a text column by both sides' marked ids, ``a_ids`` and ``b_ids``.
 
-    ``a_last`` and ``b_last`` tell which ids are the last of their group; the first group of
-    one side covers the same bytes as that of the other, and so on. Columns of ``docs`` named
-    like these are replaced.
+    They are packed as little-endian unsigned 32-bit integers: twice each id, plus one where
+    it is the last of its group. The first group of one side covers the same bytes as that of
+    the other, and so on. Columns of ``docs`` named like these are replaced.
     """
     vocabulary = load(byte_vocabulary_file)
     with open(piece_model_file, "rb") as file:
         model = file.read()
     text = next(c for c in docs.columns if c.lower() == text.lower())
     kept = [f for f in docs.schema.fields if f.name != text and f.name.lower() not in IDS]
-    schema = T.StructType([*kept, *(T.StructField(c, T.ArrayType(t)) for c, t in IDS.items())])
+    schema = T.StructType([*kept, *(T.StructField(c, T.BinaryType()) for c in IDS)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(vocabulary, model)
         for batch in in_slices(batches, text):
-            lists = aligner.align(batch.column(text).to_pylist())
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *lists], names=schema.names)
+            ids = aligner.align(batch.column(text).to_pylist())
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *ids], names=schema.names)
 
     return docs.mapInArrow(run, schema)
 
 
+def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(ids of all rows, where each group ends, number of ids of each row) from packed marked ids."""
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset : column.offset + len(column) + 1] // 4
+    marked = np.frombuffer(data, "<u4", ends[-1])[ends[0] :] if ends[-1] else np.empty(0, np.uint32)
+    return (marked >> 1).astype(np.int64), np.flatnonzero(marked & 1) + 1, np.diff(ends).astype(np.int64)
+
+
 class Groups:
     """The aligned ids of one Arrow batch."""
 
     def __init__(self, batch: pa.RecordBatch):
-        lists = [batch.column(batch.schema.get_field_index(c)) for c in IDS]
-        self.ids_a, self.ids_b, last_a, last_b = (c.flatten().to_numpy(zero_copy_only=False) for c in lists)
-        self.upto_a, self.upto_b = (np.flatnonzero(last.astype(bool)) + 1 for last in (last_a, last_b))
+        (self.ids_a, self.upto_a, self.n_a), (self.ids_b, self.upto_b, self.n_b) = (unpack(batch.column(batch.schema.get_field_index(c))) for c in IDS)
         self.sizes_a, self.sizes_b = (np.diff(upto, prepend=0) for upto in (self.upto_a, self.upto_b))
-        self.n_a, self.n_b = (np.diff(c.offsets.to_numpy()).astype(np.int64) for c in lists[:2])
         self.n_groups = np.diff(np.searchsorted(self.upto_a, np.cumsum([0, *self.n_a]), side="right"))
 
     def links(self) -> np.ndarray:
         """The ids that end each group, those of b in the high bits."""
-        return self.ids_b[self.upto_b - 1].astype(np.int64) << 32 | self.ids_a[self.upto_a - 1]
+        return self.ids_b[self.upto_b - 1] << 32 | self.ids_a[self.upto_a - 1]
 
     def texts(self) -> list[str]:
         """Each row's groups as ``a1,a2|b1;a3|b2,b3``."""
