@@ -100,6 +100,27 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame
     return merged.select(*UPSERT_COLUMNS)
 
 
+def merge_deliveries(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+    """Adds curated meter rows to ``table``: per (meter_id, time, source_file) the line with the greatest number."""
+    rows = batch.select(*UPSERT_COLUMNS).withColumn(PARTITION, day_partition(F.col("time")))
+    merged = merge_partitions(spark, table, rows, lambda df: latest_per_key(df, ("meter_id", "time", "source_file", PARTITION)))
+    return merged.select(*UPSERT_COLUMNS)
+
+
+def reading_versions(deliveries: DataFrame) -> DataFrame:
+    """The versions of each reading, numbered in the order of file names.
+
+    A file begins a version if any measurement differs from the file before it.
+    ``valid_from`` and ``valid_to`` name the files that began this and the next version.
+    """
+    by_file = Window.partitionBy("meter_id", "time").orderBy("source_file")
+    measured = F.struct(*UPSERT_COLUMNS[2:9])
+    begun = deliveries.withColumn("begins", ~measured.eqNullSafe(F.lag(measured).over(by_file))).where("begins")
+    return begun.select(
+        "meter_id", "time", F.row_number().over(by_file).alias("version"), F.col("source_file").alias("valid_from"),
+        F.lead("source_file").over(by_file).alias("valid_to"), *UPSERT_COLUMNS[2:9])
+
+
 def merge_archive(spark: SparkSession, table: str, batch: DataFrame, keys) -> DataFrame:
     """Adds ``batch``'s requests to the archive ``table``: one row per distinct key (NULL equal to NULL).
 

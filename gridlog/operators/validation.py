@@ -94,12 +94,9 @@ def multiset_diff(source: DataFrame, copy: DataFrame) -> DataFrame:
     tagged by side, so duplicates are counted with their multiplicity and no
     join is needed.
     """
-    cols = source.columns
-    tagged = (
-        source.select(*cols, F.lit(1).alias("_s"), F.lit(0).alias("_c"))
-        .unionByName(copy.select(*cols, F.lit(0).alias("_s"), F.lit(1).alias("_c")))
-    )
-    per_row = tagged.groupBy(*cols).agg(F.sum("_s").alias("s"), F.sum("_c").alias("c"))
+    row = F.struct(*source.columns).alias("row")
+    tagged = source.select(row, F.lit(1).alias("s"), F.lit(0).alias("c")).unionByName(copy.select(row, F.lit(0).alias("s"), F.lit(1).alias("c")))
+    per_row = tagged.groupBy("row").agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
     return per_row.agg(
         F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("rows_source"),
         F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("rows_copy"),
@@ -108,9 +105,36 @@ def multiset_diff(source: DataFrame, copy: DataFrame) -> DataFrame:
     )
 
 
+#: Buckets of rows whose checksums are compared.
+BUCKETS = 4096
+
+
+def load_diff(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """The same row as ``multiset_diff``, without shuffling rows that are the same on both sides.
+
+    Both sides are reduced to counts and sums of row digests per bucket, in any order of the
+    rows. Only the rows of buckets that differ are compared with each other. Digests have 64
+    bits; two different rows with the same one would pass for equal.
+    """
+    nulls = F.array(*[F.isnull(c) for c in source.columns])
+
+    def sums(df: DataFrame, sign: int) -> DataFrame:
+        digest = df.select(F.xxhash64(*source.columns, nulls).alias("digest"))
+        halves = (F.col("digest").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("digest", 32))
+        return digest.select(F.pmod("digest", F.lit(BUCKETS)).alias("bucket"), F.lit(sign).alias("sign"), *[(h * sign).alias(c) for h, c in zip(halves, ("low", "high"))])
+
+    buckets = sums(source, 1).unionByName(sums(copy, -1)).groupBy("bucket").agg(
+        F.count_if(F.col("sign") > 0).alias("s"), F.count_if(F.col("sign") < 0).alias("c"), F.sum("low").alias("low"), F.sum("high").alias("high")).collect()
+    differ = [b["bucket"] for b in buckets if b["s"] != b["c"] or b["low"] or b["high"]]
+    same = sum(b["s"] for b in buckets) - sum(b["s"] for b in buckets if b["bucket"] in set(differ))
+    suspect = F.pmod(F.xxhash64(*source.columns, nulls), F.lit(BUCKETS)).isin(differ) if differ else F.lit(False)
+    return multiset_diff(source.where(suspect), copy.where(suspect)).select(
+        *[(F.col(c) + same).alias(c) for c in ("rows_source", "rows_copy")], "lost", "added")
+
+
 def assert_same_rows(source: DataFrame, copy: DataFrame, what: str = "copy") -> None:
     """Raises ``LoadMismatch`` unless ``copy`` holds exactly ``source``'s rows (as a multiset)."""
-    r = multiset_diff(source, copy).first()
+    r = load_diff(source, copy).first()
     if r["lost"] or r["added"]:
         raise LoadMismatch(f"{what}: {r['lost']} rows lost, {r['added']} rows added "
                            f"({r['rows_source']} written, {r['rows_copy']} read back)")

@@ -15,7 +15,7 @@ from gridlog.functions import epoch_to_timestamp, floor_epoch, minute_energy_kwh
 from gridlog.functions import utc_date_text, utc_time_text
 from gridlog.operators import flatten
 from gridlog.operators import meter as ops
-from gridlog.operators.merge import merge_latest, upsert_rows
+from gridlog.operators.merge import merge_deliveries, merge_latest, reading_versions, upsert_rows
 from gridlog.operators import validation as checks
 from gridlog.session import checkpoint_dir, read_table, work_path
 from gridlog.sources import files
@@ -575,3 +575,28 @@ def readings_upsert(spark: SparkSession, data_dir: str, target: str | None = Non
     for batch in (latest_file, others, latest_file):
         current = merge_latest(spark, f"{target}/curated", batch)
     return current
+
+
+def reading_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every version of each reading, with the batch files that brought and replaced it.
+
+    All deliveries are kept in a table by day. Every second file is merged first and the
+    others after it, so that most of these arrive late.
+    """
+    table = table or work_path(spark, "reading-history")
+    good, _ = split_meter_lines(read_table(spark, data_dir, "meter_lines"))
+    files.write_parquet(upsert_rows(good), f"{table}/parsed")
+    rows = files.read_parquet(spark, f"{table}/parsed")
+    late = F.crc32("source_file") % 2 == 1
+    merge_deliveries(spark, f"{table}/deliveries", rows.where(~late))
+    return reading_versions(merge_deliveries(spark, f"{table}/deliveries", rows.where(late)))
+
+
+_MEASURED = ("voltage", "global_active_power", "global_intensity", "global_reactive_power", "sub_metering_1", "sub_metering_2", "sub_metering_3")
+READING_HISTORY_SQL = f"""
+WITH d AS ({READINGS_UPSERT_SQL.replace('PARTITION BY meter_id, time ORDER BY source_file DESC, line_no DESC', 'PARTITION BY meter_id, time, source_file ORDER BY line_no DESC')}),
+     c AS (SELECT *, row_number() OVER w = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _MEASURED)} AS begins
+           FROM d WINDOW w AS (PARTITION BY meter_id, time ORDER BY source_file))
+SELECT meter_id, time, CAST(row_number() OVER w AS INTEGER) AS version, source_file AS valid_from, lead(source_file) OVER w AS valid_to, {", ".join(_MEASURED)}
+FROM c WHERE begins WINDOW w AS (PARTITION BY meter_id, time ORDER BY source_file)
+"""

@@ -6,10 +6,12 @@ a job states its result in DuckDB over the same tables.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlog.operators import audience, delivery, json_fields, stores, summaries
+from gridlog.operators import audience, cache, delivery, json_fields, release, stores, summaries
 from gridlog.operators import validation as checks
 from gridlog.operators import weblog as ops
 from gridlog.plans.weblog import ACCESS_LOG_PARSE_SQL, _DATE, _INT, _REQ
@@ -105,6 +107,22 @@ SELECT url, sum(entry)::BIGINT AS entries, sum(exit)::BIGINT AS exits, sum(singl
 """
 
 
+def cache_hit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many successful requests a cache of the last requested URLs would answer, by its size."""
+    return cache.hit_curve(ops.requests(_log(spark, data_dir)))
+
+
+def anonymous_release(spark: SparkSession, data_dir: str, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """Writes a copy of the log without anything that names a client, and returns it as read back.
+
+    Give the same ``secret`` to get the same pseudonyms for later files; without one, a new
+    secret is drawn and forgotten, and nobody can trace the pseudonyms.
+    """
+    out = out or work_path(spark, "anonymous-log")
+    release.anonymous_log(ops.requests(_log(spark, data_dir)), secret or secrets.token_hex(32)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def meter_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that the meters' JSON lines hold, with its types and how often each occurs."""
     return json_fields.field_types(read_table(spark, data_dir, "meter_lines"))

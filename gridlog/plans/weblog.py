@@ -530,7 +530,7 @@ def verify_load(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     out = out or work_path(spark, "verify-load")
     log = _log(spark, data_dir)
     files.write_parquet_once(log, out)
-    return checks.multiset_diff(log, files.read_parquet(spark, out))
+    return checks.load_diff(log, files.read_parquet(spark, out))
 
 
 VERIFY_LOAD_SQL = """

@@ -68,6 +68,7 @@ CASES = [
     (weblog.daily_visits, weblog.DAILY_VISITS_SQL),
     (meter.quarantine_lines, meter.QUARANTINE_LINES_SQL),
     (meter.readings_upsert, meter.READINGS_UPSERT_SQL),
+    (meter.reading_history, meter.READING_HISTORY_SQL),
     (traffic.delivery_load, traffic.DELIVERY_LOAD_SQL),
     (traffic.weekly_retention, traffic.WEEKLY_RETENTION_SQL),
     (traffic.entry_exit_urls, traffic.ENTRY_EXIT_URLS_SQL),
