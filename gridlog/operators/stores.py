@@ -13,6 +13,8 @@ from gridlog.session import work_path
 #: Most rows of a file in a day's folder, and of a block that a lookup reads or skips.
 FILE_ROWS = 1_000_000
 BLOCK_ROWS = 100_000
+#: Most tasks that cut a log into blocks; beyond that each task writes several.
+MOST_TASKS = 50_000
 
 
 def write_by_day(log: DataFrame, out: str) -> None:
@@ -54,7 +56,7 @@ def write_for_lookup(spark: SparkSession, log: DataFrame, out: str, block_rows:
     side = isqrt(ceil(log.count() / block_rows)) + 1
     slices = work_path(spark, "lookup-slices")
     typed.repartitionByRange(side, "host", "time", "url").withColumn("slice", F.spark_partition_id()).write.parquet(slices)
-    cut = spark.read.parquet(slices).repartitionByRange(side * side, "slice", "time", "url").sortWithinPartitions("slice", "time")
+    cut = spark.read.parquet(slices).repartitionByRange(min(side * side, MOST_TASKS), "slice", "time", "url").sortWithinPartitions("slice", "time")
     cut.drop("slice").write.mode("overwrite").option("maxRecordsPerFile", block_rows).parquet(out)
 
 
