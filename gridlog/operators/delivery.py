@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlog.functions import int_text
-from gridlog.session import work_path
+from gridlog.session import open_partitions, work_path
 from gridlog.sources.access_lines import parse_access_line
 
 LOG_FIELDS = ("host", "logname", "time", "method", "url", "response", "bytes")
@@ -66,7 +66,8 @@ def load_complete_files(spark: SparkSession, manifest: DataFrame, log: DataFrame
     complete = rows.join(statuses.where("status = 'loaded'").select("source_file"), "source_file", "left_semi")
     good = F.col("request").isNotNull()
     table = complete.select("source_file", "request.*", F.when(~good, F.col("raw")).alias("raw"), F.when(good, "loaded").otherwise("rejected").alias("outcome"))
-    table.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    with open_partitions(spark, 2):
+        table.write.mode("overwrite").partitionBy("outcome").parquet(out)
     loaded = F.col("outcome") == "loaded"
     counts = spark.read.schema(table.schema).parquet(out).groupBy("source_file").agg(
         F.count_if(loaded).alias("loaded"), F.count_if(~loaded).alias("rejected"),

@@ -28,6 +28,7 @@ from gridlog.functions import (
     utc_hour,
 )
 from gridlog.operators.sampling import sample_log
+from gridlog.session import open_partitions
 
 LOG_TEXT_COLUMNS = ("host", "logname", "time", "method", "url", "response", "bytes")
 LOG_COLUMNS = ("source_file", *LOG_TEXT_COLUMNS)
@@ -95,7 +96,8 @@ def write_typed_and_rejected(spark, log: DataFrame, out: str) -> tuple[DataFrame
         reason.alias("reason"),
         F.when(ok, F.lit("typed")).otherwise(F.lit("rejected")).alias("outcome"),
     )
-    table.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    with open_partitions(spark, 2):
+        table.write.mode("overwrite").partitionBy("outcome").parquet(out)
     stored = spark.read.schema(table.schema).parquet(out)
     typed = stored.where(F.col("outcome") == "typed").select(
         "source_file", "host", "logname", "time", "method", "url", "response", "bytes", "unixtime", "timestamp")

@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +45,21 @@ def work_path(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/gridlog/{job}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def open_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Lets a task that writes a partitioned table keep the files of up to ``most`` partitions open.
+
+    Otherwise Spark sorts all rows of the task by partition first, in memory that grows with the task's input.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlog.session import open_partitions
+
 # Month abbreviations accepted in the time stamp, in calendar order.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
@@ -101,7 +103,8 @@ def write_parsed_lines(spark, lines: DataFrame, out: str) -> tuple[DataFrame, Da
         *[F.col(f"p.{c}").alias(c) for c in PARSED_COLUMNS],
         F.when(good, F.lit("requests")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
-    table.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    with open_partitions(spark, 2):
+        table.write.mode("overwrite").partitionBy("outcome").parquet(out)
     stored = spark.read.schema(table.schema).parquet(out)
     requests = stored.where(F.col("outcome") == "requests").select("source_file", "line_no", *PARSED_COLUMNS)
     quarantine = stored.where(F.col("outcome") == "quarantine").select("source_file", "line_no", "line")

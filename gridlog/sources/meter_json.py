@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlog.session import open_partitions
+
 # Numbers as JSON writes them, optionally with surrounding spaces, when they arrive as text.
 NUMBER_TEXT = r"^\s*-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 
@@ -111,7 +113,8 @@ def write_classified_lines(spark, lines: DataFrame, out: str) -> tuple[DataFrame
         F.when(F.col("kind") == "good", r).alias("r"),
         "kind",
     )
-    table.write.mode("overwrite").partitionBy("kind").parquet(out)
+    with open_partitions(spark, 3):
+        table.write.mode("overwrite").partitionBy("kind").parquet(out)
     stored = spark.read.schema(table.schema).parquet(out)
     gaps = (
         stored.groupBy("source_file")
