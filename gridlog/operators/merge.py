@@ -4,23 +4,27 @@ Tables are Parquet folders partitioned by UTC day of the row's time, and a
 key's day is a function of the key, so a key never spans partitions. A
 merge rewrites only the days the batch touches: it reads those partitions
 (the batch's days become literals in a partition filter), combines them with
-the batch by one grouped aggregate into a pending folder, and swaps them in with a dynamic partition overwrite. The aggregate
-is order-free: the winner per key is decided by data (file name and line
+the batch into a pending folder, and swaps them in with a dynamic partition overwrite. Rows are
+shuffled once, by day and share of the keys, which serves both the grouping and the files per day.
+The merge is order-free: the winner per key is decided by data (file name and line
 number, or the smallest file name), never by the order batches arrive in,
 so merging the same batch twice or batches out of order gives the same table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlog.functions import int_text, utc_date
-from gridlog.session import path_exists, remove_own_folder
+from gridlog.session import open_partitions, path_exists, remove_own_folder
 
 PARTITION = "day"
+# Rows of one day are merged by as many tasks, and stored in as many files at most.
+SHARE = "_share"
+SHARES_OF_A_DAY = 16
 
 
 def day_partition(epoch: Column) -> Column:
@@ -35,14 +39,18 @@ def in_days(batch: DataFrame) -> Column:
 
 def _swap_in(spark: SparkSession, pending: str, table: str, schema) -> None:
     """Replaces the days held by ``pending`` in ``table``; doing it again changes nothing."""
-    (spark.read.schema(schema).parquet(pending)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table))
+    with open_partitions(spark, 100):  # a task reads the files of some days
+        (spark.read.schema(schema).parquet(pending).write.mode("overwrite").options(partitionOverwriteMode="dynamic", compression="zstd")
+         .partitionBy(PARTITION).parquet(table))
 
 
 def merge_partitions(spark: SparkSession, table: str, batch: DataFrame,
-                     combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                     combine: Callable[[DataFrame], DataFrame], keys: Sequence[str] = ()) -> DataFrame:
     """Merges ``batch`` (carrying the ``day`` column) into ``table``, rewriting only touched days.
 
+    With ``keys``, the rows that ``combine`` gets are already dealt to tasks by day and by the
+    ``SHARE`` of their keys. It needs no shuffle of its own if it groups by both besides the keys.
+
     The merged days are first written in full to ``<table>.pending`` and then
     swapped in. If a run stops in between, the next merge finds the complete
     pending days and swaps them in before it reads the table, so no row is
@@ -54,9 +62,12 @@ def merge_partitions(spark: SparkSession, table: str, batch: DataFrame,
     combined = batch
     if path_exists(spark, table):
         combined = spark.read.schema(batch.schema).parquet(table).where(in_days(batch)).unionByName(batch)
-    # Rebalanced on the day so each rewritten day holds a few full-size files, not one per task.
-    merged = combine(combined).select(*batch.columns).hint("rebalance", PARTITION)
-    merged.write.mode("overwrite").partitionBy(PARTITION).parquet(pending)
+    if keys:
+        share = F.pmod(F.xxhash64(*keys), F.lit(SHARES_OF_A_DAY)).cast("int")
+        merged = combine(combined.withColumn(SHARE, share).repartition(PARTITION, SHARE)).select(*batch.columns)
+    else:  # rebalanced on the day so each rewritten day holds a few full-size files, not one per task
+        merged = combine(combined).select(*batch.columns).hint("rebalance", PARTITION)
+    merged.write.mode("overwrite").partitionBy(PARTITION).parquet(pending, compression="zstd")
     _swap_in(spark, pending, table, merged.schema)
     remove_own_folder(spark, pending)
     return spark.read.schema(merged.schema).parquet(table).drop(PARTITION)
@@ -86,8 +97,7 @@ def upsert_rows(readings: DataFrame) -> DataFrame:
 def latest_per_key(rows: DataFrame, keys=("meter_id", "time")) -> DataFrame:
     """Per key, the row with the greatest (source_file, line_no); its values win, NULLs included.
 
-    A ranked window rather than a max over a struct: Spark keeps a top-1 per
-    key on the map side, and needs one sort after the shuffle instead of two.
+    A ranked window rather than a max over a struct: it needs one sort after the shuffle instead of two.
     """
     w = Window.partitionBy(*keys).orderBy(F.col("source_file").desc(), F.col("line_no").desc())
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
@@ -96,14 +106,16 @@ def latest_per_key(rows: DataFrame, keys=("meter_id", "time")) -> DataFrame:
 def merge_latest(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Upserts curated meter rows into ``table``: per (meter_id, time) the latest delivery wins."""
     rows = batch.select(*UPSERT_COLUMNS).withColumn(PARTITION, day_partition(F.col("time")))
-    merged = merge_partitions(spark, table, rows, lambda df: latest_per_key(df, ("meter_id", "time", PARTITION)))
+    keys = ("meter_id", "time")
+    merged = merge_partitions(spark, table, rows, lambda df: latest_per_key(df, (PARTITION, SHARE, *keys)), keys)
     return merged.select(*UPSERT_COLUMNS)
 
 
 def merge_deliveries(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Adds curated meter rows to ``table``: per (meter_id, time, source_file) the line with the greatest number."""
     rows = batch.select(*UPSERT_COLUMNS).withColumn(PARTITION, day_partition(F.col("time")))
-    merged = merge_partitions(spark, table, rows, lambda df: latest_per_key(df, ("meter_id", "time", "source_file", PARTITION)))
+    keys = ("meter_id", "time", "source_file")
+    merged = merge_partitions(spark, table, rows, lambda df: latest_per_key(df, (PARTITION, SHARE, *keys)), keys)
     return merged.select(*UPSERT_COLUMNS)
 
 
@@ -129,7 +141,7 @@ def merge_archive(spark: SparkSession, table: str, batch: DataFrame, keys) -> Da
     rows = batch.select("source_file", *keys).withColumn(PARTITION, day_partition(int_text("time", "bigint")))
 
     def combine(df: DataFrame) -> DataFrame:
-        return df.groupBy(*keys, PARTITION).agg(F.min("source_file").alias("source_file"))
+        return df.groupBy(PARTITION, SHARE, *keys).agg(F.min("source_file").alias("source_file"))
 
-    merged = merge_partitions(spark, table, rows, combine)
+    merged = merge_partitions(spark, table, rows, combine, keys)
     return merged.select("source_file", *keys)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import readwriter
 
 from gridlog.operators import weblog as ops
+from gridlog.operators.merge import merge_archive
 from gridlog.session import work_path
 
 LOG = "source_file string, host string, logname string, time string, method string, url string, response string, bytes string"
@@ -32,3 +33,13 @@ def test_rows_are_not_sorted_to_split_them_by_outcome(spark, written):
     assert [most for _, most in written] == [2]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
     assert (typed.count(), rejected.count()) == (1, 1)
+
+
+def test_a_merge_shuffles_rows_once(spark, written):
+    table, keys = work_path(spark, "merged-once") + "/table", ("host", "time")
+    for source in "ba":
+        found = merge_archive(spark, table, _log(spark, "60", "60", "90000", source=source), keys)
+    assert sorted(map(tuple, found.collect())) == [("a", "h", "60"), ("a", "h", "90000")]
+    merges, swaps = written[::2], written[1::2]
+    assert [plan.count("Exchange ") for plan, _ in merges] == [1, 1]
+    assert all(most > 0 for _, most in swaps)
