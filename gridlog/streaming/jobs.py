@@ -72,14 +72,19 @@ def files_per_batch(max_files: int | None) -> dict[str, int]:
 
 
 def log_file_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Converted log files (tab-separated, header, quoting off) as they arrive, with ``source_file``."""
+    """Converted log files (tab-separated, header, quoting off) as they arrive, with ``source_file``.
+
+    A large file may arrive as a folder that holds it in parts, as Spark writes it; ``source_file``
+    is then the folder's path. ``max_files`` counts parts, so a limit may spread them over batches.
+    """
     raw = (
         spark.readStream.schema(LOG_TEXT_SCHEMA).option("recursiveFileLookup", "true")
         .option("header", "true").option("sep", "\t").option("quote", "")
         .option("lineSep", "\n").options(**files_per_batch(max_files))
         .csv(folder)
     )
-    return raw.select(relative_source(spark, folder).alias("source_file"), *LOG_TEXT_COLUMNS)
+    source = F.regexp_replace(relative_source(spark, folder), r"/part-[0-9]{5}-[^/]*\z", "")
+    return raw.select(source.alias("source_file"), *LOG_TEXT_COLUMNS)
 
 
 def line_file_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -155,20 +160,14 @@ def dedupe_log_stream(spark: SparkSession, landing: str, sink: str, checkpoint:
     """Forwards each distinct request once, however late or often it is re-sent.
 
     The sink is a day-partitioned archive and serves as the dedupe state:
-    each micro-batch is first reduced to its distinct requests (a partial
-    aggregate, so a request sent a million times costs one row after the map
-    side), then merged into the days it touches, keeping the smallest file
-    name per request. The merge is idempotent, so a batch replayed after a
+    each micro-batch is merged into the days it touches, keeping the smallest
+    file name per request. The merge is idempotent, so a batch replayed after a
     failure changes nothing, and no watermark is needed for late rows.
     """
     rows = log_file_stream(spark, landing, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            merge_archive(batch.sparkSession, sink, batch, LOG_TEXT_COLUMNS)
-        finally:
-            batch.unpersist()
+        merge_archive(batch.sparkSession, sink, batch, LOG_TEXT_COLUMNS)
 
     run_available(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
     return spark.read.parquet(sink).select("source_file", *LOG_TEXT_COLUMNS)

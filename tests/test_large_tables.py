@@ -6,6 +6,8 @@ from pyspark.sql import readwriter
 from gridlog.operators import weblog as ops
 from gridlog.operators.merge import merge_archive
 from gridlog.session import work_path
+from gridlog.sources import files
+from gridlog.streaming import jobs
 
 LOG = "source_file string, host string, logname string, time string, method string, url string, response string, bytes string"
 
@@ -43,3 +45,22 @@ def test_a_merge_shuffles_rows_once(spark, written):
     merges, swaps = written[::2], written[1::2]
     assert [plan.count("Exchange ") for plan, _ in merges] == [1, 1]
     assert all(most > 0 for _, most in swaps)
+
+
+def test_a_log_may_arrive_in_parts(spark, tmp_path):
+    log = _log(spark, "60", "60", "3600").drop("source_file")
+    log.repartition(3).write.csv(str(tmp_path / "landing/n1/access.tsv"), sep="\t", header=True)
+    found = jobs.dedupe_log_stream(spark, str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    assert sorted((r.source_file, r.time) for r in found.collect()) == [("n1/access.tsv", "3600"), ("n1/access.tsv", "60")]
+
+
+def test_json_files_are_listed_once_to_infer_their_schema(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.json").write_text('{"meter_id": %d, "global": {"active_power": 1.5}}\n{"time": 60}\n' % i)
+    (tmp_path / "_SUCCESS").write_text("marker")
+    jobs_before = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
+    found = files.read_json_folder(spark, str(tmp_path))
+    started = [j for j in spark.sparkContext.statusTracker().getJobIdsForGroup(None) if j > jobs_before]
+    assert len(started) == 1  # the inference; listing 40 paths by name would be a job of its own
+    assert found.schema.simpleString() == "struct<source_file:string,global:struct<active_power:double>,meter_id:bigint,time:bigint>"
+    assert found.count() == 80
