@@ -130,12 +130,14 @@ def read_csv_header(spark: SparkSession, folder: str, multi_line: bool = False,
 
 
 def read_json_folder(spark: SparkSession, folder: str, schema=None) -> DataFrame:
-    """JSON-lines files; the schema (DDL text or StructType) is inferred from the data unless given."""
-    r = _reader(spark)
-    if schema is not None:
-        r = r.schema(schema)
-    df = r.json(folder)
-    return _with_source(spark, folder, df)
+    """JSON-lines files; the schema (DDL text or StructType) is inferred from the data unless given.
+
+    It is inferred from the files' lines: given the folder, Spark would look up every file once more by name.
+    """
+    if schema is None:
+        lines = getattr(_reader(spark).text(folder).select("value")._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        schema = DataFrame(spark.read._jreader.json(lines), spark).schema
+    return _with_source(spark, folder, _reader(spark).schema(schema).json(folder))
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
