@@ -28,7 +28,7 @@ from gridlog.functions import (
     utc_hour,
 )
 from gridlog.operators.sampling import sample_log
-from gridlog.session import open_partitions
+from gridlog.session import open_partitions, work_path
 
 LOG_TEXT_COLUMNS = ("host", "logname", "time", "method", "url", "response", "bytes")
 LOG_COLUMNS = ("source_file", *LOG_TEXT_COLUMNS)
@@ -343,9 +343,19 @@ def method_status_cube(req: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(log: DataFrame) -> DataFrame:
-    """Rows delivered more than once (all eight columns equal, NULL equal to NULL) and their copies."""
+    """Rows delivered more than once (all eight columns equal, NULL equal to NULL) and their copies.
+
+    Copies have the same digest. Digests are counted first, which takes far less memory
+    than whole rows; only rows whose digest is met again are then compared in full.
+    """
+    digest = F.xxhash64(*LOG_COLUMNS)
+    again = log.groupBy(digest.alias("digest")).count().where(F.col("count") >= 2).select("digest")
+    stored = work_path(log.sparkSession, "repeated-digests")
+    again.write.parquet(stored)  # its size then tells Spark how to join it
+    again = log.sparkSession.read.schema("digest long").parquet(stored)
     return (
-        log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        log.join(again, digest == again.digest, "left_semi")
+        .groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
 
