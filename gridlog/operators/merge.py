@@ -22,7 +22,7 @@ from gridlog.functions import int_text, utc_date
 from gridlog.session import open_partitions, path_exists, remove_own_folder
 
 PARTITION = "day"
-# Rows of one day are merged by as many tasks, and stored in as many files at most.
+# Rows of one day are merged by as many tasks at most, and stored in as many files.
 SHARE = "_share"
 SHARES_OF_A_DAY = 16
 
@@ -64,7 +64,7 @@ def merge_partitions(spark: SparkSession, table: str, batch: DataFrame,
         combined = spark.read.schema(batch.schema).parquet(table).where(in_days(batch)).unionByName(batch)
     if keys:
         share = F.pmod(F.xxhash64(*keys), F.lit(SHARES_OF_A_DAY)).cast("int")
-        merged = combine(combined.withColumn(SHARE, share).repartition(PARTITION, SHARE)).select(*batch.columns)
+        merged = combine(combined.withColumn(SHARE, share).repartitionByRange(PARTITION, SHARE)).select(*batch.columns)
     else:  # rebalanced on the day so each rewritten day holds a few full-size files, not one per task
         merged = combine(combined).select(*batch.columns).hint("rebalance", PARTITION)
     merged.write.mode("overwrite").partitionBy(PARTITION).parquet(pending, compression="zstd")

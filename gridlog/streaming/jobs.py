@@ -34,7 +34,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridlog.functions import epoch_to_timestamp, floor_epoch, int_text, is_success, utc_date
 from gridlog.functions.columns import in_timestamp_range
-from gridlog.operators.merge import PARTITION, day_partition, in_days, merge_archive, merge_partitions
+from gridlog.operators.merge import PARTITION, SHARE, day_partition, in_days, merge_archive, merge_partitions
 from gridlog.operators.meter import settle
 from gridlog.operators.weblog import LOG_TEXT_COLUMNS, typed_log
 from gridlog.sources.access_lines import split_access_lines
@@ -222,21 +222,18 @@ def daily_energy_stream(spark: SparkSession, landing: str, sink: str, checkpoint
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = batch.select(*READING_SCHEMA.fieldNames()).withColumn(PARTITION, day_partition(F.col("time")))
-        rows.persist()
-        try:
-            scratch = f"{checkpoint}/scratch/{batch_id}-{uuid.uuid4().hex[:8]}"
-            merge_partitions(session, settled_table, rows,
-                             lambda df: settle(df, ("meter_id", "time", PARTITION)))
-            settled = session.read.schema(rows.schema).parquet(settled_table).where(in_days(rows))
-            daily = settled.groupBy("meter_id", utc_date("time").alias("date"), PARTITION).agg(
-                F.count(F.lit(1)).alias("readings"),
-                F.coalesce(F.sum(F.col("global.active_power") * 1000 / 60), F.lit(0.0)).alias("active_wh"))
-            daily.write.mode("errorifexists").partitionBy(PARTITION).parquet(f"{scratch}/daily")
-            (session.read.schema(daily.schema).parquet(f"{scratch}/daily").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(daily_table))
-            remove_own_folder(session, scratch)
-        finally:
-            rows.unpersist()
+        keys = ("meter_id", "time")
+        scratch = f"{checkpoint}/scratch/{batch_id}-{uuid.uuid4().hex[:8]}"
+        merge_partitions(session, settled_table, rows,
+                         lambda df: settle(df, (PARTITION, SHARE, *keys)), keys)
+        settled = session.read.schema(rows.schema).parquet(settled_table).where(in_days(rows))
+        daily = settled.groupBy("meter_id", utc_date("time").alias("date"), PARTITION).agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.coalesce(F.sum(F.col("global.active_power") * 1000 / 60), F.lit(0.0)).alias("active_wh"))
+        daily.write.mode("errorifexists").partitionBy(PARTITION).parquet(f"{scratch}/daily")
+        (session.read.schema(daily.schema).parquet(f"{scratch}/daily").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(daily_table))
+        remove_own_folder(session, scratch)
 
     run_available(readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
     return spark.read.parquet(daily_table).select("meter_id", "date", "readings", "active_wh")

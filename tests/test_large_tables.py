@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import readwriter
 
+from gridlog.operators import release
 from gridlog.operators import weblog as ops
 from gridlog.operators.merge import merge_archive
 from gridlog.session import work_path
@@ -64,3 +65,17 @@ def test_json_files_are_listed_once_to_infer_their_schema(spark, tmp_path):
     assert len(started) == 1  # the inference; listing 40 paths by name would be a job of its own
     assert found.schema.simpleString() == "struct<source_file:string,global:struct<active_power:double>,meter_id:bigint,time:bigint>"
     assert found.count() == 80
+
+
+def test_rows_are_compared_in_full_only_if_their_digest_is_met_again(spark, written):
+    log = _log(spark, "60", "60", "60", "3600", None, None)
+    found = ops.exact_duplicates(log)
+    assert sorted((r.time or "", r.copies) for r in found.collect()) == [("", 2), ("60", 3)]
+    assert len(written) == 1 and "keys=[digest" in written[0][0].replace("_groupingexpression", "digest")
+
+
+def test_common_paths_of_a_release_are_stored_before_the_log_is_joined(spark, written):
+    log = spark.createDataFrame([("a.tsv", f"h{i}", "-", "60", "GET", url, "200", "1") for i in range(5) for url in ("/a?q", f"/{i}")], LOG)
+    found = release.anonymous_log(ops.requests(log), "secret")
+    assert len(written) == 1 and "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.path or "" for r in found.collect()) == [""] * 5 + ["/a"] * 5
