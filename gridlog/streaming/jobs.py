@@ -13,9 +13,8 @@ across stops and restarts:
 No job sets a watermark: the feeds can deliver rows days late and none may
 be dropped. The hourly windows keep Spark's aggregation state (one row per
 hour). Dedupe and daily energy keep their state in the sink itself: each
-micro-batch is reduced map-side and merged, idempotently, into the days it
-touches of a day-partitioned table, so a hot key costs one row per batch and
-a replayed batch changes nothing.
+micro-batch is merged, idempotently, into the days it touches of a
+day-partitioned table, so a replayed batch changes nothing.
 
 Jobs run with ``trigger(availableNow=True)``: each run processes whatever has
 arrived and stops, which is how a scheduled job consumes a landing folder;
