@@ -53,7 +53,7 @@ def open_partitions(spark: SparkSession, most: int) -> Iterator[None]:
     """
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(name)
-    spark.conf.set(name, most)
+    spark.conf.set(name, most + 1)  # as many open files make Spark sort the rest
     try:
         yield
     finally:

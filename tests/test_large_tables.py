@@ -33,7 +33,7 @@ def written(spark, monkeypatch):
 
 def test_rows_are_not_sorted_to_split_them_by_outcome(spark, written):
     typed, rejected = ops.write_typed_and_rejected(spark, _log(spark, "60", "x"), work_path(spark, "outcomes"))
-    assert [most for _, most in written] == [2]
+    assert [most for _, most in written] == [3]  # with 2, Spark would sort as soon as both outcomes are met
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
     assert (typed.count(), rejected.count()) == (1, 1)
 
