@@ -40,9 +40,13 @@ def _integer(c: Column) -> Column:
     return F.when(c.rlike(r"^\s*-?[0-9]+\s*$"), F.trim(c).try_cast("bigint"))
 
 
-def reading_fields(line: str | Column) -> Column:
-    """The nested reading parsed from a JSON line; absent keys and JSON null give NULL."""
-    j = F.from_json(F.col(line) if isinstance(line, str) else line, TEXT_SCHEMA)
+def reading_fields(parsed: str | Column) -> Column:
+    """The nested reading from a line's fields as text (``TEXT_SCHEMA``); absent keys and JSON null give NULL.
+
+    Pass a column that already holds the fields: Spark would parse the line once more for each of them
+    if ``from_json`` stood in here.
+    """
+    j = F.col(parsed) if isinstance(parsed, str) else parsed
     g, s = j.getField("global"), j.getField("submetering")
     return F.struct(
         _integer(j.getField("meter_id")).alias("meter_id"),
@@ -80,6 +84,11 @@ def classify_meter_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("kind", kind)
 
 
+def _parsed(kinds: DataFrame) -> DataFrame:
+    """Adds ``fields``, the fields of good lines as text; every line is parsed once."""
+    return kinds.withColumn("fields", F.when(F.col("kind") == "good", F.from_json("line", TEXT_SCHEMA)))
+
+
 def split_meter_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nested readings with source_file and line_no, quarantined lines) from ``source_file, line_no, line``.
 
@@ -87,8 +96,8 @@ def split_meter_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     kinds = classify_meter_lines(lines)
     good = (
-        kinds.where(F.col("kind") == "good")
-        .select("source_file", "line_no", reading_fields("line").alias("r"))
+        _parsed(kinds.where(F.col("kind") == "good"))
+        .select("source_file", "line_no", reading_fields("fields").alias("r"))
         .select("source_file", "line_no", *[F.col(f"r.{c}").alias(c) for c in READING_COLUMNS])
     )
     bad = kinds.where(F.col("kind") == "bad").select("source_file", "line_no", "line")
@@ -105,12 +114,10 @@ def write_classified_lines(spark, lines: DataFrame, out: str) -> tuple[DataFrame
     must run from 1 to the file's line count without repeats, so the raw
     input is not read again.
     """
-    kinds = classify_meter_lines(lines)
-    r = reading_fields("line")
-    table = kinds.select(
+    table = _parsed(classify_meter_lines(lines)).select(
         "source_file", "line_no",
         F.when(F.col("kind") == "bad", F.col("line")).alias("line"),
-        F.when(F.col("kind") == "good", r).alias("r"),
+        F.when(F.col("kind") == "good", reading_fields("fields")).alias("r"),
         "kind",
     )
     with open_partitions(spark, 3):

@@ -8,6 +8,7 @@ from gridlog.operators import weblog as ops
 from gridlog.operators.merge import merge_archive
 from gridlog.session import work_path
 from gridlog.sources import files
+from gridlog.sources.meter_json import split_meter_lines, write_classified_lines
 from gridlog.streaming import jobs
 
 LOG = "source_file string, host string, logname string, time string, method string, url string, response string, bytes string"
@@ -79,3 +80,14 @@ def test_common_paths_of_a_release_are_stored_before_the_log_is_joined(spark, wr
     found = release.anonymous_log(ops.requests(log), "secret")
     assert len(written) == 1 and "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.path or "" for r in found.collect()) == [""] * 5 + ["/a"] * 5
+
+
+def test_a_reading_line_is_parsed_once_for_all_its_fields(spark, written):
+    line = '{"time": 60, "meter_id": "7", "global": {"active_power": "1.5"}, "Voltage": 240}'
+    lines = spark.createDataFrame([("a.json", 1, line), ("a.json", 2, "{"), ("a.json", 3, " ")], "source_file string, line_no long, line string")
+    stored, _ = write_classified_lines(spark, lines, work_path(spark, "parsed-once"))
+    split, _ = split_meter_lines(lines)
+    plans = [written[0][0], split._jdf.queryExecution().executedPlan().toString()]
+    assert [plan.count("from_json(") for plan in plans] == [1, 1]
+    for found in (stored, split):
+        assert [tuple(r) for r in found.collect()] == [("a.json", 1, 7, 240.0, (1.5, None, None), None, 60)]
